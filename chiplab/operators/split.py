@@ -35,19 +35,24 @@ def _ceil_fraction(n: Column, fraction: Fraction) -> Column:
     return F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("bigint")
 
 
-def number_strata(labelled: DataFrame) -> DataFrame:
-    """Distinct units with their stratum number.
+def unit_table(labelled: DataFrame) -> DataFrame:
+    """Distinct (oid, k, date) units with the smallest file_path of their rows.
 
-    Strata (k, date) are numbered 1, 2, ... by their smallest file_path.
     Rows with a null stratum are not units.
     """
-    rows = labelled.where(F.col("k").isNotNull())
-    strata = rows.groupBy("k", "date").agg(F.min("file_path").alias("_first"))
+    return (labelled.where(F.col("k").isNotNull())
+            .groupBy(*UNIT_KEYS).agg(F.min("file_path").alias("first_path")))
+
+
+def number_strata(units: DataFrame) -> DataFrame:
+    """Units with their stratum number: strata (k, date) are numbered 1, 2, ...
+    in ascending order of their smallest file_path.
+    """
+    strata = units.groupBy("k", "date").agg(F.min("first_path").alias("_first"))
     # The strata table holds one row per (k, year): a handful of rows.
     numbered = strata.select("k", "date", F.row_number().over(
         Window.orderBy("_first", "k", "date")).cast("int").alias("group"))
-    units = rows.select(*UNIT_KEYS).distinct()
-    return units.join(numbered, ["k", "date"]).select("oid", "k", "date", "group")
+    return units.join(F.broadcast(numbered), ["k", "date"]).select("oid", "k", "date", "group")
 
 
 def stratum_quotas(units: DataFrame, stratum: str, fraction: Fraction) -> DataFrame:

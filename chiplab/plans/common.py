@@ -15,6 +15,16 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/chiplab-tables/{name}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    Used for small intermediates that later steps read several times; a lost
+    executor re-reads the checkpoint files rather than recomputing the chain.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def labelled(t: Tables, target: str = "dom_overstory") -> DataFrame:
     return catalog.labelled_chips(t.chip_paths(), t.draws, labels.survey_labels(t.transects, target))
 
@@ -22,8 +32,8 @@ def labelled(t: Tables, target: str = "dom_overstory") -> DataFrame:
 def split_units(t: Tables, target: str = "dom_overstory", excluded=split.DEFAULT_EXCLUDED):
     """(labelled rows, numbered units, split assignment) for one target."""
     rows = labelled(t, target)
-    units = split.number_strata(rows)
-    return rows, units, split.stratified_split(units, excluded)
+    units = split.number_strata(materialize(split.unit_table(rows)))
+    return rows, units, materialize(split.stratified_split(units, excluded))
 
 
 def partition_table(t: Tables, target: str = "dom_overstory", excluded=split.DEFAULT_EXCLUDED) -> DataFrame:
@@ -38,3 +48,16 @@ def one_experiment(experiments: DataFrame, experiment: str | None = None) -> Dat
         return experiments.where(F.col("experiment") == F.lit(experiment))
     first = experiments.agg(F.min("experiment").alias("experiment"))
     return experiments.join(first, "experiment")
+
+
+def experiment_config(t: Tables, experiment: str | None = None) -> dict:
+    """The configuration row of one experiment as a dict (a single small row)."""
+    row = one_experiment(t.experiments, experiment).first()
+    if row is None:
+        raise ValueError(f"unknown experiment {experiment!r}")
+    config = row.asDict()
+    if config["pred_col"] not in labels.TARGETS:
+        raise ValueError(f"experiment {config['experiment']!r} has unknown target {config['pred_col']!r}")
+    if not config["class_names"]:
+        raise ValueError(f"experiment {config['experiment']!r} has no classes")
+    return config
