@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chiplab.functions import logits as L
-from chiplab.operators import catalog, checkpoints, metrics, model, raster
+from chiplab.operators import catalog, checkpoints, labels, metrics, model, raster
 from chiplab.operators import sampling as sampling_ops
 from chiplab.plans import common, evaluation, sampling
 from chiplab.plans import raster as raster_jobs
@@ -89,11 +89,18 @@ def training_base(t: Tables, config: dict) -> DataFrame:
     return common.materialize(rows.join(feats, "file_path"))
 
 
-def check_classes(base: DataFrame, config: dict) -> None:
-    if len(set(config["class_names"])) != len(config["class_names"]):
+def check_classes(t: Tables, config: dict) -> None:
+    """Reject configs whose classes repeat or match no cleaned survey label of the target."""
+    names = list(config["class_names"])
+    if len(set(names)) != len(names):
         raise ValueError(f"experiment {config[EXP]!r} repeats a class name")
-    if base.where(F.col("split") == "train").limit(1).count() == 0:
-        raise ValueError(f"experiment {config[EXP]!r}: none of its classes has training rows")
+    known = labels.survey_labels(t.transects, config["pred_col"]).where(F.col("label").isin(names)).limit(1)
+    if known.count() == 0:
+        raise ValueError(f"experiment {config[EXP]!r}: no survey label of {config['pred_col']!r} is one of its classes")
+
+
+def has_training_rows(base: DataFrame) -> bool:
+    return base.where(F.col("split") == "train").limit(1).count() > 0
 
 
 def train_configs(spark: SparkSession, base: DataFrame, configs: list[dict], cs: CheckpointStore,
@@ -177,9 +184,9 @@ def train_classifier(spark: SparkSession, folder: str, experiment: str | None =
     if not cs.has_records():
         cs.store_configs(t.experiments)
         cs.upsert(t.epoch_log)
+    check_classes(t, config)
     base = training_base(t, config)
-    check_classes(base, config)
-    trained = train_configs(spark, base, [config], cs, epochs, shards)
+    trained = train_configs(spark, base, [config], cs, epochs, shards) if has_training_rows(base) else []
     return spark.createDataFrame([tuple(r.values()) for r in trained], TRAINED_SCHEMA)
 
 
@@ -205,11 +212,15 @@ def hyperparameter_sweep(spark: SparkSession, folder: str, experiment: str | Non
     base_config = common.experiment_config(t, experiment)
     cs = CheckpointStore(spark, store_path) if store_path else default_store(spark, folder, "sweep")
     configs = sweep_configs(base_config, epochs)
+    check_classes(t, base_config)
     base = training_base(t, base_config)
-    check_classes(base, base_config)
     grid = spark.createDataFrame([(c[EXP], c["learning_rate"], c["batch_size"]) for c in configs],
                                  "experiment string, learning_rate double, batch_size int")
     cs.store_configs(grid)
+    empty = spark.createDataFrame([], "learning_rate double, batch_size int, best_epoch int, best_loss_val double, "
+                                      "rank int")
+    if not has_training_rows(base):
+        return empty
     train_configs(spark, base, configs, cs, None, shards)
     records = cs.records(with_weights=False).join(grid.select(EXP), EXP, "left_semi")
     ranked = checkpoints.sweep_ranking(grid, checkpoints.best_checkpoints(records))
