@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chiplab.functions.hashing import uniform
+from chiplab.operators.ranking import rank_by_buckets, uniform_bucket
 
 DEFAULT_EXCLUDED = (1, 6, 7)
 UNIT_KEYS = ("oid", "k", "date")
@@ -55,60 +56,66 @@ def number_strata(units: DataFrame) -> DataFrame:
     return units.join(F.broadcast(numbered), ["k", "date"]).select("oid", "k", "date", "group")
 
 
-def stratum_quotas(units: DataFrame, stratum: str, fraction: Fraction) -> DataFrame:
-    """Places per stratum for the first part: of N units the second part gets
-    ceil(fraction N), the first the rest M; a stratum of n gets floor(n M / N)
-    and leftover places go to the largest (n M) mod N, ties to the smaller stratum.
+def allocate(sizes: dict[int, int], fraction: Fraction) -> dict[int, int]:
+    """Places of the first part of one exact stratified two-way split, per stratum.
+
+    Of N units the second part gets ceil(fraction N) and the first the rest M; a
+    stratum of n gets floor(n M / N) and the leftover places go one each to the
+    largest (n M) mod N, ties to the smaller stratum. Integer arithmetic only.
     """
-    counts = units.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
-    every = Window.partitionBy(F.lit(0))
-    total = F.sum("_n").over(every)
-    with_total = counts.withColumn("_total", total)
-    first = F.col("_total") - _ceil_fraction(F.col("_total"), fraction)
-    q = (with_total.withColumn("_M", first)
-         .withColumn("_base", F.floor(F.col("_n") * F.col("_M") / F.col("_total")).cast("bigint"))
-         .withColumn("_rem", F.pmod(F.col("_n") * F.col("_M"), F.col("_total"))))
-    q = q.withColumn("_left", F.col("_M") - F.sum("_base").over(every))
-    order = Window.partitionBy(F.lit(0)).orderBy(F.col("_rem").desc(), F.col(stratum))
-    q = q.withColumn("_extra", (F.row_number().over(order) <= F.col("_left")).cast("bigint"))
-    return q.select(stratum, (F.col("_base") + F.col("_extra")).alias("quota"))
-
-
-def rank_in_stratum(units: DataFrame, stratum: str, seed: int, keys=("oid", "date"),
-                    buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Adds ``u`` and ``rank`` (1 = smallest u, ties by keys) within each stratum."""
-    u = uniform(seed, *[F.col(k) for k in keys])
-    with_u = units.withColumn("_u", u).withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
-    sizes = with_u.groupBy(stratum, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.partitionBy(stratum).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = sizes.select(stratum, "_b", (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_off"))
-    inside = Window.partitionBy(stratum, "_b").orderBy("_u", *keys)
-    return (with_u.join(offsets, [stratum, "_b"])
-            .withColumn("_rank", F.col("_off") + F.row_number().over(inside))
-            .drop("_b", "_off"))
-
-
-def take_exact(units: DataFrame, stratum: str, seed: int, fraction: Fraction) -> DataFrame:
-    """Adds boolean ``_taken``: the first part of one exact stratified two-way split."""
-    quotas = stratum_quotas(units, stratum, fraction)
-    ranked = rank_in_stratum(units, stratum, seed)
-    return (ranked.join(quotas, stratum)
-            .withColumn("_taken", F.col("_rank") <= F.col("quota"))
-            .drop("quota", "_rank", "_u"))
-
-
-def stratified_split(units: DataFrame, excluded=DEFAULT_EXCLUDED, first=FIRST_CALL, second=SECOND_CALL) -> DataFrame:
+    total = sum(sizes.values())
+    if total == 0:
+        return {g: 0 for g in sizes}
+    num, den = fraction.numerator, fraction.denominator
+    first = total - (num * total + den - 1) // den
+    base = {g: n * first // total for g, n in sizes.items()}
+    left = first - sum(base.values())
+    by_rem = sorted(sizes, key=lambda g: (-((sizes[g] * first) % total), g))
+    for g in by_rem[:left]:
+        base[g] += 1
+    return base
+
+
+def split_quotas(sizes: dict[int, int], first: Fraction, second: Fraction) -> tuple[dict, dict]:
+    """Quotas of both calls: the second call splits what the first did not take."""
+    q1 = allocate(sizes, first)
+    q2 = allocate({g: n - q1[g] for g, n in sizes.items()}, second)
+    return q1, q2
+
+
+def _lookup(mapping: dict[int, int], key: str) -> Column:
+    if not mapping:
+        return F.lit(0).cast("bigint")
+    pairs = []
+    for g, q in sorted(mapping.items()):
+        pairs += [F.lit(int(g)), F.lit(int(q)).cast("bigint")]
+    return F.element_at(F.create_map(*pairs), F.col(key))
+
+
+def stratified_split(units: DataFrame, excluded=DEFAULT_EXCLUDED, first=FIRST_CALL, second=SECOND_CALL,
+                     buckets: int = RANK_BUCKETS, materialize=lambda df: df) -> DataFrame:
     """Assign each numbered unit to train, test or val (40/30/30 by default).
 
-    ``units`` comes from :func:`number_strata`. Units of excluded groups are removed.
+    ``units`` comes from :func:`number_strata`. Units of excluded groups are
+    removed. Quotas come from the stratum sizes (one small row per stratum).
+    The first call takes train by a hash with the first seed; the second ranks
+    the remaining units by a hash with the second seed and takes test, the rest
+    being val. Ranks are exact and computed per (stratum, hash bucket).
+    ``materialize`` stores an intermediate that two branches read (for example
+    a checkpoint), so the ranking joins do not recompute their input.
     """
     kept = units.where(~F.col("group").isin(list(excluded))) if excluded else units
-    one = take_exact(kept, "group", first[0], first[1])
-    train = one.where(F.col("_taken")).drop("_taken").withColumn("split", F.lit("train"))
-    rest = one.where(~F.col("_taken")).drop("_taken")
-    two = take_exact(rest, "group", second[0], second[1])
-    tested = two.withColumn("split", F.when(F.col("_taken"), F.lit("test")).otherwise(F.lit("val"))).drop("_taken")
-    return train.unionByName(tested).select("oid", "k", "date", "group", "split")
+    keys = [F.col("oid"), F.col("date")]
+    kept = materialize(kept.withColumn("_u1", uniform(first[0], *keys)).withColumn("_u2", uniform(second[0], *keys)))
+    sizes = {r["group"]: r["n"] for r in kept.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
+    q1, q2 = split_quotas(sizes, first[1], second[1])
+    ranked = rank_by_buckets(kept, uniform_bucket(F.col("_u1"), buckets), [F.col("_u1"), *keys], "_r1", ["group"])
+    ranked = materialize(ranked.withColumn("_t1", F.col("_r1") <= _lookup(q1, "group")))
+    ranked = rank_by_buckets(ranked, uniform_bucket(F.col("_u2"), buckets), [F.col("_u2"), *keys], "_r2",
+                             ["group", "_t1"])
+    split = (F.when(F.col("_t1"), F.lit("train"))
+             .when(F.col("_r2") <= _lookup(q2, "group"), F.lit("test")).otherwise(F.lit("val")))
+    return ranked.select("oid", "k", "date", "group", split.alias("split"))
 
 
 def partition_rows(labelled: DataFrame, split: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def split_units(t: Tables, target: str = "dom_overstory", excluded=split.DEFAULT
     """(labelled rows, numbered units, split assignment) for one target."""
     rows = labelled(t, target)
     units = split.number_strata(materialize(split.unit_table(rows)))
-    return rows, units, materialize(split.stratified_split(units, excluded))
+    return rows, units, materialize(split.stratified_split(units, excluded, materialize=materialize))
 
 
 def partition_table(t: Tables, target: str = "dom_overstory", excluded=split.DEFAULT_EXCLUDED) -> DataFrame:

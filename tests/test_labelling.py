@@ -21,3 +21,30 @@ CASES = [
 def test_matches_reference_sql(spark, request, job, sql, which):
     folder = request.getfixturevalue(which)
     assert_matches(job(spark, folder), sql, folder)
+
+
+def test_quota_allocation_by_hand():
+    from fractions import Fraction
+
+    from chiplab.operators.split import allocate, split_quotas
+    # N = 7, M = 7 - ceil(4.2) = 2; all floors are 0; remainders 4, 2, 2, 4, 2 -> strata 2 and 5.
+    assert allocate({2: 2, 3: 1, 4: 1, 5: 2, 8: 1}, Fraction(3, 5)) == {2: 1, 3: 0, 4: 0, 5: 1, 8: 0}
+    # N = 10: M = 4; floors 2, 1, 0 (n = 5, 3, 2); remainders 0, 2, 8 -> one leftover to stratum 3.
+    assert allocate({1: 5, 2: 3, 3: 2}, Fraction(3, 5)) == {1: 2, 2: 1, 3: 1}
+    q1, q2 = split_quotas({1: 5, 2: 3, 3: 2}, Fraction(3, 5), Fraction(1, 2))
+    # The rest is 3, 2, 1 (N = 6): M = 3; floors 1, 1, 0; remainders 3, 0, 3 -> stratum 1 (tie to smaller).
+    assert q2 == {1: 2, 2: 1, 3: 0}
+    assert allocate({}, Fraction(1, 2)) == {}
+    assert allocate({4: 1}, Fraction(3, 5)) == {4: 0}
+
+
+def test_split_is_disjoint_complete_and_stable(spark, sf):
+    from pyspark.sql import functions as F
+    a = labelling.stratified_split(spark, sf)
+    b = labelling.stratified_split(spark, sf)
+    rows = a.collect()
+    keys = [(r.oid, r.date) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, b.collect()))
+    assert {r.split for r in rows} <= {"train", "test", "val"}
+    assert a.where(F.col("group").isin(1, 6, 7)).count() == 0
