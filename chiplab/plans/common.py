@@ -42,12 +42,20 @@ def partition_table(t: Tables, target: str = "dom_overstory", excluded=split.DEF
     return split.partition_rows(rows, assignment)
 
 
-def one_experiment(experiments: DataFrame, experiment: str | None = None) -> DataFrame:
-    """One experiments row: the named one, or the first name in binary order."""
+def experiment_name(experiments: DataFrame, experiment: str | None = None) -> str | None:
+    """The given name, or the first experiment name in binary order (one aggregate over the config table)."""
     if experiment is not None:
-        return experiments.where(F.col("experiment") == F.lit(experiment))
-    first = experiments.agg(F.min("experiment").alias("experiment"))
-    return experiments.join(first, "experiment")
+        return experiment
+    return experiments.agg(F.min("experiment")).first()[0]
+
+
+def one_experiment(experiments: DataFrame, experiment: str | None = None) -> DataFrame:
+    """One experiments row: the named one, or the first name in binary order.
+
+    The name is resolved first, so the filter is a literal that reaches the scans
+    of every table filtered by experiment.
+    """
+    return experiments.where(F.col("experiment") == F.lit(experiment_name(experiments, experiment)))
 
 
 def experiment_config(t: Tables, experiment: str | None = None) -> dict:

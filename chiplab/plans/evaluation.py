@@ -209,10 +209,13 @@ def _experiments(t: Tables, experiment: str | None) -> DataFrame:
 
 def labelled_scores(t: Tables, experiment: str | None = None, all_experiments: bool = False,
                     split: str | None = None) -> DataFrame:
-    exps = t.experiments if all_experiments else _experiments(t, experiment)
     scores = t.chip_scores
-    if not all_experiments:
-        scores = scores.join(exps.select(EXP), EXP, "left_semi")
+    if all_experiments:
+        exps = t.experiments
+    else:
+        name = common.experiment_name(t.experiments, experiment)
+        exps = common.one_experiment(t.experiments, name)
+        scores = scores.where(F.col(EXP) == F.lit(name))
     part = partitions_for(t, targets_of(exps))
     return metrics.labelled_scores(metrics.scored(scores, exps), part, split)
 
@@ -321,8 +324,9 @@ def running_metrics(spark: SparkSession, folder: str, experiment: str | None = N
 
 
 def votes(t: Tables, experiment: str | None = None) -> DataFrame:
-    exps = _experiments(t, experiment)
-    scores = t.chip_scores.join(exps.select(EXP), EXP, "left_semi")
+    name = common.experiment_name(t.experiments, experiment)
+    exps = common.one_experiment(t.experiments, name)
+    scores = t.chip_scores.where(F.col(EXP) == F.lit(name))
     predicted = metrics.predicted_class(scores, exps)
     return metrics.majority_vote(predicted, catalog.chip_catalog(t.chip_paths()))
 
