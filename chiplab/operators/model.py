@@ -2,12 +2,14 @@
 
 Weights are a row-major (classes x (features + 1)) array; the last column is
 the bias. Scoring and single gradient steps are Spark expressions. Training
-runs one job per epoch: rows are shuffled and cut into batches by a hash of
-(seed, epoch, row), batches are dealt round-robin to a fixed number of shards,
-each shard runs plain SGD over its batches in order (``applyInPandas``), and
-the shard weights are averaged by rows (Zinkevich et al., 2010). With one
-shard this is sequential mini-batch SGD. Results depend only on the data,
-the configuration and the shard count, never on the cluster.
+runs one job per epoch: rows are ordered by a hash of (seed, epoch, row),
+the hash range is cut into shards of about equal size, each shard cuts its
+rows into batches in hash order and runs plain SGD over them
+(``applyInPandas``), and the shard weights are averaged by rows (Zinkevich et
+al., 2010). With one shard this is sequential mini-batch SGD. The shard count
+follows the number of training rows, so no task holds more than about
+``ROWS_PER_SHARD`` rows however large the data grows. Results depend only on
+the data, the configuration and the shard count, never on the cluster.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from pyspark.sql import types as T
 
 from chiplab.functions import logits as L
 from chiplab.functions.hashing import uniform
-from chiplab.operators.ranking import rank_by_buckets, uniform_bucket
+from chiplab.operators.ranking import uniform_bucket
 
 N_FEATURES = 4
 WIDTH = N_FEATURES + 1
+# Training rows one SGD task holds at most, on average: a few hundred MB as numpy.
+ROWS_PER_SHARD = 1_000_000
 
 
 def with_logits(rows: DataFrame, weights: DataFrame, on: str | None = None) -> DataFrame:
@@ -56,17 +60,19 @@ def gradient_step(rows: DataFrame, weights: list[float], lr: float, wd: float, n
         (base - F.lit(lr) * (F.col("grad") + F.lit(wd) * base)).alias("weight"))
 
 
+def shard_count(n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
+    """Shards for ``n_rows`` training rows: enough that each holds about ``rows_per_shard``."""
+    return max(1, -(-int(n_rows) // int(rows_per_shard)))
+
+
 def assign_shards(rows: DataFrame, epoch: int, shards: int) -> DataFrame:
-    """Per experiment: a hash shuffle for the epoch, batches of ``batch_size``, and a shard per batch.
+    """Per experiment: a hash order ``_u`` for the epoch and a shard per equal range of it.
 
-    ``rows`` holds experiment, seed, batch_size and the row columns.
+    ``rows`` holds experiment, seed and the row columns. A shard is a contiguous
+    range of the hash order, so one shard holds the whole epoch in order.
     """
     u = uniform(F.col("seed"), F.lit(epoch), F.col("file_path"), F.col("label"))
-    keyed = rows.withColumn("_u", u)
-    ranked = rank_by_buckets(keyed, uniform_bucket(F.col("_u"), 256), [F.col("_u"), F.col("file_path"), F.col("label")],
-                             "_pos", ["experiment"])
-    batch = F.floor((F.col("_pos") - 1) / F.col("batch_size")).cast("bigint")
-    return ranked.withColumn("batch_id", batch).withColumn("shard", (F.col("batch_id") % shards).cast("int"))
+    return rows.withColumn("_u", u).withColumn("shard", uniform_bucket(F.col("_u"), shards))
 
 
 SHARD_SCHEMA = T.StructType([
@@ -81,18 +87,19 @@ def softmax_rows(z: np.ndarray) -> np.ndarray:
 
 
 def sgd_shard_fn(settings: dict):
-    """A function for ``applyInPandas``: SGD over one shard's batches in batch order.
+    """A function for ``applyInPandas``: SGD over one shard's rows in hash order,
+    cut into consecutive batches (the last may be short).
 
-    ``settings`` maps experiment -> (start weights as a flat list, n_classes, lr, wd).
+    ``settings`` maps experiment -> (start weights as a flat list, n_classes, lr, wd, batch_size).
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         experiment = pdf["experiment"].iloc[0]
-        start, n_classes, lr, wd = settings[experiment]
+        start, n_classes, lr, wd, batch_size = settings[experiment]
         w = np.array(start, dtype=np.float64).reshape(n_classes, WIDTH)
-        pdf = pdf.sort_values(["batch_id", "_pos"])
+        pdf = pdf.sort_values(["_u", "file_path", "label"], kind="mergesort")
         x = np.hstack([np.vstack(pdf["features"].to_numpy()), np.ones((len(pdf), 1))])
         y = pdf["label_id"].to_numpy()
-        bounds = np.flatnonzero(np.diff(pdf["batch_id"].to_numpy())) + 1
+        bounds = np.arange(int(batch_size), len(pdf), int(batch_size))
         for xb, yb in zip(np.split(x, bounds), np.split(y, bounds)):
             p = softmax_rows(xb @ w.T)
             p[np.arange(len(yb)), yb] -= 1.0
@@ -105,7 +112,8 @@ def sgd_shard_fn(settings: dict):
 
 def epoch_update(rows: DataFrame, settings: dict, epoch: int, shards: int) -> dict[str, list[float]]:
     """One training epoch for every experiment in ``rows``; returns the new weights per experiment."""
-    batched = assign_shards(rows, epoch, shards).select("experiment", "shard", "batch_id", "_pos", "label_id", "features")
+    batched = assign_shards(rows, epoch, shards).select("experiment", "shard", "_u", "file_path", "label", "label_id",
+                                                        "features")
     out = batched.groupBy("experiment", "shard").applyInPandas(sgd_shard_fn(settings), SHARD_SCHEMA).collect()
     merged: dict[str, list] = {}
     for r in sorted(out, key=lambda r: (r.experiment, r.shard)):

@@ -104,12 +104,13 @@ def has_training_rows(base: DataFrame) -> bool:
 
 
 def train_configs(spark: SparkSession, base: DataFrame, configs: list[dict], cs: CheckpointStore,
-                  epochs: int | None = None, shards: int = 1) -> list[dict]:
+                  epochs: int | None = None, shards: int | None = None) -> list[dict]:
     """Train each configuration from its resume point, checkpointing after every epoch.
 
     Configs share the training rows (same target and classes). Each trains from
     ``last_epoch + 1`` of its stored records up to its ``num_epochs``; at most
     ``epochs`` epochs per call when given, so a long run can be advanced in steps.
+    ``shards`` defaults to one per ``model.ROWS_PER_SHARD`` training rows.
     """
     names = [c[EXP] for c in configs]
     exps = spark.createDataFrame([(n,) for n in names], "experiment string")
@@ -123,6 +124,8 @@ def train_configs(spark: SparkSession, base: DataFrame, configs: list[dict], cs:
     settings_rows = [(c[EXP], int(c["seed"]), int(c["batch_size"])) for c in configs]
     cfg = spark.createDataFrame(settings_rows, "experiment string, seed long, batch_size int")
     train = base.where(F.col("split") == "train").crossJoin(F.broadcast(cfg))
+    if shards is None:
+        shards = model.shard_count(base.where(F.col("split") == "train").count())
     scoring = base.crossJoin(F.broadcast(cfg.select(EXP)))
     by_name = {c[EXP]: c for c in configs}
     last = {}
@@ -143,7 +146,7 @@ def train_configs(spark: SparkSession, base: DataFrame, configs: list[dict], cs:
             w = state[n]["weights"]
             if w is None or len(w) != k * model.WIDTH:
                 w = [0.0] * (k * model.WIDTH)
-            settings[n] = (list(w), k, float(c["learning_rate"]), float(c["weight_decay"]))
+            settings[n] = (list(w), k, float(c["learning_rate"]), float(c["weight_decay"]), int(c["batch_size"]))
         new = model.epoch_update(train.where(F.col(EXP).isin(active)), settings, epoch, shards)
         scores = model.split_metrics(spark, scoring, new)
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -171,7 +174,7 @@ def default_store(spark: SparkSession, folder: str, name: str) -> CheckpointStor
 
 
 def train_classifier(spark: SparkSession, folder: str, experiment: str | None = None, epochs: int | None = 2,
-                     shards: int = 1, store_path: str | None = None) -> DataFrame:
+                     shards: int | None = None, store_path: str | None = None) -> DataFrame:
     """Train an experiment's linear chip classifier epoch by epoch with checkpoints.
 
     The store starts from the logged checkpoints, so training resumes after the
@@ -202,7 +205,7 @@ def sweep_configs(base_config: dict, epochs: int) -> list[dict]:
 
 
 def hyperparameter_sweep(spark: SparkSession, folder: str, experiment: str | None = None, epochs: int = 3,
-                         shards: int = 1, store_path: str | None = None) -> DataFrame:
+                         shards: int | None = None, store_path: str | None = None) -> DataFrame:
     """Train the learning-rate by batch-size grid from one base experiment and rank the runs.
 
     All grid points train together, one Spark job per epoch; each is checkpointed

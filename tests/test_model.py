@@ -1,3 +1,5 @@
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +91,36 @@ def test_resumed_run_equals_unbroken_and_learns(spark, tmp_path):
     assert a[4].oa_val > 0.9 and a[4].loss_val < a[1].loss_val
 
 
+def test_one_shard_epoch_is_sequential_sgd_in_hash_order(spark, tmp_path):
+    base = _toy_rows(spark)
+    cs = CheckpointStore(spark, str(tmp_path / "seq"))
+    model_jobs.train_configs(spark, base, [_config("q", batch_size=7, num_epochs=1, learning_rate=0.3)], cs, shards=1)
+    got = cs.records().first()["weights"]
+    train = [r for r in base.collect() if r.split == "train"]
+
+    def u(r):
+        digest = hashlib.md5(f"5|1|{r.file_path}|{r.label}".encode()).hexdigest()
+        return (int(digest[:8], 16) + 0.5) / 2 ** 32
+
+    train.sort(key=lambda r: (u(r), r.file_path, r.label))
+    w = np.zeros((3, 5))
+    for i in range(0, len(train), 7):
+        batch = train[i:i + 7]
+        x = np.array([list(r.features) + [1.0] for r in batch])
+        y = np.array([r.label_id for r in batch])
+        p = _softmax(x @ w.T)
+        p[np.arange(len(y)), y] -= 1
+        w = w - 0.3 * (p.T @ x / len(y))
+    assert got == pytest.approx(w.reshape(-1).tolist(), abs=1e-12)
+
+
+def test_shard_count_grows_with_rows():
+    assert model.shard_count(0) == 1
+    assert model.shard_count(10, rows_per_shard=10) == 1
+    assert model.shard_count(11, rows_per_shard=10) == 2
+    assert model.shard_count(10 ** 9) == 10 ** 9 // model.ROWS_PER_SHARD
+
+
 def test_sharded_epoch_averages_shards(spark, tmp_path):
     base = _toy_rows(spark)
     cs = CheckpointStore(spark, str(tmp_path / "sharded"))
