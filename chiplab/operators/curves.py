@@ -3,7 +3,8 @@
 Curves need, per class, totals over all rows at or above each score. A
 window ordered within a class would run each class in one task; here rows are
 spread over score buckets, bucket totals are accumulated on a small table,
-and each bucket adds its offset. The value of the next row (needed for the
+and each bucket adds its offset. Bucket boundaries are approximate quantiles
+of each group's scores, so scores crowded near 0 or 1 still spread evenly. The value of the next row (needed for the
 second differences of ROC thinning) is found inside the bucket, or else from
 the next non-empty bucket's first row.
 """
@@ -18,13 +19,15 @@ SCORE_BUCKETS = 1024
 
 def descending_totals(df: DataFrame, group: list[str], score: str, counts: list[str],
                       buckets: int = SCORE_BUCKETS) -> DataFrame:
-    """``df`` has one row per (group, score) with count columns, scores in [0, 1].
+    """``df`` has one row per (group, score) with count columns.
 
     Adds ``cum_<c>`` (sum of c over rows with a score >= this one), ``next_<c>``
     (c at the next lower score, null at the last), ``is_first`` and ``is_last``.
     """
-    b = F.least(F.greatest(F.floor(F.col(score) * buckets), F.lit(0)), F.lit(buckets)).cast("int")
-    with_b = df.withColumn("_b", b)
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*group).agg(F.percentile_approx(F.col(score).cast("double"), probs, 10000).alias("_bounds"))
+    b = F.aggregate(F.col("_bounds"), F.lit(0), lambda acc, x: acc + (x < F.col(score)).cast("int"))
+    with_b = df.join(bounds, group).withColumn("_b", b).drop("_bounds")
     per_bucket = with_b.groupBy(*group, "_b").agg(
         *[F.sum(c).alias(f"_bs_{c}") for c in counts],
         F.max_by(F.struct(*[F.col(c).alias(c) for c in counts]), F.col(score)).alias("_top"))
