@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+# Quantile buckets of rank_by_key: each row compares its key with every bound.
+DEFAULT_BUCKETS = 1024
+# Buckets of a key uniform on (0, 1): cheap to compute, so many, keeping each
+# bucket's window small at any scale; the offset table has one row per bucket.
+UNIFORM_BUCKETS = 65536
 
 
 def rank_by_buckets(df: DataFrame, bucket: Column, order: list[Column], name: str = "rank",
@@ -34,7 +38,7 @@ def rank_by_buckets(df: DataFrame, bucket: Column, order: list[Column], name: st
             .drop("_rb", "_ro"))
 
 
-def uniform_bucket(u: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
+def uniform_bucket(u: Column, buckets: int = UNIFORM_BUCKETS) -> Column:
     """Bucket of a value uniform on (0, 1)."""
     return F.least(F.floor(u * buckets), F.lit(buckets - 1)).cast("int")
 

@@ -121,7 +121,7 @@ def assign_batches(rows: DataFrame, batch_size: int, seed, epoch, keys=("file_pa
     u = uniform(seed, F.lit(epoch), *[F.col(k) for k in keys])
     keyed = rows.withColumn("_u", u)
     order = [F.col("_u"), *[F.col(c) for c in rows.columns]]
-    ranked = rank_by_buckets(keyed, uniform_bucket(F.col("_u"), 256), order, "_pos")
+    ranked = rank_by_buckets(keyed, uniform_bucket(F.col("_u")), order, "_pos")
     return ranked.withColumn("batch_id", F.floor((F.col("_pos") - 1) / F.lit(batch_size)).cast("bigint")).drop("_u", "_pos")
 
 
