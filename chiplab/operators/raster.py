@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chiplab.functions import names, pixels
 from chiplab.functions.hashing import uniform
@@ -87,19 +89,73 @@ def features(chips: DataFrame, shape=pixels.CHIP_SHAPE) -> DataFrame:
     return chips.select("path", pixels.band_means_udf(shape)(F.col("pixels")).alias("features"))
 
 
-def mosaic(chips: DataFrame) -> DataFrame:
+# Partial mosaics one merge step combines at most; a cell's partials are merged
+# in rounds of this many, so no task holds more than this many chips of a cell.
+MERGE_FANIN = 64
+
+MOSAIC_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("oid", T.LongType()), T.StructField("cid", T.LongType()),
+    T.StructField("part", T.LongType()), T.StructField("n_layers", T.LongType()),
+    T.StructField("latest_year", T.IntegerType()), T.StructField("pixels", T.BinaryType())])
+
+
+def _merge_sorted_runs(batches):
+    """For ``mapInPandas`` over rows sorted by (oid, cid, layer priority): one partial
+    mosaic per run of equal (oid, cid), filling each still-masked byte from the next layer."""
+    key, acc, n, latest, part = None, None, 0, None, None
+    out = []
+
+    def flush():
+        out.append((key[0], key[1], part, n, latest, acc.tobytes()))
+
+    for pdf in batches:
+        for oid, cid, year, pixels, pid in zip(pdf["oid"], pdf["cid"], pdf["year"], pdf["pixels"], pdf["_part"]):
+            if key != (oid, cid):
+                if key is not None:
+                    flush()
+                key, acc, n, latest, part = (oid, cid), np.frombuffer(pixels, dtype=np.uint8).copy(), 1, year, pid
+                continue
+            hole = acc == 0
+            if hole.any():
+                acc[hole] = np.frombuffer(pixels, dtype=np.uint8)[hole]
+            n, latest = n + 1, max(latest, year)
+        if out:
+            yield pd.DataFrame(out, columns=MOSAIC_PARTIAL_SCHEMA.fieldNames())
+            out = []
+    if key is not None:
+        flush()
+        yield pd.DataFrame(out, columns=MOSAIC_PARTIAL_SCHEMA.fieldNames())
+
+
+def mosaic(chips: DataFrame, partitions: int | None = None) -> DataFrame:
     """Layers of one (oid, cid) combined: per byte, the latest-year non-zero value.
 
-    Within a year the larger path wins. Layers are first combined per
-    (oid, cid, year), then the few yearly results per cell, so no step holds
-    more than one year's copies of one cell.
+    Within a year the larger path wins. Rows are range-partitioned and sorted
+    by (oid, cid, year desc, path desc), so a cell with very many layers spans
+    several partitions, each holding a contiguous run of its priority order.
+    Each partition merges its runs into one partial per cell, streaming
+    (``mapInPandas``), and partials are then merged in partition order, at most
+    ``MERGE_FANIN`` at a time. The merge (first non-zero byte in priority order)
+    is associative, so the result is exact however the partitions fall.
     """
-    ordered = lambda c: F.transform(F.sort_array(F.collect_list(c), asc=False), lambda s: s["pixels"])
-    yearly = (chips.groupBy("oid", "cid", "year")
-              .agg(ordered(F.struct("path", "pixels")).alias("_layers"), F.count(F.lit(1)).alias("_n"))
-              .withColumn("pixels", pixels.first_unmasked(F.col("_layers"))))
-    cells = yearly.groupBy("oid", "cid").agg(
-        ordered(F.struct("year", "pixels")).alias("_layers"),
-        F.sum("_n").cast("bigint").alias("n_layers"), F.max("year").cast("int").alias("latest_year"))
-    return cells.select("oid", "cid", pixels.first_unmasked(F.col("_layers")).alias("pixels"),
-                        "n_layers", "latest_year")
+    spark = chips.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("oid"), F.col("cid"), F.col("year").desc(), F.col("path").desc()]
+    sorted_rows = (chips.select("oid", "cid", "year", "path", "pixels")
+                   .repartitionByRange(n, *order).sortWithinPartitions(*order)
+                   .withColumn("_part", F.spark_partition_id().cast("bigint")))
+    partials = sorted_rows.mapInPandas(_merge_sorted_runs, MOSAIC_PARTIAL_SCHEMA)
+    keys = [F.col("oid"), F.col("cid")]
+    span = n
+    while True:
+        span = -(-span // MERGE_FANIN)
+        group = keys if span <= 1 else [*keys, F.floor(F.col("part") / MERGE_FANIN).alias("_chunk")]
+        merged = partials.groupBy(*group).agg(
+            F.min("part").alias("part"), F.sum("n_layers").cast("bigint").alias("n_layers"),
+            F.max("latest_year").cast("int").alias("latest_year"),
+            F.transform(F.sort_array(F.collect_list(F.struct("part", "pixels"))), lambda s: s["pixels"]).alias("_layers"))
+        merged = merged.select("oid", "cid", "part", "n_layers", "latest_year",
+                               pixels.first_unmasked(F.col("_layers")).alias("pixels"))
+        if span <= 1:
+            return merged.select("oid", "cid", "pixels", "n_layers", "latest_year")
+        partials = merged.withColumn("part", F.floor(F.col("part") / MERGE_FANIN).cast("bigint"))

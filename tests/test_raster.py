@@ -133,6 +133,28 @@ def test_mosaic_matches_brute_force(spark):
     assert got[(2, 11)] == (c.tobytes(), 1, 2019)
 
 
+def test_mosaic_of_a_hot_cell_over_many_partitions(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(400):  # invented layers: one cell holds most of them, bytes mostly masked
+        oid, cid = (1, 1) if i % 4 else (2 + i % 3, 7)
+        layer = rng.integers(1, 256, 16, dtype=np.uint8) * (rng.random(16) < 0.05)
+        rows.append((f"/p/{i:04d}", oid, cid, 2019 + i % 3, layer.astype(np.uint8).tobytes()))
+    df = spark.createDataFrame(rows, "path string, oid long, cid long, year int, pixels binary")
+    want = {}
+    for key in {(r[1], r[2]) for r in rows}:
+        layers = sorted((r for r in rows if (r[1], r[2]) == key), key=lambda r: (r[3], r[0]), reverse=True)
+        acc = np.zeros(16, dtype=np.uint8)
+        for r in reversed(layers):
+            b = np.frombuffer(r[4], dtype=np.uint8)
+            acc = np.where(b != 0, b, acc)
+        want[key] = (acc.tobytes(), len(layers), max(r[3] for r in layers))
+    for parts in (3, 200):
+        got = {(r.oid, r.cid): (bytes(r.pixels), r.n_layers, r.latest_year)
+               for r in raster_ops.mosaic(df, partitions=parts).collect()}
+        assert got == want
+
+
 def test_select_bands_rejects_unknown(spark):
     with pytest.raises(ValueError):
         pixels.select_bands(F.col("pixels"), ["R", "X"])
