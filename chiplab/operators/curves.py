@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chiplab.operators.ranking import with_bound_bucket
+
 SCORE_BUCKETS = 1024
 
 
@@ -26,8 +28,7 @@ def descending_totals(df: DataFrame, group: list[str], score: str, counts: list[
     """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*group).agg(F.percentile_approx(F.col(score).cast("double"), probs, 10000).alias("_bounds"))
-    b = F.aggregate(F.col("_bounds"), F.lit(0), lambda acc, x: acc + (x < F.col(score)).cast("int"))
-    with_b = df.join(bounds, group).withColumn("_b", b).drop("_bounds")
+    with_b = with_bound_bucket(df.join(bounds, group), "_bounds", F.col(score), len(probs), "_b").drop("_bounds")
     per_bucket = with_b.groupBy(*group, "_b").agg(
         *[F.sum(c).alias(f"_bs_{c}") for c in counts],
         F.max_by(F.struct(*[F.col(c).alias(c) for c in counts]), F.col(score)).alias("_top"))

@@ -38,6 +38,25 @@ def rank_by_buckets(df: DataFrame, bucket: Column, order: list[Column], name: st
             .drop("_rb", "_ro"))
 
 
+def with_bound_bucket(df: DataFrame, bounds: str, key: Column, n_bounds: int, name: str = "_rb") -> DataFrame:
+    """Adds ``name`` = how many of the ascending ``bounds`` (an array column of
+    ``n_bounds`` values) are below ``key``, by binary search.
+
+    Each halving step is its own projection of plain comparisons, so the search
+    stays in generated code and costs log2(n_bounds) lookups per row.
+    """
+    out = df.withColumn(name, F.lit(0))
+    step = 1
+    while step * 2 <= n_bounds:
+        step *= 2
+    while step >= 1:
+        nxt = F.col(name) + F.lit(step)
+        below = (nxt <= F.lit(n_bounds)) & (F.element_at(F.col(bounds), F.least(nxt, F.lit(n_bounds))) < key)
+        out = out.withColumn(name, F.when(below, nxt).otherwise(F.col(name)))
+        step //= 2
+    return out
+
+
 def uniform_bucket(u: Column, buckets: int = UNIFORM_BUCKETS) -> Column:
     """Bucket of a value uniform on (0, 1)."""
     return F.least(F.floor(u * buckets), F.lit(buckets - 1)).cast("int")
@@ -51,11 +70,11 @@ def rank_by_key(df: DataFrame, key: str, tiebreak: list[str], name: str = "rank"
     aggregate row, broadcast); the rank itself is exact.
     """
     probs = [i / buckets for i in range(1, buckets)]
+    # One row holding the bucket boundaries.
     bounds = df.agg(F.percentile_approx(key, probs, accuracy).alias("_bounds"))
-    with_bounds = df.crossJoin(F.broadcast(bounds))
-    bucket = F.aggregate(F.col("_bounds"), F.lit(0), lambda acc, b: acc + (b < F.col(key)).cast("int"))
-    ranked = rank_by_buckets(with_bounds, bucket, [F.col(key), *[F.col(c) for c in tiebreak]], name)
-    return ranked.drop("_bounds")
+    with_bounds = with_bound_bucket(df.crossJoin(F.broadcast(bounds)), "_bounds", F.col(key), len(probs), "_kb")
+    ranked = rank_by_buckets(with_bounds, F.col("_kb"), [F.col(key), *[F.col(c) for c in tiebreak]], name)
+    return ranked.drop("_bounds", "_kb")
 
 
 def rank_by_key_within(df: DataFrame, partition: list[str], key: str, tiebreak: list[str], name: str = "rank",
@@ -63,7 +82,6 @@ def rank_by_key_within(df: DataFrame, partition: list[str], key: str, tiebreak:
     """Like :func:`rank_by_key`, ranking separately within each ``partition`` group."""
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*partition).agg(F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("_bounds"))
-    with_bounds = df.join(bounds, partition)
-    bucket = F.aggregate(F.col("_bounds"), F.lit(0), lambda acc, b: acc + (b < F.col(key)).cast("int"))
-    ranked = rank_by_buckets(with_bounds, bucket, [F.col(key), *[F.col(c) for c in tiebreak]], name, partition)
-    return ranked.drop("_bounds")
+    with_bounds = with_bound_bucket(df.join(bounds, partition), "_bounds", F.col(key), len(probs), "_kb")
+    ranked = rank_by_buckets(with_bounds, F.col("_kb"), [F.col(key), *[F.col(c) for c in tiebreak]], name, partition)
+    return ranked.drop("_bounds", "_kb")

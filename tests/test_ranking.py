@@ -37,3 +37,10 @@ def test_rank_by_uniform_buckets(spark):
     for buckets in (3, 65536):
         ranked = rank_by_buckets(df, uniform_bucket(u, buckets), [u, F.col("name")], "rank")
         assert {r.name: r.rank for r in ranked.collect()} == want
+
+
+def test_rank_by_key_keeps_null_keys_first(spark):
+    rows = [(None, "a"), (2.0, "b"), (None, "c"), (1.0, "d"), (1.0, "e")]
+    df = spark.createDataFrame(rows, "key double, name string")
+    got = {r.name: r.rank for r in rank_by_key(df, "key", ["name"], buckets=4).collect()}
+    assert got == {"a": 1, "c": 2, "d": 3, "e": 4, "b": 5}
