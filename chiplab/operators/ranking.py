@@ -38,23 +38,35 @@ def rank_by_buckets(df: DataFrame, bucket: Column, order: list[Column], name: st
             .drop("_rb", "_ro"))
 
 
+def _count_below(bounds: Column, key: Column, base: Column, positions: list[int], n_bounds: int) -> Column:
+    """How many of ``bounds[base + p]`` for the ascending literal ``positions`` are below ``key``,
+    by a binary search unrolled into a small nested CASE; positions past ``n_bounds`` count as above."""
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        pos = base + F.lit(positions[mid - 1])
+        below = (pos <= F.lit(n_bounds)) & (F.element_at(bounds, F.least(pos, F.lit(n_bounds))) < key)
+        return F.when(below, search(mid, hi)).otherwise(search(lo, mid - 1))
+    return search(0, len(positions))
+
+
 def with_bound_bucket(df: DataFrame, bounds: str, key: Column, n_bounds: int, name: str = "_rb") -> DataFrame:
     """Adds ``name`` = how many of the ascending ``bounds`` (an array column of
-    ``n_bounds`` values) are below ``key``, by binary search.
+    ``n_bounds`` values) are below ``key``; a null key lands in bucket 0.
 
-    Each halving step is its own projection of plain comparisons, so the search
-    stays in generated code and costs log2(n_bounds) lookups per row.
+    Two small binary searches in generated code: first over every ``side``-th
+    bound (side about sqrt(n_bounds)), then over the bounds inside that step,
+    so a row does about log2(n_bounds) lookups.
     """
-    out = df.withColumn(name, F.lit(0))
-    step = 1
-    while step * 2 <= n_bounds:
-        step *= 2
-    while step >= 1:
-        nxt = F.col(name) + F.lit(step)
-        below = (nxt <= F.lit(n_bounds)) & (F.element_at(F.col(bounds), F.least(nxt, F.lit(n_bounds))) < key)
-        out = out.withColumn(name, F.when(below, nxt).otherwise(F.col(name)))
-        step //= 2
-    return out
+    side = 1
+    while side * side < n_bounds + 1:
+        side += 1
+    coarse = _count_below(F.col(bounds), key, F.lit(0), [side * k for k in range(1, side)], n_bounds)
+    out = df.withColumn("_coarse", coarse)
+    start = F.col("_coarse") * F.lit(side)
+    fine = _count_below(F.col(bounds), key, start, list(range(1, side)), n_bounds)
+    return out.withColumn(name, (start + fine).cast("int")).drop("_coarse")
 
 
 def uniform_bucket(u: Column, buckets: int = UNIFORM_BUCKETS) -> Column:

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from chiplab.operators.ranking import rank_by_buckets, rank_by_key, rank_by_key_within, uniform_bucket
+from chiplab.operators.ranking import rank_by_buckets, rank_by_key, rank_by_key_within, uniform_bucket, with_bound_bucket
 
 
 def _rows(spark):
@@ -44,3 +44,14 @@ def test_rank_by_key_keeps_null_keys_first(spark):
     df = spark.createDataFrame(rows, "key double, name string")
     got = {r.name: r.rank for r in rank_by_key(df, "key", ["name"], buckets=4).collect()}
     assert got == {"a": 1, "c": 2, "d": 3, "e": 4, "b": 5}
+
+
+def test_bound_bucket_counts_bounds_below(spark):
+    import bisect
+    rng = random.Random(9)
+    for n_bounds in (1, 2, 5, 63, 100):
+        bounds = sorted(rng.choice([0.5, rng.random()]) for _ in range(n_bounds))
+        keys = [rng.random() for _ in range(50)] + bounds + [0.5, -1.0, 2.0]
+        df = spark.createDataFrame([(k, bounds) for k in keys], "key double, bounds array<double>")
+        got = [r._rb for r in with_bound_bucket(df, "bounds", F.col("key"), n_bounds).orderBy("key").collect()]
+        assert got == [bisect.bisect_left(bounds, k) for k in sorted(keys)]
