@@ -3,7 +3,9 @@
 The source is a folder that receives either listing files (Parquet with the
 columns path, modification_time, length, content) or the chip files
 themselves (``binaryFile``). Paths are deduplicated in the streaming state
-store, so a file touched again later is not ingested twice. Each micro-batch
+store, so a file touched again later is not ingested twice. That state holds
+every path ever ingested, so the stream keeps it in RocksDB (on local disk of
+each executor, backed up to the checkpoint folder) rather than on the JVM heap. Each micro-batch
 is written into its own ``batch=<id>`` partition with overwrite: after a stop
 or a crash the replayed batch rewrites the same folder, so no file is lost or
 repeated. Progress lives in the checkpoint folder.
@@ -19,6 +21,8 @@ from chiplab.functions.pixels import CHIP_SHAPE
 from chiplab.operators import raster
 
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def source_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
@@ -49,7 +53,17 @@ def start_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, f
     files = source_stream(spark, source, fmt, max_files_per_trigger).dropDuplicates(["path"])
     writer = files.writeStream.foreachBatch(batch_writer(sink, shape)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # The provider is fixed when the query starts (and kept in its checkpoint);
+    # the session setting is restored afterwards so other queries are unaffected.
+    previous = spark.conf.get(STATE_PROVIDER_CONF, None)
+    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_PROVIDER_CONF)
+        else:
+            spark.conf.set(STATE_PROVIDER_CONF, previous)
 
 
 def read_chips(spark: SparkSession, sink: str) -> DataFrame:

@@ -34,3 +34,6 @@ def test_restart_ingests_each_file_once(spark, tmp_path):
     got = sorted((r.path, r.year, r.all_masked) for r in ingest.read_chips(spark, sink).collect())
     assert got == [("/d/a_b_c_d_e_20190101_1_oid5.npy", 2019, False), ("/d/a_b_c_d_e_20210101_2_oid5.npy", 2021, True)]
     assert [(r.path, r.reason) for r in ingest.read_quarantine(spark, sink).collect()] == [("/d/junk.txt", "bad_name")]
+    # The dedup state lives in RocksDB; the session setting is left as it was.
+    assert ingest.ROCKSDB_PROVIDER in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+    assert spark.conf.get(ingest.STATE_PROVIDER_CONF, None) != ingest.ROCKSDB_PROVIDER
