@@ -125,8 +125,9 @@ def band_means_udf(shape=CHIP_SHAPE):
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def band_means(pixels: pd.Series) -> pd.Series:
-        arr = _stack(pixels).reshape(len(pixels), bands, -1).astype(np.float64)
-        return pd.Series(list(arr.mean(axis=2) / 255.0))
+        # Float64 accumulation over the uint8 bytes: exact integer sums, no float copy of the batch.
+        arr = _stack(pixels).reshape(len(pixels), bands, -1)
+        return pd.Series(list(arr.mean(axis=2, dtype=np.float64) / 255.0))
 
     return band_means
 

@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 # Session settings the jobs are written for: adaptive execution for runtime
 # re-planning (partition coalescing, skew splitting, broadcast conversion),
-# UTC timestamps, and Arrow for the pandas UDFs on pixel bytes.
+# UTC timestamps, and Arrow for the pandas UDFs on pixel bytes. Arrow batches
+# hold 256 chips, so a batch of production chips (4 x 256 x 256 bytes) stays
+# near 64 MB in a Python worker instead of 2.5 GB at the default 10000 rows.
 DEFAULT_CONF = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
