@@ -114,6 +114,34 @@ def test_one_shard_epoch_is_sequential_sgd_in_hash_order(spark, tmp_path):
     assert got == pytest.approx(w.reshape(-1).tolist(), abs=1e-12)
 
 
+def test_sharded_epoch_is_row_weighted_mean_of_shard_sgd(spark, tmp_path):
+    base = _toy_rows(spark)
+    cs = CheckpointStore(spark, str(tmp_path / "avg"))
+    model_jobs.train_configs(spark, base, [_config("m", batch_size=3, num_epochs=1, learning_rate=0.3)], cs, shards=3)
+    got = cs.records().first()["weights"]
+    train = [r for r in base.collect() if r.split == "train"]
+
+    def u(r):
+        digest = hashlib.md5(f"5|1|{r.file_path}|{r.label}".encode()).hexdigest()
+        return (int(digest[:8], 16) + 0.5) / 2 ** 32
+
+    parts = []
+    for shard in range(3):
+        rows = sorted((r for r in train if min(int(u(r) * 3), 2) == shard), key=lambda r: (u(r), r.file_path, r.label))
+        w = np.zeros((3, 5))
+        for i in range(0, len(rows), 3):
+            batch = rows[i:i + 3]
+            x = np.array([list(r.features) + [1.0] for r in batch])
+            y = np.array([r.label_id for r in batch])
+            p = _softmax(x @ w.T)
+            p[np.arange(len(y)), y] -= 1
+            w = w - 0.3 * (p.T @ x / len(y))
+        if rows:
+            parts.append((len(rows), w))
+    want = sum(n * w for n, w in parts) / sum(n for n, _ in parts)
+    assert got == pytest.approx(want.reshape(-1).tolist(), abs=1e-12)
+
+
 def test_shard_count_grows_with_rows():
     assert model.shard_count(0) == 1
     assert model.shard_count(10, rows_per_shard=10) == 1
