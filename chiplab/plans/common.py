@@ -29,11 +29,23 @@ def labelled(t: Tables, target: str = "dom_overstory") -> DataFrame:
     return catalog.labelled_chips(t.chip_paths(), t.draws, labels.survey_labels(t.transects, target))
 
 
+# Splits already computed in this process, keyed by application, table folder,
+# input file metadata and split parameters. Many jobs start from the same split;
+# its stored (checkpointed) units and assignment are reused while the input
+# tables are unchanged, and recomputed as soon as one is rewritten.
+SPLIT_INPUTS = ("chip_files", "draws", "transects")
+_splits: dict = {}
+
+
 def split_units(t: Tables, target: str = "dom_overstory", excluded=split.DEFAULT_EXCLUDED):
     """(labelled rows, numbered units, split assignment) for one target."""
-    rows = labelled(t, target)
-    units = split.number_strata(materialize(split.unit_table(rows)))
-    return rows, units, materialize(split.stratified_split(units, excluded, materialize=materialize))
+    key = (t.spark.sparkContext.applicationId, shared_dir(t.spark), t.folder, target, tuple(excluded or ()),
+           t.signature(SPLIT_INPUTS))
+    if key not in _splits:
+        rows = labelled(t, target)
+        units = split.number_strata(materialize(split.unit_table(rows)))
+        _splits[key] = rows, units, materialize(split.stratified_split(units, excluded, materialize=materialize))
+    return _splits[key]
 
 
 def partition_table(t: Tables, target: str = "dom_overstory", excluded=split.DEFAULT_EXCLUDED) -> DataFrame:

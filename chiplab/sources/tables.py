@@ -20,10 +20,27 @@ class Tables:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
+        # Each table is resolved once per instance (file listing and footer reads).
         if name in TABLES:
-            return read_table(self.spark, self.folder, name)
+            df = read_table(self.spark, self.folder, name)
+            setattr(self, name, df)
+            return df
         raise AttributeError(name)
 
+    def signature(self, names=TABLES) -> tuple:
+        """(name, modification time, bytes, files) of each named table, from file metadata
+        only: it changes when a table is rewritten, so derived results keyed by it stay current."""
+        sc = self.spark.sparkContext
+        conf = sc._jsc.hadoopConfiguration()
+        out = []
+        for name in names:
+            path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.folder.rstrip('/')}/{name}.parquet")
+            fs = path.getFileSystem(conf)
+            summary = fs.getContentSummary(path)
+            out.append((name, fs.getFileStatus(path).getModificationTime(), summary.getLength(),
+                        summary.getFileCount()))
+        return tuple(out)
+
     def chip_paths(self) -> DataFrame:
         """The chip listing without contents: a path-only projection skips the binary column."""
-        return read_table(self.spark, self.folder, "chip_files").select("path")
+        return self.chip_files.select("path")

@@ -58,3 +58,25 @@ def test_bucketed_and_window_ranks_agree(spark, sf):
     plain = split.stratified_split(units)
     bucketed = split.stratified_split(units, buckets=8, window_rank_limit=0)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, bucketed.collect()))
+
+
+def test_split_is_reused_until_an_input_table_changes(spark, sf, tmp_path):
+    from pyspark.sql import functions as F
+
+    from chiplab.plans import common
+    from chiplab.sources.tables import Tables
+    folder = str(tmp_path / "tables")
+    for name in ("chip_files", "draws", "transects"):
+        spark.read.parquet(f"{sf}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    first = common.split_units(Tables(spark, folder))
+    assert common.split_units(Tables(spark, folder)) is first
+    n_units = first[2].count()
+    # Keep the surveys of half the polygons only: the split must be recomputed from them.
+    kept = spark.read.parquet(f"{sf}/transects.parquet").where(F.col("draw") % 2 == 0)
+    kept.write.mode("overwrite").parquet(f"{folder}/transects.parquet")
+    second = common.split_units(Tables(spark, folder))
+    assert second is not first
+    assert 0 < second[2].count() < n_units
+    common._splits.clear()
+    fresh = common.split_units(Tables(spark, folder))
+    assert sorted(second[2].collect()) == sorted(fresh[2].collect())
