@@ -28,7 +28,10 @@ def descending_totals(df: DataFrame, group: list[str], score: str, counts: list[
     """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*group).agg(F.percentile_approx(F.col(score).cast("double"), probs, 10000).alias("_bounds"))
-    with_b = with_bound_bucket(df.join(bounds, group), "_bounds", F.col(score), len(probs), "_b").drop("_bounds")
+    # One row of boundaries per group (experiment and class: bounded by the configured classes, not by the
+    # data), broadcast so a group holding most rows is never shuffled into one task by a join on its key.
+    with_b = with_bound_bucket(df.join(F.broadcast(bounds), group), "_bounds", F.col(score), len(probs), "_b")
+    with_b = with_b.drop("_bounds")
     per_bucket = with_b.groupBy(*group, "_b").agg(
         *[F.sum(c).alias(f"_bs_{c}") for c in counts],
         F.max_by(F.struct(*[F.col(c).alias(c) for c in counts]), F.col(score)).alias("_top"))

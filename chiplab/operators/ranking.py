@@ -94,6 +94,8 @@ def rank_by_key_within(df: DataFrame, partition: list[str], key: str, tiebreak:
     """Like :func:`rank_by_key`, ranking separately within each ``partition`` group."""
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*partition).agg(F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("_bounds"))
-    with_bounds = with_bound_bucket(df.join(bounds, partition), "_bounds", F.col(key), len(probs), "_kb")
+    # One row of boundaries per group; ``partition`` must have few groups (experiments, splits), and the
+    # broadcast keeps a group holding most rows from being shuffled into one task by a join on its key.
+    with_bounds = with_bound_bucket(df.join(F.broadcast(bounds), partition), "_bounds", F.col(key), len(probs), "_kb")
     ranked = rank_by_buckets(with_bounds, F.col("_kb"), [F.col(key), *[F.col(c) for c in tiebreak]], name, partition)
     return ranked.drop("_bounds", "_kb")
