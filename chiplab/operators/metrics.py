@@ -19,14 +19,16 @@ EXP = "experiment"
 
 def scored(chip_scores: DataFrame, experiments: DataFrame) -> DataFrame:
     """Scores with non-null logits of known experiments, with their target and classes."""
+    # The experiments table has one row per configured experiment: broadcast, so the scores of one
+    # experiment are never shuffled into one task by a join on the experiment name.
     config = experiments.select(EXP, "pred_col", "class_names")
-    return chip_scores.where(F.col("logits").isNotNull()).join(config, EXP)
+    return chip_scores.where(F.col("logits").isNotNull()).join(F.broadcast(config), EXP)
 
 
 def predicted_class(chip_scores: DataFrame, experiments: DataFrame) -> DataFrame:
     """Predicted index and class name of each scored chip; null name for an unknown experiment."""
     config = experiments.select(EXP, "class_names")
-    rows = chip_scores.where(F.col("logits").isNotNull()).join(config, EXP, "left")
+    rows = chip_scores.where(F.col("logits").isNotNull()).join(F.broadcast(config), EXP, "left")
     pred_id = L.argmax(F.col("logits"))
     return rows.select("score_id", EXP, "path", pred_id.alias("pred_id"),
                        F.try_element_at(F.col("class_names"), pred_id + 1).alias("predicted"))
@@ -137,7 +139,9 @@ def _score_totals(ovr: DataFrame):
         F.sum(F.col("is_positive").cast("long")).alias("pos"),
         F.sum((~F.col("is_positive")).cast("long")).alias("neg"))
     class_totals = per_score.groupBy(EXP, "class").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N_neg"))
-    return descending_totals(per_score, [EXP, "class"], "score", ["pos", "neg"]).join(class_totals, [EXP, "class"])
+    # class_totals has one row per (experiment, class).
+    totals = descending_totals(per_score, [EXP, "class"], "score", ["pos", "neg"])
+    return totals.join(F.broadcast(class_totals), [EXP, "class"])
 
 
 def roc_curve(ovr: DataFrame) -> DataFrame:

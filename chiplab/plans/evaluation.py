@@ -255,7 +255,7 @@ def kl_divergence_loss(spark: SparkSession, folder: str) -> DataFrame:
         rows = labels.survey_labels(t.transects, target).select(
             F.col("draw").alias("oid"), "label", F.lit(target).alias("pred_col"))
         survey = rows if survey is None else survey.unionByName(rows)
-    counts = (survey.join(exps, "pred_col").where(F.array_contains(F.col("class_names"), F.col("label")))
+    counts = (survey.join(F.broadcast(exps), "pred_col").where(F.array_contains(F.col("class_names"), F.col("label")))
               .groupBy(EXP, "oid", "label", "class_names").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("label_id", (F.array_position(F.col("class_names"), F.col("label")) - 1).cast("int")))
     targets = counts.groupBy(EXP, "oid").agg(
@@ -309,7 +309,7 @@ def precision_recall_curve(spark: SparkSession, folder: str, experiment: str | N
 def _batches(t: Tables, experiment: str | None) -> DataFrame:
     exps = _experiments(t, experiment)
     ce = metrics.cross_entropy_rows(labelled_scores(t, experiment))
-    ce = ce.join(exps.select(EXP, "batch_size"), EXP)
+    ce = ce.join(F.broadcast(exps.select(EXP, "batch_size")), EXP)
     return metrics.batch_means(ce, "batch_size")
 
 
