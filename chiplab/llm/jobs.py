@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chiplab.llm import packing, token_counts, token_files
+from chiplab.llm import near_duplicates, packing, token_counts, token_files
 from chiplab.sources.tables import read_table
 
 
@@ -30,3 +30,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document in compact token files, as read back from them."""
     return token_files.token_file_digest(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, by shared word pairs."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), shingle_words=2)
