@@ -8,8 +8,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chiplab.llm import near_duplicates, packing, token_counts, token_files
+from chiplab.llm import (language_id, language_model, near_duplicates, packing, sharding, source_mixing, token_counts,
+                         token_files)
 from chiplab.sources.tables import read_table
 
 
@@ -32,6 +34,31 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.token_file_digest(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model that hasn't seen a seventh of them."""
+    docs = read_table(spark, folder, "documents").withColumn("fold", language_id.fold("doc_id", 7))
+    return language_model.score(docs, "fold <> 2")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, by shared word pairs."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), shingle_words=2)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mixture of one and a half epochs takes, sources weighing 5, 2, 1 in turn."""
+    return source_mixing.mix(read_table(spark, folder, "documents"), weights=[5, 2, 1]).drop("times")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by a model that hasn't seen a quarter of them."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", language_id.fold("doc_id", 4) == 2)
+    found = language_id.identify(docs, language_id.fit(docs.where("not held_out")))
+    return found.select("doc_id", (language_id.fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document in 16 shards of near equal size."""
+    return sharding.shard(read_table(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
