@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chiplab.llm import (language_id, language_model, near_duplicates, packing, sharding, source_mixing, token_counts,
-                         token_files)
+from chiplab.llm import (language_id, language_model, near_duplicates, neighbour_graph, packing, product_search,
+                         sharding, source_mixing, token_counts, token_files)
 from chiplab.sources.tables import read_table
 
 
@@ -62,3 +62,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    return product_search.top_products(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector among all others."""
+    return neighbour_graph.nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
