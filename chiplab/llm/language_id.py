@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chiplab.llm.text import mixed, slices, utf8, word_starts
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
+LABELS = "lang_pred string, score double, spans array<struct<start: int, stop: int, lang: string>>"
 # First code point of ranges of scripts; letters elsewhere keep the script of the range before them.
 SCRIPT_STARTS = {
     0x0000: "Latin", 0x0370: "Greek", 0x0400: "Cyrillic", 0x0530: "Armenian", 0x0590: "Hebrew", 0x0600: "Arabic",
@@ -188,24 +190,26 @@ def label(texts: pa.Array, model: Model, penalty: float) -> tuple[pa.Array, pa.A
 
 
 def identify(docs: DataFrame, model: Model, penalty: float = 12.0, id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
-    """(doc_id, lang_pred, score, spans) of every row, from its text alone.
+             text_col: str = "text", with_row: bool = False) -> DataFrame:
+    """(doc_id, lang_pred, score, spans) of every row, from its text alone; ``with_row`` adds the whole input row.
 
     ``score`` is the share of the letters that stand in words of the predicted language; ``spans`` are runs of words
     (start, stop, lang). A text that is null or has no letter is ``und`` with score 0. Repeated rows are labelled
     each; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), *[F.struct("*").alias("row")] * with_row,
+                       F.col(text_col).alias("text"))
 
     def run(batches):
         for batch in batches:
             for part in slices(batch):
+                given = [c for c in part.schema.names if c != "text"]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *label(part.column("text"), shared.value, penalty)],
-                    names=["doc_id", "lang_pred", "score", "spans"])
+                    [*[part.column(c) for c in given], *label(part.column("text"), shared.value, penalty)],
+                    names=[*given, "lang_pred", "score", "spans"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "doc_id long, lang_pred string, score double, spans array<struct<start int, stop int, lang string>>")
+    return rows.mapInArrow(run, StructType(rows.drop("text").schema.fields + StructType.fromDDL(LABELS).fields))
 
 
 def fold(doc_id: str | Column, folds: int) -> Column:

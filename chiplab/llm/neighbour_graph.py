@@ -17,7 +17,7 @@ from chiplab.llm.store import stored
 from chiplab.llm.vectors import matrix, unpacked
 
 START_BLOCK = 512
-INTRODUCED = 10
+INTRODUCED = 16
 ENTRIES = 1024
 GRAPH = "node long, near array<long>, distances array<float>"
 
@@ -44,22 +44,23 @@ def _start(nodes: DataFrame, degree: int, seed: int) -> DataFrame:
     """Every node with the nearest of its block, where blocks follow each other along a random direction."""
     def project(batches):
         for batch in batches:
-            values = unpacked(batch.column("vector").to_pylist())
+            values = unpacked(batch.column("light").to_pylist(), "<f2").astype(np.float32)
             way = np.random.default_rng(seed).normal(size=1 << 14)[:values.shape[1]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values[:, :len(way)] @ way)],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((values[:, :len(way)] @ way).astype(float))],
                                              names=[*batch.schema.names, "along"])
 
     def nearest(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, START_BLOCK):
                 part = batch.slice(start, START_BLOCK)
-                ids, values = part.column("node").to_numpy(), unpacked(part.column("vector").to_pylist())
+                ids = part.column("node").to_numpy()
+                values = unpacked(part.column("light").to_pylist(), "<f2").astype(np.float32)
                 far = squared_distances(values, values)
                 np.fill_diagonal(far, np.inf)
                 best = np.argsort(far, axis=1)[:, :min(degree, len(ids) - 1)]
                 yield _lists(ids, [ids[b] for b in best], [f[b] for f, b in zip(far, best)])
 
-    ordered = (nodes.select("node", "vector").mapInArrow(project, "node long, vector binary, along double")
+    ordered = (nodes.select("node", "light").mapInArrow(project, "node long, light binary, along double")
                .repartitionByRange("along", "node").sortWithinPartitions("along", "node"))
     return ordered.mapInArrow(nearest, GRAPH)
 
@@ -120,8 +121,11 @@ def _introductions(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame
     return met.mapInArrow(run, GRAPH)
 
 
-def build_graph(nodes: DataFrame, degree: int = 20, rounds: int = 3, starts: int = 3) -> DataFrame:
-    """(node, near, distances) of (node, vector, light): about the ``degree`` nearest nodes of each node."""
+def build_graph(nodes: DataFrame, degree: int, rounds: int, starts: int = 2) -> DataFrame:
+    """(node, near, distances) of (node, light): about the ``degree`` nearest nodes of each node.
+
+    ``light`` are the vectors in half precision over a common scale, which is enough to rank neighbours.
+    """
     graph = _start(nodes, degree, 0)
     for seed in range(1, starts):
         graph = graph.unionByName(_start(nodes, degree, seed))
@@ -175,8 +179,8 @@ def _walk(asked: DataFrame, graph: DataFrame, nodes: DataFrame, width: int, visi
     return state
 
 
-def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, width: int = 96, visits: int = 32,
-                       degree: int = 20, rounds: int = 3, id_col: str = "vec_id",
+def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, width: int = 300, visits: int = 100,
+                       degree: int = 32, rounds: int = 4, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for every query, by Euclidean distance.
 

@@ -21,6 +21,8 @@ from chiplab.llm.text import slices, utf8, word_starts
 #: A group with more than 1 / (LARGE * shards) of all bytes, words or rows is large: at most 3 * LARGE * shards are.
 LARGE = 64
 BLOCK_GROUPS = 8192
+#: What a share of all bytes, words and rows weighs: sizes matter most.
+IMPORTANCE = np.array([1.0, 0.1, 0.1])
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def shard(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: s
     large = groups.where(F.col("share") > 1 / (LARGE * shards)).orderBy("group").toPandas()
     parts = np.where(large["share"] > 0.5 / shards, shards, 1)
     vectors = np.repeat(large[["bytes", "words", "rows"]].to_numpy(float) / scale / parts[:, None], parts, axis=0)
-    residual = np.full((shards, 3), 1 / shards)
+    vectors, residual = vectors * IMPORTANCE, np.tile(IMPORTANCE / shards, (shards, 1))
     bins = place(vectors, residual)
     first = np.cumsum(parts) - parts
     for k in np.flatnonzero(parts > 1):  # every shard gets one part
@@ -93,7 +95,7 @@ def shard(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: s
 
     def place_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("group")
-        vectors = block[["bytes", "words", "rows"]].to_numpy(float) / scale
+        vectors = block[["bytes", "words", "rows"]].to_numpy(float) / scale * IMPORTANCE
         mine = room / np.maximum(room.sum(axis=0), 1e-300) * vectors.sum(axis=0)
         # Blocks number the shards from different ones on, so that leftovers don't add up in one of them.
         turn = int(block["block"].iloc[0]) % shards
