@@ -45,8 +45,10 @@ def labelled_chips(chip_files: DataFrame, draws: DataFrame, labels: DataFrame) -
     ``labels`` is a survey_labels result. Chips of unknown polygons keep a null
     stratum; chips without a label record drop out. Repeat surveys multiply rows.
     """
-    strata = draws.select(F.col("objectid").alias("oid"), F.col("k").cast("int").alias("k"))
-    with_k = chips(chip_files).join(strata, "oid", "left")
-    lab = labels.select(F.col("draw"), F.col("label"))
-    return (with_k.join(lab, with_k["oid"] == lab["draw"], "inner")
-            .select("file_path", "oid", "cid", "date", "k", "draw", "label"))
+    # One row per polygon, so that the chips are joined once: Spark splits a polygon with very many chips
+    # in a single join, but not in two joins on the same key.
+    strata = draws.select(F.col("objectid").alias("draw"), F.col("k").cast("int").alias("k"))
+    polygons = labels.groupBy("draw").agg(F.collect_list(F.struct("label")).alias("labels")).join(strata, "draw", "left")
+    listed = chips(chip_files)
+    return (listed.join(polygons, listed["oid"] == polygons["draw"])
+            .select("file_path", "oid", "cid", "date", "k", "draw", F.inline("labels")))

@@ -19,16 +19,15 @@ EXP = "experiment"
 
 def scored(chip_scores: DataFrame, experiments: DataFrame) -> DataFrame:
     """Scores with non-null logits of known experiments, with their target and classes."""
-    # The experiments table has one row per configured experiment: broadcast, so the scores of one
-    # experiment are never shuffled into one task by a join on the experiment name.
+    # Spark broadcasts the experiments while they are small, and splits the scores of a hot one otherwise.
     config = experiments.select(EXP, "pred_col", "class_names")
-    return chip_scores.where(F.col("logits").isNotNull()).join(F.broadcast(config), EXP)
+    return chip_scores.where(F.col("logits").isNotNull()).join(config, EXP)
 
 
 def predicted_class(chip_scores: DataFrame, experiments: DataFrame) -> DataFrame:
     """Predicted index and class name of each scored chip; null name for an unknown experiment."""
     config = experiments.select(EXP, "class_names")
-    rows = chip_scores.where(F.col("logits").isNotNull()).join(F.broadcast(config), EXP, "left")
+    rows = chip_scores.where(F.col("logits").isNotNull()).join(config, EXP, "left")
     pred_id = L.argmax(F.col("logits"))
     return rows.select("score_id", EXP, "path", pred_id.alias("pred_id"),
                        F.try_element_at(F.col("class_names"), pred_id + 1).alias("predicted"))
@@ -74,9 +73,8 @@ def pair_counts(predictions: DataFrame) -> DataFrame:
 
 
 def confusion_matrix(predictions: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Dense counts over all (true, predicted) pairs of each experiment's classes, zero-filled."""
-    scored_exps = predictions.select(EXP).distinct()
-    classes = experiments.join(scored_exps, EXP).select(EXP, F.col("class_names"))
+    """Dense counts over all (true, predicted) pairs of each given experiment's classes; 0 where none was predicted."""
+    classes = experiments.select(EXP, "class_names")
     pairs = classes.select(EXP, F.explode("class_names").alias("true_class"), "class_names") \
         .select(EXP, "true_class", F.explode("class_names").alias("predicted_class"))
     counts = pair_counts(predictions).select(EXP, F.col("true").alias("true_class"),

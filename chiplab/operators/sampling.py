@@ -18,6 +18,9 @@ DRAW_SEED = 4818
 # The first training epoch passes this epoch number to the curriculum.
 FIRST_CURRICULUM_EPOCH = 2
 
+# What tells rows of the split chip table apart when random numbers are drawn for them.
+ROW_KEYS = ("file_path", "label", "copy")
+
 
 def label_counts(table: DataFrame, label: str = "label") -> DataFrame:
     return table.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -80,7 +83,16 @@ def encode_by_class_names(rows: DataFrame, class_names: list[str], label: str =
             .withColumn("label_id", (F.array_position(names, F.col(label)) - 1).cast("int")))
 
 
-def weighted_keys(rows: DataFrame, seed, epoch, weight: str = "weight", keys=("file_path", "label")) -> DataFrame:
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Rows with ``copy``: 1, 2, ... among those of the same chip and label, which repeat surveys of a polygon give.
+
+    Random numbers are drawn for (chip, label, copy), so copies are drawn, shuffled and flipped independently.
+    """
+    same = Window.partitionBy("file_path", "label").orderBy("file_path")
+    return rows.withColumn("copy", F.row_number().over(same))
+
+
+def weighted_keys(rows: DataFrame, seed, epoch, weight: str = "weight", keys=ROW_KEYS) -> DataFrame:
     """Efraimidis-Spirakis keys: ascending -ln(u) / w is a draw without replacement with
     probability proportional to w (Efraimidis and Spirakis, 2006)."""
     u = uniform(seed, F.lit(epoch), *[F.col(k) for k in keys])
@@ -88,7 +100,7 @@ def weighted_keys(rows: DataFrame, seed, epoch, weight: str = "weight", keys=("f
 
 
 def draw_ranks(rows: DataFrame, seed, epoch, weight: str = "weight", name: str = "draw_rank",
-               keys=("file_path", "label")) -> DataFrame:
+               keys=ROW_KEYS) -> DataFrame:
     """A weighted random permutation 1..n of all rows, reproducible for (seed, epoch)."""
     keyed = weighted_keys(rows, seed, epoch, weight, keys)
     tiebreak = [c for c in rows.columns if c != weight]
@@ -96,23 +108,17 @@ def draw_ranks(rows: DataFrame, seed, epoch, weight: str = "weight", name: str =
 
 
 def weighted_draw(rows: DataFrame, n: int, seed: int = DRAW_SEED, epoch: int = 0, weight: str = "weight",
-                  keys=("file_path", "label"), limit_threshold: int = 100_000) -> DataFrame:
+                  keys=ROW_KEYS) -> DataFrame:
     """min(n, rows) rows drawn without replacement with probability proportional to weight.
 
-    Small n keeps the n smallest keys per partition and merges them (a top-n,
-    no full sort); larger n ranks all rows and filters.
+    Every row gets its exact rank from its key's bucket, however many are drawn.
     """
     keyed = weighted_keys(rows, seed, epoch, weight, keys)
-    tiebreak = [F.col(c) for c in rows.columns if c != weight]
-    if n <= limit_threshold:
-        top = keyed.orderBy(F.col("_key"), *tiebreak).limit(n)
-        return top.withColumn("draw_order", F.row_number().over(
-            Window.orderBy(F.col("_key"), *tiebreak)).cast("bigint")).drop("_key")
     ranked = rank_by_key(keyed, "_key", [c for c in rows.columns if c != weight], "draw_order")
     return ranked.where(F.col("draw_order") <= n).drop("_key")
 
 
-def assign_batches(rows: DataFrame, batch_size: int, seed, epoch, keys=("file_path", "label")) -> DataFrame:
+def assign_batches(rows: DataFrame, batch_size: int, seed, epoch, keys=ROW_KEYS) -> DataFrame:
     """Shuffle reproducibly and cut into batches of ``batch_size``; the last may be short.
 
     The shuffle key is a hash of (seed, epoch, row), so it is independent of

@@ -28,10 +28,6 @@ UNIT_KEYS = ("oid", "k", "date")
 FIRST_CALL = (47, Fraction(3, 5))
 SECOND_CALL = (331, Fraction(1, 2))
 RANK_BUCKETS = 1024
-# Up to this many units, ranks come from plain windows per stratum (a few
-# sorted partitions of at most this many small rows); beyond it, from
-# bucketed ranking, which spreads each stratum over many tasks.
-WINDOW_RANK_LIMIT = 2_000_000
 
 
 def _ceil_fraction(n: Column, fraction: Fraction) -> Column:
@@ -97,8 +93,7 @@ def _lookup(mapping: dict[int, int], key: str) -> Column:
 
 
 def stratified_split(units: DataFrame, excluded=DEFAULT_EXCLUDED, first=FIRST_CALL, second=SECOND_CALL,
-                     buckets: int = RANK_BUCKETS, materialize=lambda df: df,
-                     window_rank_limit: int = WINDOW_RANK_LIMIT) -> DataFrame:
+                     buckets: int = RANK_BUCKETS, materialize=lambda df: df) -> DataFrame:
     """Assign each numbered unit to train, test or val (40/30/30 by default).
 
     ``units`` comes from :func:`number_strata`. Units of excluded groups are
@@ -114,17 +109,10 @@ def stratified_split(units: DataFrame, excluded=DEFAULT_EXCLUDED, first=FIRST_CA
     kept = materialize(kept.withColumn("_u1", uniform(first[0], *keys)).withColumn("_u2", uniform(second[0], *keys)))
     sizes = {r["group"]: r["n"] for r in kept.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
     q1, q2 = split_quotas(sizes, first[1], second[1])
-    if sum(sizes.values()) <= window_rank_limit:
-        ranked = kept.withColumn("_r1", F.row_number().over(
-            Window.partitionBy("group").orderBy(F.col("_u1"), *keys)))
-        ranked = ranked.withColumn("_t1", F.col("_r1") <= _lookup(q1, "group"))
-        ranked = ranked.withColumn("_r2", F.row_number().over(
-            Window.partitionBy("group", "_t1").orderBy(F.col("_u2"), *keys)))
-    else:
-        ranked = rank_by_buckets(kept, uniform_bucket(F.col("_u1"), buckets), [F.col("_u1"), *keys], "_r1", ["group"])
-        ranked = materialize(ranked.withColumn("_t1", F.col("_r1") <= _lookup(q1, "group")))
-        ranked = rank_by_buckets(ranked, uniform_bucket(F.col("_u2"), buckets), [F.col("_u2"), *keys], "_r2",
-                                 ["group", "_t1"])
+    ranked = rank_by_buckets(kept, uniform_bucket(F.col("_u1"), buckets), [F.col("_u1"), *keys], "_r1", ["group"])
+    ranked = materialize(ranked.withColumn("_t1", F.col("_r1") <= _lookup(q1, "group")))
+    ranked = rank_by_buckets(ranked, uniform_bucket(F.col("_u2"), buckets), [F.col("_u2"), *keys], "_r2",
+                             ["group", "_t1"])
     split = (F.when(F.col("_t1"), F.lit("train"))
              .when(F.col("_r2") <= _lookup(q2, "group"), F.lit("test")).otherwise(F.lit("val")))
     return ranked.select("oid", "k", "date", "group", split.alias("split"))

@@ -371,7 +371,8 @@ def write_evaluation(pred: DataFrame, experiments: DataFrame, epoch_log: DataFra
     pred = common.materialize(pred)
     report = common.materialize(metrics.classification_report(pred))
     reports.write_csv(reports.report_layout(report), f"{out}/report", ["experiment"])
-    reports.write_csv(metrics.confusion_matrix(pred, experiments), f"{out}/confusion_matrix", ["experiment"])
+    scored = experiments.join(pred.select(EXP).distinct(), EXP, "left_semi")
+    reports.write_csv(metrics.confusion_matrix(pred, scored), f"{out}/confusion_matrix", ["experiment"])
     ovr = metrics.one_vs_rest(pred)
     reports.write_csv(metrics.roc_curve(ovr), f"{out}/roc_curve", ["experiment"])
     reports.write_csv(metrics.precision_recall_curve(ovr), f"{out}/precision_recall_curve", ["experiment"])

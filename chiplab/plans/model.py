@@ -90,7 +90,9 @@ def training_base(t: Tables, config: dict) -> DataFrame:
 
 
 def check_classes(t: Tables, config: dict) -> None:
-    """Reject configs whose classes repeat or match no cleaned survey label of the target."""
+    """Reject configs with an unknown loss, or whose classes repeat or match no cleaned survey label of the target."""
+    if config.get("loss") not in (None, "cross_entropy", "kl_divergence"):
+        raise ValueError(f"experiment {config[EXP]!r} has unknown loss {config['loss']!r}")
     names = list(config["class_names"])
     if len(set(names)) != len(names):
         raise ValueError(f"experiment {config[EXP]!r} repeats a class name")
@@ -169,8 +171,10 @@ def train_configs(spark: SparkSession, base: DataFrame, configs: list[dict], cs:
 TRAINED_SCHEMA = "experiment string, epoch int, loss_train double, loss_val double, oa_train double, oa_val double"
 
 
-def default_store(spark: SparkSession, folder: str, name: str) -> CheckpointStore:
-    return CheckpointStore(spark, common.table_path(spark, f"{name}-{folder_key(folder)}"))
+def default_store(t: Tables, name: str, settings: object = None) -> CheckpointStore:
+    """The store that a rerun resumes from: one for each state of the input files and each group of settings."""
+    return CheckpointStore(t.spark, common.table_path(
+        t.spark, f"{name}-{folder_key(repr((t.folder, t.signature(common.SPLIT_INPUTS), settings)))}"))
 
 
 def train_classifier(spark: SparkSession, folder: str, experiment: str | None = None, epochs: int | None = 2,
@@ -183,10 +187,10 @@ def train_classifier(spark: SparkSession, folder: str, experiment: str | None =
     """
     t = Tables(spark, folder)
     config = common.experiment_config(t, experiment)
-    cs = CheckpointStore(spark, store_path) if store_path else default_store(spark, folder, "training")
+    cs = CheckpointStore(spark, store_path) if store_path else default_store(t, "training")
     if not cs.has_records():
         cs.store_configs(t.experiments)
-        cs.upsert(t.epoch_log)
+    cs.upsert(t.epoch_log)
     check_classes(t, config)
     base = training_base(t, config)
     trained = train_configs(spark, base, [config], cs, epochs, shards) if has_training_rows(base) else []
@@ -213,7 +217,7 @@ def hyperparameter_sweep(spark: SparkSession, folder: str, experiment: str | Non
     """
     t = Tables(spark, folder)
     base_config = common.experiment_config(t, experiment)
-    cs = CheckpointStore(spark, store_path) if store_path else default_store(spark, folder, "sweep")
+    cs = CheckpointStore(spark, store_path) if store_path else default_store(t, "sweep", (base_config, epochs, shards))
     configs = sweep_configs(base_config, epochs)
     check_classes(t, base_config)
     base = training_base(t, base_config)

@@ -49,24 +49,25 @@ SELECT r.file_path, r.label, d.label_id FROM kept_rows r JOIN dictionary d USING
 EPOCH_ROWS_CTE = PARTITION_TABLE_CTE + """,
 exp AS (SELECT * FROM experiments WHERE experiment = (SELECT min(experiment) FROM experiments)),
 train_rows AS (
-  SELECT p.file_path, p.label, CAST(list_position(e.class_names, p.label) - 1 AS INTEGER) AS label_id
+  SELECT p.file_path, p.label, CAST(list_position(e.class_names, p.label) - 1 AS INTEGER) AS label_id,
+         row_number() OVER (PARTITION BY p.file_path, p.label) AS copy
   FROM partition_table p, exp e WHERE p.split = 'train' AND list_contains(e.class_names, p.label)),
 train_priors AS (SELECT label, count(*) / sum(count(*)) OVER () AS share FROM train_rows GROUP BY label),
 train_s AS (SELECT label, 1.0 / (share * 2) + share AS s FROM train_priors),
 train_z AS (SELECT label, exp(s - max(s) OVER ()) AS z FROM train_s),
 train_w AS (SELECT label, z / sum(z) OVER () AS w FROM train_z),
 weighted_rows AS (
-  SELECT r.file_path, r.label, r.label_id,
+  SELECT r.file_path, r.label, r.label_id, r.copy,
          CASE WHEN coalesce(e.curriculum, false) THEN w.w ELSE 1.0 END AS weight,
          e.seed, e.horizontal_flip_p AS p_h, e.vertical_flip_p AS p_v
   FROM train_rows r JOIN train_w w USING (label), exp e),
 epoch_rows AS (
-  SELECT file_path, label, label_id, weight,
-    row_number() OVER (ORDER BY -ln((('0x' || substr(md5(concat_ws('|', seed, 2, file_path, label)), 1, 8))::BIGINT + 0.5)
+  SELECT file_path, label, label_id, copy, weight,
+    row_number() OVER (ORDER BY -ln((('0x' || substr(md5(concat_ws('|', seed, 2, file_path, label, copy)), 1, 8))::BIGINT + 0.5)
                                  / 4294967296.0) / weight, file_path, label) AS draw_rank,
-    coalesce((('0x' || substr(md5(concat_ws('|', seed, 2, 'h', file_path)), 1, 8))::BIGINT + 0.5) / 4294967296.0 < p_h,
+    coalesce((('0x' || substr(md5(concat_ws('|', seed, 2, 'h', file_path, label, copy)), 1, 8))::BIGINT + 0.5) / 4294967296.0 < p_h,
              false) AS hflip,
-    coalesce((('0x' || substr(md5(concat_ws('|', seed, 2, 'v', file_path)), 1, 8))::BIGINT + 0.5) / 4294967296.0 < p_v,
+    coalesce((('0x' || substr(md5(concat_ws('|', seed, 2, 'v', file_path, label, copy)), 1, 8))::BIGINT + 0.5) / 4294967296.0 < p_v,
              false) AS vflip
   FROM weighted_rows)"""
 
@@ -75,13 +76,13 @@ SELECT file_path, label, label_id, weight, draw_rank, hflip, vflip FROM epoch_ro
 
 WEIGHTED_DRAW_SQL = "WITH" + EPOCH_ROWS_CTE + """
 SELECT file_path, label, weight,
-       row_number() OVER (ORDER BY -ln((('0x' || substr(md5(concat_ws('|', 4818, 0, file_path, label)), 1, 8))::BIGINT
+       row_number() OVER (ORDER BY -ln((('0x' || substr(md5(concat_ws('|', 4818, 0, file_path, label, copy)), 1, 8))::BIGINT
                                       + 0.5) / 4294967296.0) / weight, file_path, label) AS draw_order
 FROM epoch_rows QUALIFY draw_order <= 100"""
 
 BATCH_ASSIGNMENT_SQL = "WITH" + EPOCH_ROWS_CTE + """
 SELECT r.file_path, r.label,
-       (row_number() OVER (ORDER BY (('0x' || substr(md5(concat_ws('|', e.seed, 2, r.file_path, r.label)), 1, 8))::BIGINT
+       (row_number() OVER (ORDER BY (('0x' || substr(md5(concat_ws('|', e.seed, 2, r.file_path, r.label, r.copy)), 1, 8))::BIGINT
                                      + 0.5) / 4294967296.0, r.file_path, r.label) - 1) // e.batch_size AS batch_id
 FROM train_rows r, exp e"""
 
@@ -132,14 +133,14 @@ def train_rows(t: Tables, config: dict) -> DataFrame:
     """Train-split rows of an experiment's target whose label is one of its classes."""
     table = common.partition_table(t, config["pred_col"])
     rows = table.where(F.col("split") == "train").select("file_path", "label")
-    return sampling.encode_by_class_names(rows, list(config["class_names"]))
+    return sampling.number_copies(sampling.encode_by_class_names(rows, list(config["class_names"])))
 
 
 def weighted_rows(t: Tables, config: dict, epoch: int) -> DataFrame:
     rows = train_rows(t, config)
     if config.get("curriculum"):
         weights = sampling.curriculum_weights(sampling.class_priors(rows), epoch).select("label", "weight")
-        return rows.join(F.broadcast(weights), "label").select("file_path", "label", "label_id", "weight")
+        return rows.join(F.broadcast(weights), "label").select("file_path", "label", "label_id", "copy", "weight")
     return rows.withColumn("weight", F.lit(1.0))
 
 
@@ -148,9 +149,10 @@ def epoch_rows(t: Tables, config: dict, epoch: int) -> DataFrame:
     rows = weighted_rows(t, config, epoch)
     seed = config["seed"]
     ranked = sampling.draw_ranks(rows, seed, epoch)
-    hflip, vflip = sampling.flip_draws(F.col("file_path"), config.get("horizontal_flip_p"),
+    row = F.concat_ws("|", *sampling.ROW_KEYS)
+    hflip, vflip = sampling.flip_draws(row, config.get("horizontal_flip_p"),
                                        config.get("vertical_flip_p"), seed, epoch)
-    return ranked.select("file_path", "label", "label_id", "weight", "draw_rank",
+    return ranked.select("file_path", "label", "label_id", "copy", "weight", "draw_rank",
                          hflip.alias("hflip"), vflip.alias("vflip"))
 
 
@@ -158,14 +160,14 @@ def epoch_training_rows(spark: SparkSession, folder: str, experiment: str | None
                         epoch: int = sampling.FIRST_CURRICULUM_EPOCH) -> DataFrame:
     """Training rows of one epoch of an experiment: label ids, weights, draw order and flips."""
     t = Tables(spark, folder)
-    return epoch_rows(t, common.experiment_config(t, experiment), epoch)
+    return epoch_rows(t, common.experiment_config(t, experiment), epoch).drop("copy")
 
 
 def weighted_draw(spark: SparkSession, folder: str, n: int = 100, seed: int = sampling.DRAW_SEED,
                   experiment: str | None = None, epoch: int = sampling.FIRST_CURRICULUM_EPOCH) -> DataFrame:
     """n training rows drawn without replacement in proportion to their class weight."""
     t = Tables(spark, folder)
-    rows = epoch_rows(t, common.experiment_config(t, experiment), epoch).select("file_path", "label", "weight")
+    rows = weighted_rows(t, common.experiment_config(t, experiment), epoch).drop("label_id")
     return sampling.weighted_draw(rows, n, seed).select("file_path", "label", "weight", "draw_order")
 
 
@@ -174,6 +176,6 @@ def batch_assignment(spark: SparkSession, folder: str, experiment: str | None =
     """An experiment's training rows shuffled for one epoch and cut into mini-batches."""
     t = Tables(spark, folder)
     config = common.experiment_config(t, experiment)
-    rows = train_rows(t, config).select("file_path", "label")
+    rows = train_rows(t, config).drop("label_id")
     seed = config["seed"] if seed is None else seed
-    return sampling.assign_batches(rows, int(config["batch_size"]), seed, epoch)
+    return sampling.assign_batches(rows, int(config["batch_size"]), seed, epoch).drop("copy")

@@ -50,13 +50,13 @@ def test_split_is_disjoint_complete_and_stable(spark, sf):
     assert a.where(F.col("group").isin(1, 6, 7)).count() == 0
 
 
-def test_bucketed_and_window_ranks_agree(spark, sf):
+def test_ranks_do_not_depend_on_the_number_of_buckets(spark, sf):
     from chiplab.operators import split
     from chiplab.plans import common
     from chiplab.sources.tables import Tables
     _, units, _ = common.split_units(Tables(spark, sf))
     plain = split.stratified_split(units)
-    bucketed = split.stratified_split(units, buckets=8, window_rank_limit=0)
+    bucketed = split.stratified_split(units, buckets=8)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, bucketed.collect()))
 
 

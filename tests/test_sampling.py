@@ -21,3 +21,22 @@ CASES = [
 def test_matches_reference_sql(spark, request, job, sql, which):
     folder = request.getfixturevalue(which)
     assert_matches(job(spark, folder), sql, folder)
+
+
+def test_repeat_surveys_draw_their_own_random_numbers(spark):
+    from chiplab.operators import sampling as ops
+
+    rows = spark.createDataFrame([("a.npy", "x")] * 40 + [("b.npy", "y")] * 10, "file_path string, label string")
+    rows = ops.number_copies(rows).selectExpr("*", "1.0D weight")
+    shares = [ops.weighted_draw(rows, 10, seed).where("label = 'x'").count() / 10 for seed in range(12)]
+    assert abs(sum(shares) / len(shares) - 0.8) < 0.12
+    assert len(set(shares)) > 1
+
+
+def test_confusion_matrix_is_all_zeros_without_predictions(spark):
+    from chiplab.operators import metrics
+
+    experiments = spark.createDataFrame([("e", ["x", "y"])], "experiment string, class_names array<string>")
+    none = spark.createDataFrame([], "experiment string, true string, predicted string")
+    got = sorted(map(tuple, metrics.confusion_matrix(none, experiments).collect()))
+    assert got == [("e", "x", "x", 0), ("e", "x", "y", 0), ("e", "y", "x", 0), ("e", "y", "y", 0)]
