@@ -77,11 +77,11 @@ class Model:
     def __init__(self, languages: list[str], trigrams: np.ndarray, scripts: np.ndarray):
         self.languages = languages
         smooth = trigrams + 0.5
-        logs = np.log(smooth / smooth.sum(axis=0))
-        logs -= logs.mean(axis=1, keepdims=True)
+        logs = np.log(smooth) - np.log(smooth.sum(axis=0))
+        logs -= logs.sum(axis=1, keepdims=True) / max(1, len(languages))
         logs[0] = 0
         self.scores = np.ascontiguousarray(logs.T, dtype=np.float32)
-        allowed = scripts >= 0.01 * scripts.sum(axis=0)
+        allowed = scripts > 0.01 * scripts.sum(axis=0)
         allowed |= ~allowed.any(axis=1, keepdims=True)
         allowed[0] = True
         self.allowed = allowed

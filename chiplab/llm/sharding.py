@@ -76,16 +76,16 @@ def shard(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: s
     groups = groups.withColumn("share", share)
 
     large = groups.where(F.col("share") > 1 / (LARGE * shards)).orderBy("group").toPandas()
-    parts = np.where(large["share"] > 0.5 / shards, shards, 1)
-    vectors = np.repeat(large[["bytes", "words", "rows"]].to_numpy(float) / scale / parts[:, None], parts, axis=0)
-    vectors, residual = vectors * IMPORTANCE, np.tile(IMPORTANCE / shards, (shards, 1))
-    bins = place(vectors, residual)
+    whole = large[["bytes", "words", "rows"]].to_numpy(float) / scale * IMPORTANCE
+    residual = np.tile(IMPORTANCE / shards, (shards, 1))
+    # A group too large for one shard is dealt over all of them, or row by row if it has fewer rows than shards.
+    parts = np.where(large["share"] > 0.5 / shards, np.minimum(large["rows"], shards), 1).astype(int)
+    even = np.repeat(parts == shards, parts)
+    residual -= whole[parts == shards].sum(axis=0) / shards
+    bins = np.zeros(parts.sum(), dtype=np.int64)
+    bins[even] = np.tile(np.arange(shards), int((parts == shards).sum()))
+    bins[~even] = place(np.repeat(whole / parts[:, None], parts, axis=0)[~even], residual)
     first = np.cumsum(parts) - parts
-    for k in np.flatnonzero(parts > 1):  # every shard gets one part
-        bins_k = bins[first[k]:first[k] + shards]
-        np.add.at(residual, bins_k, vectors[first[k]])
-        residual -= vectors[first[k]]
-        bins[first[k]:first[k] + shards] = np.arange(shards)
     spread = docs.sparkSession.createDataFrame(
         [(int(g), int(n), [int(b) for b in bins[f:f + n]]) for g, n, f in zip(large["group"], parts, first)],
         "group long, parts int, bins array<int>")
