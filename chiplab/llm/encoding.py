@@ -53,6 +53,15 @@ class Encoder:
         return [np.array(x.ids, dtype="<u4").tobytes()
                 for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces without special strings, encoded in one go with a special string between them."""
+        if not self.specials:
+            return self._whole(pieces)
+        ids = np.frombuffer(self._whole([self.specials[0].join(pieces)])[0], "<u4")
+        ends = np.r_[np.flatnonzero(ids == self.tokenizer.token_to_id(self.specials[0])), len(ids)].tolist()
+        data = ids.tobytes()
+        return [data[4 * a + 4:4 * b] for a, b in zip([-1, *ends], ends)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return self._whole(texts)
@@ -61,9 +70,9 @@ class Encoder:
         out = self._whole([parts[0] if parts else t for t, parts in zip(texts, cut)])
         known, rest = self.kept, [parts[1:] for parts in cut]
         new = [x for x in set().union(*rest) if x not in known]
-        for start in range(0, len(new), 2000):
-            some = new[start:start + 2000]
-            known.update(zip(some, self._whole([" " + x for x in some])))
+        for start in range(0, len(new), 500):
+            some = new[start:start + 500]
+            known.update(zip(some, self._pieces([" " + x for x in some])))
         for i, parts in enumerate(rest):
             if parts:
                 out[i] += b"".join(map(known.__getitem__, parts))
