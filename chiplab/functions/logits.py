@@ -6,24 +6,32 @@ the row maximum, so very large logits cannot overflow.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, also where lambdas in ``body`` use it for every element."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+
+
 def logsumexp(z: Column) -> Column:
-    m = F.array_max(z)
-    return m + F.log(F.aggregate(z, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
+    return let(F.array_max(z), lambda m: m + F.log(_sum(F.transform(z, lambda x: F.exp(x - m)))))
 
 
 def softmax(z: Column) -> Column:
-    m = F.array_max(z)
-    total = F.aggregate(z, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))
-    return F.transform(z, lambda x: F.exp(x - m) / total)
+    powers = let(F.array_max(z), lambda m: F.transform(z, lambda x: F.exp(x - m)))
+    return let(powers, lambda e: let(_sum(e), lambda total: F.transform(e, lambda x: x / total)))
 
 
 def log_softmax(z: Column) -> Column:
-    lse = logsumexp(z)
-    return F.transform(z, lambda x: x - lse)
+    return let(logsumexp(z), lambda lse: F.transform(z, lambda x: x - lse))
 
 
 def argmax(z: Column) -> Column:
@@ -38,9 +46,8 @@ def cross_entropy(z: Column, label_id: Column) -> Column:
 
 def kl_divergence(z: Column, target: Column) -> Column:
     """sum_c t_c (log t_c - log softmax(z)_c), with 0 log 0 = 0."""
-    lse = logsumexp(z)
-    terms = F.zip_with(target, z, lambda t, x: F.when(t > 0, t * (F.log(t) - (x - lse))).otherwise(F.lit(0.0)))
-    return F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v)
+    return let(logsumexp(z), lambda lse: _sum(F.zip_with(
+        target, z, lambda t, x: F.when(t > 0, t * (F.log(t) - (x - lse))).otherwise(F.lit(0.0)))))
 
 
 def linear_logits(weights: Column, features: Column, n_features: int) -> Column:

@@ -2,27 +2,30 @@
 
 Weights are a row-major (classes x (features + 1)) array; the last column is
 the bias. Scoring and single gradient steps are Spark expressions. Training
-runs one job per epoch: rows are ordered by a hash of (seed, epoch, row),
-the hash range is cut into shards of about equal size, each shard cuts its
-rows into batches in hash order and runs plain SGD over them
-(``applyInPandas``), and the shard weights are averaged by rows (Zinkevich et
-al., 2010). With one shard this is sequential mini-batch SGD. The shard count
-follows the number of training rows, so no task holds more than about
-``ROWS_PER_SHARD`` rows however large the data grows. Results depend only on
-the data, the configuration and the shard count, never on the cluster.
+runs a few epochs per job: rows are dealt to shards at random; in each epoch a
+shard takes its rows in the order of the epoch's weighted draw, cuts them into
+batches and runs plain SGD over them (``applyInPandas``); and the weights that
+the shards have after each epoch are averaged by rows (Zinkevich et al., 2010).
+With one shard this is sequential mini-batch SGD. Band means don't change when a chip is flipped, so training
+draws no flips. The shard count follows the number of training rows, so no
+task holds more than about ``ROWS_PER_SHARD`` rows however large the data
+grows. Results depend only on the data, the configuration and the shard count,
+never on the cluster.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chiplab.functions import logits as L
 from chiplab.functions.hashing import uniform
 from chiplab.operators.ranking import uniform_bucket
+from chiplab.operators.sampling import ROW_KEYS
 
 N_FEATURES = 4
 WIDTH = N_FEATURES + 1
@@ -48,11 +51,11 @@ def gradient_step(rows: DataFrame, weights: list[float], lr: float, wd: float, n
     w = F.array(*[F.lit(float(v)) for v in weights])
     x = F.concat(F.col("features"), F.array(F.lit(1.0)))
     z = L.linear_logits(w, F.col("features"), N_FEATURES)
-    p = L.softmax(z)
-    g = F.transform(F.sequence(F.lit(0), F.lit(n_classes * WIDTH - 1)), lambda i: (
+    entries = F.sequence(F.lit(0), F.lit(n_classes * WIDTH - 1))
+    g = L.let(L.softmax(z), lambda p: F.transform(entries, lambda i: (
         F.element_at(p, F.floor(i / WIDTH).cast("int") + 1)
         - F.when(F.floor(i / WIDTH).cast("int") == F.col("label_id"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        * F.element_at(x, (i % WIDTH) + 1))
+        * F.element_at(x, (i % WIDTH) + 1)))
     per_entry = rows.select(F.posexplode(g).alias("i", "g")).groupBy("i").agg(F.avg("g").alias("grad"))
     base = F.element_at(w, F.col("i") + 1)
     return per_entry.select(
@@ -65,19 +68,56 @@ def shard_count(n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
     return max(1, -(-int(n_rows) // int(rows_per_shard)))
 
 
-def assign_shards(rows: DataFrame, epoch: int, shards: int) -> DataFrame:
-    """Per experiment: a hash order ``_u`` for the epoch and a shard per equal range of it.
+@dataclass(frozen=True)
+class Settings:
+    """What an experiment's next epochs start from: stored weights (for raw features), step sizes, and the weight of
+    each class in each of these epochs (None: all alike)."""
+
+    weights: list[float]
+    n_classes: int
+    learning_rate: float
+    weight_decay: float
+    batch_size: int
+    class_weights: list[list[float]] | None = None
+
+
+@dataclass(frozen=True)
+class Scaling:
+    """Centre and spread of each feature. Descent runs on scaled features; stored weights apply to raw ones."""
+
+    centre: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> Scaling:
+        values = [F.element_at("features", i + 1) for i in range(N_FEATURES)]
+        found = rows.agg(*[F.avg(v) for v in values], *[F.stddev_pop(v) for v in values]).first()
+        return cls(np.array([v or 0.0 for v in found[:N_FEATURES]]), np.array([v or 1.0 for v in found[N_FEATURES:]]))
+
+    def features(self, x: np.ndarray) -> np.ndarray:
+        """Scaled features with a last column of ones for the bias."""
+        return np.hstack([(x - self.centre) / self.spread, np.ones((len(x), 1))])
 
-    ``rows`` holds experiment, seed and the row columns. A shard is a contiguous
-    range of the hash order, so one shard holds the whole epoch in order.
+    def from_raw(self, w: np.ndarray) -> np.ndarray:
+        return np.hstack([w[:, :-1] * self.spread, w[:, -1:] + w[:, :-1] @ self.centre[:, None]])
+
+    def to_raw(self, w: np.ndarray) -> np.ndarray:
+        raw = w[:, :-1] / self.spread
+        return np.hstack([raw, w[:, -1:] - raw @ self.centre[:, None]])
+
+
+def assign_shards(rows: DataFrame, epochs: list[int], shards: int) -> DataFrame:
+    """Per experiment: each row's random numbers ``_u`` for the weighted draws of some epochs, and its shard.
+
+    ``rows`` holds experiment, seed and the row columns. The shard comes from a random number of its own.
     """
-    u = uniform(F.col("seed"), F.lit(epoch), F.col("file_path"), F.col("label"))
-    return rows.withColumn("_u", u).withColumn("shard", uniform_bucket(F.col("_u"), shards))
+    keys = [F.col(k) for k in ROW_KEYS]
+    shard = uniform_bucket(uniform(F.col("seed"), F.lit(epochs[0]), F.lit("shard"), *keys), shards)
+    draws = F.array(*[uniform(F.col("seed"), F.lit(e), *keys) for e in epochs])
+    return rows.withColumns({"_u": draws, "shard": shard})
 
 
-SHARD_SCHEMA = T.StructType([
-    T.StructField("experiment", T.StringType()), T.StructField("shard", T.IntegerType()),
-    T.StructField("n_rows", T.LongType()), T.StructField("weights", T.ArrayType(T.DoubleType()))])
+SHARD_SCHEMA = "experiment string, shard int, epoch int, n_rows long, weights array<double>"
 
 
 def softmax_rows(z: np.ndarray) -> np.ndarray:
@@ -86,47 +126,60 @@ def softmax_rows(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def sgd_shard_fn(settings: dict):
-    """A function for ``applyInPandas``: SGD over one shard's rows in hash order,
-    cut into consecutive batches (the last may be short).
-
-    ``settings`` maps experiment -> (start weights as a flat list, n_classes, lr, wd, batch_size).
-    """
+def sgd_shard_fn(settings: dict[str, Settings], scaling: Scaling, epochs: list[int]):
+    """A function for ``applyInPandas``: SGD over one shard's rows, epoch after epoch, each in the order of its own
+    draw and cut into consecutive batches (the last may be short). Rows of heavier classes tend to come first."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        experiment = pdf["experiment"].iloc[0]
-        start, n_classes, lr, wd, batch_size = settings[experiment]
-        w = np.array(start, dtype=np.float64).reshape(n_classes, WIDTH)
-        pdf = pdf.sort_values(["_u", "file_path", "label"], kind="mergesort")
-        x = np.hstack([np.vstack(pdf["features"].to_numpy()), np.ones((len(pdf), 1))])
-        y = pdf["label_id"].to_numpy()
-        bounds = np.arange(int(batch_size), len(pdf), int(batch_size))
-        for xb, yb in zip(np.split(x, bounds), np.split(y, bounds)):
-            p = softmax_rows(xb @ w.T)
-            p[np.arange(len(yb)), yb] -= 1.0
-            grad = p.T @ xb / len(yb)
-            w = w - lr * (grad + wd * w)
-        return pd.DataFrame({"experiment": [experiment], "shard": [int(pdf["shard"].iloc[0])],
-                             "n_rows": [len(pdf)], "weights": [w.reshape(-1).tolist()]})
+        experiment, shard = pdf["experiment"].iloc[0], int(pdf["shard"].iloc[0])
+        s = settings[experiment]
+        w = scaling.from_raw(np.array(s.weights, dtype=np.float64).reshape(s.n_classes, WIDTH))
+        # Equal random numbers are taken in the order of the rows' keys.
+        pdf = pdf.sort_values(list(ROW_KEYS))
+        x, y = scaling.features(np.vstack(pdf["features"])), pdf["label_id"].to_numpy()
+        out = []
+        for i, (epoch, u) in enumerate(zip(epochs, np.vstack(pdf["_u"]).T)):
+            drawn = -np.log(u)
+            if s.class_weights is not None:
+                # A class may weigh so little that its weight is zero: its rows come last.
+                drawn /= np.maximum(np.array(s.class_weights[i])[y], np.finfo(float).tiny)
+            order = np.argsort(drawn, kind="stable")
+            for batch in np.split(order, np.arange(s.batch_size, len(order), s.batch_size)):
+                p = softmax_rows(x[batch] @ w.T)
+                p[np.arange(len(batch)), y[batch]] -= 1.0
+                w = w - s.learning_rate * (p.T @ x[batch] / len(batch) + s.weight_decay * w)
+            out.append((experiment, shard, epoch, len(pdf), scaling.to_raw(w).reshape(-1).tolist()))
+        return pd.DataFrame(out, columns=["experiment", "shard", "epoch", "n_rows", "weights"])
     return run
 
 
-def epoch_update(rows: DataFrame, settings: dict, epoch: int, shards: int) -> dict[str, list[float]]:
-    """One training epoch for every experiment in ``rows``; returns the new weights per experiment."""
-    batched = assign_shards(rows, epoch, shards).select("experiment", "shard", "_u", "file_path", "label", "label_id",
-                                                        "features")
-    out = batched.groupBy("experiment", "shard").applyInPandas(sgd_shard_fn(settings), SHARD_SCHEMA).collect()
-    merged: dict[str, list] = {}
-    for r in sorted(out, key=lambda r: (r.experiment, r.shard)):
-        merged.setdefault(r.experiment, []).append((r.n_rows, np.array(r.weights)))
-    return {name: (sum(n * w for n, w in parts) / sum(n for n, _ in parts)).tolist() for name, parts in merged.items()}
-
-
-def split_metrics(spark: SparkSession, rows: DataFrame, weights: dict[str, list[float]]) -> dict:
-    """Mean cross-entropy and accuracy per (experiment, split) under the given weights."""
-    wdf = spark.createDataFrame([(k, v) for k, v in weights.items()], "experiment string, weights array<double>")
-    scored = with_logits(rows.where(F.col("experiment").isin(list(weights))), wdf, on="experiment")
-    z = F.col("logits")
-    agg = scored.groupBy("experiment", "split").agg(
-        F.avg(L.cross_entropy(z, F.col("label_id"))).alias("loss"),
-        F.avg((L.argmax(z) == F.col("label_id")).cast("double")).alias("oa"))
-    return {(r.experiment, r.split): (r.loss, r.oa) for r in agg.collect()}
+def train_epochs(rows: DataFrame, settings: dict[str, Settings], scaling: Scaling, epochs: list[int],
+                 shards: int) -> dict[tuple[str, int], list[float]]:
+    """Some epochs for every experiment in ``rows``, in one shuffle; the weights after each (experiment, epoch)."""
+    dealt = assign_shards(rows, epochs, shards).select("experiment", "shard", "_u", *ROW_KEYS, "label_id", "features")
+    found = dealt.groupBy("experiment", "shard").applyInPandas(sgd_shard_fn(settings, scaling, epochs), SHARD_SCHEMA)
+    merged: dict[tuple[str, int], list] = {}
+    for r in sorted(found.collect(), key=lambda r: (r.experiment, r.epoch, r.shard)):
+        merged.setdefault((r.experiment, r.epoch), []).append((r.n_rows, np.array(r.weights)))
+    return {key: (sum(n * w for n, w in parts) / sum(n for n, _ in parts)).tolist() for key, parts in merged.items()}
+
+
+def split_metrics(rows: DataFrame, weights: dict[tuple[str, int], list[float]]) -> dict:
+    """Mean cross-entropy and accuracy per (experiment, epoch, split), all from one pass over ``rows``."""
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for split, part in pdf.groupby("split"):
+                x = np.hstack([np.vstack(part["features"]), np.ones((len(part), 1))])
+                y, each = part["label_id"].to_numpy(), np.arange(len(part))
+                for (experiment, epoch), w in weights.items():
+                    z = x @ np.reshape(w, (-1, WIDTH)).T
+                    z -= z.max(axis=1, keepdims=True)
+                    loss = np.log(np.exp(z).sum(axis=1)) - z[each, y]
+                    out.append((experiment, epoch, split, len(part), loss.sum(), (z.argmax(axis=1) == y).sum()))
+            yield pd.DataFrame(out, columns=["experiment", "epoch", "split", "n", "loss", "right"])
+
+    sums = rows.select("split", "label_id", "features").mapInPandas(
+        run, "experiment string, epoch int, split string, n long, loss double, right long")
+    means = sums.groupBy("experiment", "epoch", "split").agg(
+        (F.sum("loss") / F.sum("n")).alias("loss"), (F.sum("right") / F.sum("n")).alias("oa"))
+    return {(r.experiment, r.epoch, r.split): (r.loss, r.oa) for r in means.collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ EXP = "experiment"
 # The learning-rate by batch-size grid of the sweep.
 SWEEP_LEARNING_RATES = (1e-2, 1e-3, 1e-4, 1e-5)
 SWEEP_BATCH_SIZES = (8, 14)
+# Epochs that one training job runs before shard weights are averaged and checkpoints written.
+EPOCHS_PER_JOB = 10
 
 
 def _features(t: Tables) -> DataFrame:
@@ -84,13 +87,16 @@ def training_base(t: Tables, config: dict) -> DataFrame:
     """Train and val rows of the experiment's target and classes with chip features, stored once."""
     table = common.partition_table(t, config["pred_col"]).where(F.col("split").isin("train", "val"))
     rows = table.select("file_path", "label", "split")
-    rows = sampling_ops.encode_by_class_names(rows, list(config["class_names"]))
+    rows = sampling_ops.number_copies(sampling_ops.encode_by_class_names(rows, list(config["class_names"])))
     feats = _features(t).withColumnRenamed("path", "file_path")
     return common.materialize(rows.join(feats, "file_path"))
 
 
 def check_classes(t: Tables, config: dict) -> None:
-    """Reject configs with an unknown loss, or whose classes repeat or match no cleaned survey label of the target."""
+    """Reject configs with an unknown loss, or whose classes repeat or match no cleaned survey label of the target.
+
+    A few of the classes may be missing from the surveys: a small region need not have every species.
+    """
     if config.get("loss") not in (None, "cross_entropy", "kl_divergence"):
         raise ValueError(f"experiment {config[EXP]!r} has unknown loss {config['loss']!r}")
     names = list(config["class_names"])
@@ -105,30 +111,49 @@ def has_training_rows(base: DataFrame) -> bool:
     return base.where(F.col("split") == "train").limit(1).count() > 0
 
 
+def class_weights(priors: DataFrame, epochs: list[int], n_classes: int) -> list[list[float]]:
+    """Curriculum weights of the classes in each epoch; the curriculum counts from FIRST_CURRICULUM_EPOCH."""
+    ahead = sampling_ops.FIRST_CURRICULUM_EPOCH - 1
+    weights = reduce(DataFrame.unionByName, [sampling_ops.curriculum_weights(priors, e + ahead) for e in epochs])
+    found = {(r["epoch"] - ahead, r["label"]): r["weight"] for r in weights.collect()}
+    return [[found.get((e, i), 0.0) for i in range(n_classes)] for e in epochs]
+
+
 def train_configs(spark: SparkSession, base: DataFrame, configs: list[dict], cs: CheckpointStore,
                   epochs: int | None = None, shards: int | None = None) -> list[dict]:
-    """Train each configuration from its resume point, checkpointing after every epoch.
+    """Train each configuration from its resume point, with a checkpoint of every epoch.
+
+    Epochs are trained, scored and stored ``EPOCHS_PER_JOB`` at a time: a stopped run repeats no more than these.
 
     Configs share the training rows (same target and classes). Each trains from
     ``last_epoch + 1`` of its stored records up to its ``num_epochs``; at most
     ``epochs`` epochs per call when given, so a long run can be advanced in steps.
+    A last record without weights is passed over for the newest weights stored.
     ``shards`` defaults to one per ``model.ROWS_PER_SHARD`` training rows.
     """
     names = [c[EXP] for c in configs]
-    exps = spark.createDataFrame([(n,) for n in names], "experiment string")
     records = cs.records()
-    state = {}
-    for c in configs:
-        state[c[EXP]] = {"epoch": 0, "weights": None}
+    state = {n: {"epoch": 0, "weights": None} for n in names}
     if records is not None:
-        for r in checkpoints.resume_weights(exps, records.where(F.col(EXP).isin(names))).collect():
+        for r in checkpoints.latest_weights(records.where(F.col(EXP).isin(names))).collect():
             state[r[EXP]] = {"epoch": r["last_epoch"], "weights": r["weights"]}
-    settings_rows = [(c[EXP], int(c["seed"]), int(c["batch_size"])) for c in configs]
-    cfg = spark.createDataFrame(settings_rows, "experiment string, seed long, batch_size int")
-    train = base.where(F.col("split") == "train").crossJoin(F.broadcast(cfg))
+    for c in configs:
+        size = len(c["class_names"]) * model.WIDTH
+        weights = state[c[EXP]]["weights"]
+        if weights is None:
+            state[c[EXP]]["weights"] = [0.0] * size
+        elif len(weights) != size:
+            raise ValueError(f"experiment {c[EXP]!r}: the stored weights are not those of its classes")
+    settings_rows = [(c[EXP], int(c["seed"])) for c in configs]
+    cfg = spark.createDataFrame(settings_rows, "experiment string, seed long").coalesce(1)
+    train_rows = base.where(F.col("split") == "train")
+    train = train_rows.crossJoin(F.broadcast(cfg))
+    scaling = model.Scaling.fit(train_rows)
+    counts = train_rows.groupBy(F.col("label_id").alias("label")).agg(F.count("*").alias("n")).collect()
+    n_train = sum(r["n"] for r in counts)
+    priors = spark.createDataFrame([(r["label"], r["n"] / n_train) for r in counts], "label int, share double")
     if shards is None:
-        shards = model.shard_count(base.where(F.col("split") == "train").count())
-    scoring = base.crossJoin(F.broadcast(cfg.select(EXP)))
+        shards = model.shard_count(n_train)
     by_name = {c[EXP]: c for c in configs}
     last = {}
     for n in names:
@@ -139,30 +164,28 @@ def train_configs(spark: SparkSession, base: DataFrame, configs: list[dict], cs:
         todo = [n for n in names if state[n]["epoch"] < last[n]]
         if not todo:
             break
-        epoch = min(state[n]["epoch"] for n in todo) + 1
-        active = [n for n in todo if state[n]["epoch"] + 1 == epoch]
+        done = min(state[n]["epoch"] for n in todo)
+        active = [n for n in todo if state[n]["epoch"] == done]
+        # All active experiments train the same epochs; those with later ones to come go on in the next job.
+        block = list(range(done + 1, min(done + EPOCHS_PER_JOB, *[last[n] for n in active]) + 1))
         settings = {}
         for n in active:
             c = by_name[n]
             k = len(c["class_names"])
-            w = state[n]["weights"]
-            if w is None or len(w) != k * model.WIDTH:
-                w = [0.0] * (k * model.WIDTH)
-            settings[n] = (list(w), k, float(c["learning_rate"]), float(c["weight_decay"]), int(c["batch_size"]))
-        new = model.epoch_update(train.where(F.col(EXP).isin(active)), settings, epoch, shards)
-        scores = model.split_metrics(spark, scoring, new)
+            settings[n] = model.Settings(
+                state[n]["weights"], k, float(c["learning_rate"]), float(c["weight_decay"]), int(c["batch_size"]),
+                class_weights(priors, block, k) if c.get("curriculum") else None)
+        new = model.train_epochs(train.where(F.col(EXP).isin(active)), settings, scaling, block, shards)
+        scores = model.split_metrics(base, new)
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        missing = (float("nan"), float("nan"))
         rows = []
-        for n in active:
-            lt, ot = scores.get((n, "train"), (None, None))
-            lv, ov = scores.get((n, "val"), (None, None))
-            nan = float("nan")
-            rows.append((n, epoch, nan if lt is None else lt, nan if lv is None else lv,
-                         nan if ot is None else ot, nan if ov is None else ov, new[n], now))
-            state[n]["epoch"], state[n]["weights"] = epoch, new[n]
-            trained.append({EXP: n, "epoch": epoch, "loss_train": rows[-1][2], "loss_val": rows[-1][3],
-                            "oa_train": rows[-1][4], "oa_val": rows[-1][5]})
-        cs.upsert(spark.createDataFrame(rows, "experiment string, epoch int, loss_train double, loss_val double, "
+        for (n, epoch), weights in new.items():
+            (lt, ot), (lv, ov) = (scores.get((n, epoch, split), missing) for split in ("train", "val"))
+            rows.append((n, epoch, lt, lv, ot, ov, weights, now))
+            trained.append(dict(zip((EXP, "epoch", "loss_train", "loss_val", "oa_train", "oa_val"), rows[-1])))
+            state[n] = {"epoch": epoch, "weights": weights}
+        cs.append(spark.createDataFrame(rows, "experiment string, epoch int, loss_train double, loss_val double, "
                                               "oa_train double, oa_val double, weights array<double>, "
                                               "saved_at timestamp"))
     return trained
@@ -177,21 +200,23 @@ def default_store(t: Tables, name: str, settings: object = None) -> CheckpointSt
         t.spark, f"{name}-{folder_key(repr((t.folder, t.signature(common.SPLIT_INPUTS), settings)))}"))
 
 
-def train_classifier(spark: SparkSession, folder: str, experiment: str | None = None, epochs: int | None = 2,
+def train_classifier(spark: SparkSession, folder: str, experiment: str | None = None, epochs: int | None = None,
                      shards: int | None = None, store_path: str | None = None) -> DataFrame:
     """Train an experiment's linear chip classifier epoch by epoch with checkpoints.
 
-    The store starts from the logged checkpoints, so training resumes after the
-    last logged epoch; each call trains at most ``epochs`` epochs (None: up to
-    the configured number) and a later call continues where it stopped.
+    Training resumes after the experiment's last logged or stored epoch and runs up
+    to the configured number of epochs, or for at most ``epochs`` of them; a later
+    call continues where one stopped. With one label per row, cross-entropy and KL
+    divergence have the same gradient, so both losses train alike. ``shards``
+    defaults to one per ``model.ROWS_PER_SHARD`` training rows.
     """
     t = Tables(spark, folder)
     config = common.experiment_config(t, experiment)
     cs = CheckpointStore(spark, store_path) if store_path else default_store(t, "training")
     if not cs.has_records():
         cs.store_configs(t.experiments)
-    cs.upsert(t.epoch_log)
     check_classes(t, config)
+    cs.upsert(t.epoch_log.where(F.col(EXP) == config[EXP]))
     base = training_base(t, config)
     trained = train_configs(spark, base, [config], cs, epochs, shards) if has_training_rows(base) else []
     return spark.createDataFrame([tuple(r.values()) for r in trained], TRAINED_SCHEMA)

@@ -54,8 +54,29 @@ def _toy_rows(spark, n=60, separable=True):
         f = rng.random(4) * 0.1
         if separable:
             f[y] += 0.9
-        rows.append((f"/toy/{i}.npy", f"c{y}", y, "train" if i % 4 else "val", f.tolist()))
-    return spark.createDataFrame(rows, "file_path string, label string, label_id int, split string, features array<double>")
+        rows.append((f"/toy/{i}.npy", f"c{y}", 1, y, "train" if i % 4 else "val", f.tolist()))
+    return spark.createDataFrame(rows, "file_path string, label string, copy int, label_id int, split string, "
+                                       "features array<double>")
+
+
+def _uniform(*keys):
+    digest = hashlib.md5("|".join(map(str, keys)).encode()).hexdigest()
+    return (int(digest[:8], 16) + 0.5) / 2 ** 32
+
+
+def _sgd(rows, train, lr, batch_size, class_weights=(1.0, 1.0, 1.0)):
+    """Epoch 1 from zero weights over ``rows`` in draw order, features scaled by all of ``train``; raw weights."""
+    every = np.array([r.features for r in train])
+    centre, spread = every.mean(axis=0), every.std(axis=0)
+    rows = sorted(rows, key=lambda r: -np.log(_uniform(5, 1, r.file_path, r.label, r.copy)) / class_weights[r.label_id])
+    w = np.zeros((3, 5))
+    for i in range(0, len(rows), batch_size):
+        batch = rows[i:i + batch_size]
+        x = np.array([[*((np.array(r.features) - centre) / spread), 1.0] for r in batch])
+        p = _softmax(x @ w.T)
+        p[np.arange(len(batch)), [r.label_id for r in batch]] -= 1
+        w = w - lr * (p.T @ x / len(batch))
+    return np.column_stack([w[:, :4] / spread, w[:, 4] - w[:, :4] @ (centre / spread)])
 
 
 def _config(name, **kw):
@@ -65,14 +86,20 @@ def _config(name, **kw):
     return c
 
 
-def test_one_full_batch_epoch_equals_gradient_step(spark, tmp_path):
+def test_one_full_batch_epoch_equals_gradient_step_on_scaled_features(spark, tmp_path):
     base = _toy_rows(spark)
     cs = CheckpointStore(spark, str(tmp_path / "store"))
     model_jobs.train_configs(spark, base, [_config("one", num_epochs=1)], cs)
-    got = cs.records().first()["weights"]
-    train = base.where(F.col("split") == "train")
-    step = model.gradient_step(train, [0.0] * 15, 0.5, 0.0, 3).orderBy("class_id", "feature_id").collect()
-    assert got == pytest.approx([r.weight for r in step], abs=1e-12)
+    got = np.array(cs.records().first()["weights"]).reshape(3, 5)
+    train = base.where(F.col("split") == "train").collect()
+    every = np.array([r.features for r in train])
+    centre, spread = every.mean(axis=0), every.std(axis=0)
+    scaled = spark.createDataFrame([(((np.array(r.features) - centre) / spread).tolist(), r.label_id) for r in train],
+                                   "features array<double>, label_id int")
+    step = model.gradient_step(scaled, [0.0] * 15, 0.5, 0.0, 3).orderBy("class_id", "feature_id").collect()
+    w = np.array([r.weight for r in step]).reshape(3, 5)
+    np.testing.assert_allclose(got[:, :4] * spread, w[:, :4], atol=1e-12)
+    np.testing.assert_allclose(got[:, 4] + got[:, :4] @ centre, w[:, 4], atol=1e-12)
 
 
 def test_resumed_run_equals_unbroken_and_learns(spark, tmp_path):
@@ -91,55 +118,73 @@ def test_resumed_run_equals_unbroken_and_learns(spark, tmp_path):
     assert a[4].oa_val > 0.9 and a[4].loss_val < a[1].loss_val
 
 
-def test_one_shard_epoch_is_sequential_sgd_in_hash_order(spark, tmp_path):
+def test_one_shard_epoch_is_sequential_sgd_in_draw_order(spark, tmp_path):
     base = _toy_rows(spark)
     cs = CheckpointStore(spark, str(tmp_path / "seq"))
     model_jobs.train_configs(spark, base, [_config("q", batch_size=7, num_epochs=1, learning_rate=0.3)], cs, shards=1)
-    got = cs.records().first()["weights"]
     train = [r for r in base.collect() if r.split == "train"]
+    want = _sgd(train, train, 0.3, 7)
+    assert cs.records().first()["weights"] == pytest.approx(want.reshape(-1).tolist(), abs=1e-10)
 
-    def u(r):
-        digest = hashlib.md5(f"5|1|{r.file_path}|{r.label}".encode()).hexdigest()
-        return (int(digest[:8], 16) + 0.5) / 2 ** 32
 
-    train.sort(key=lambda r: (u(r), r.file_path, r.label))
-    w = np.zeros((3, 5))
-    for i in range(0, len(train), 7):
-        batch = train[i:i + 7]
-        x = np.array([list(r.features) + [1.0] for r in batch])
-        y = np.array([r.label_id for r in batch])
-        p = _softmax(x @ w.T)
-        p[np.arange(len(y)), y] -= 1
-        w = w - 0.3 * (p.T @ x / len(y))
-    assert got == pytest.approx(w.reshape(-1).tolist(), abs=1e-12)
+def test_curriculum_orders_rows_by_class_weight(spark, tmp_path):
+    base = _toy_rows(spark).where("label_id <> 0 or hash(file_path) % 2 = 0")
+    cs = CheckpointStore(spark, str(tmp_path / "curriculum"))
+    config = _config("c", batch_size=7, num_epochs=1, learning_rate=0.3, curriculum=True)
+    model_jobs.train_configs(spark, base, [config], cs, shards=1)
+    train = [r for r in base.collect() if r.split == "train"]
+    share = np.array([sum(r.label_id == i for r in train) for i in range(3)]) / len(train)
+    weights = np.exp(1 / (2 * share) + share)
+    want = _sgd(train, train, 0.3, 7, weights / weights.sum())
+    assert len(set(share)) > 1
+    assert cs.records().first()["weights"] == pytest.approx(want.reshape(-1).tolist(), abs=1e-10)
 
 
 def test_sharded_epoch_is_row_weighted_mean_of_shard_sgd(spark, tmp_path):
     base = _toy_rows(spark)
     cs = CheckpointStore(spark, str(tmp_path / "avg"))
     model_jobs.train_configs(spark, base, [_config("m", batch_size=3, num_epochs=1, learning_rate=0.3)], cs, shards=3)
-    got = cs.records().first()["weights"]
     train = [r for r in base.collect() if r.split == "train"]
-
-    def u(r):
-        digest = hashlib.md5(f"5|1|{r.file_path}|{r.label}".encode()).hexdigest()
-        return (int(digest[:8], 16) + 0.5) / 2 ** 32
-
     parts = []
     for shard in range(3):
-        rows = sorted((r for r in train if min(int(u(r) * 3), 2) == shard), key=lambda r: (u(r), r.file_path, r.label))
-        w = np.zeros((3, 5))
-        for i in range(0, len(rows), 3):
-            batch = rows[i:i + 3]
-            x = np.array([list(r.features) + [1.0] for r in batch])
-            y = np.array([r.label_id for r in batch])
-            p = _softmax(x @ w.T)
-            p[np.arange(len(y)), y] -= 1
-            w = w - 0.3 * (p.T @ x / len(y))
-        if rows:
-            parts.append((len(rows), w))
+        rows = [r for r in train if min(int(_uniform(5, 1, "shard", r.file_path, r.label, r.copy) * 3), 2) == shard]
+        parts.append((len(rows), _sgd(rows, train, 0.3, 3)))
     want = sum(n * w for n, w in parts) / sum(n for n, _ in parts)
-    assert got == pytest.approx(want.reshape(-1).tolist(), abs=1e-12)
+    assert cs.records().first()["weights"] == pytest.approx(want.reshape(-1).tolist(), abs=1e-10)
+
+
+def test_training_beats_the_most_frequent_class(spark, tmp_path):
+    # Made-up band means: close together, off centre and of different spread, as those of real chips are.
+    rng = np.random.default_rng(2)
+    centres = np.array([[0.30, 0.42, 0.35, 0.60], [0.33, 0.40, 0.37, 0.55], [0.28, 0.45, 0.36, 0.63]])
+    y = rng.choice(3, 6500, p=[0.6, 0.25, 0.15])
+    x = centres[y] + rng.normal(size=(6500, 4)) * 0.015
+    rows = [(f"{i}.npy", f"c{k}", 1, int(k), "val" if i % 5 == 0 else "train", f.tolist()) for i, (k, f) in enumerate(zip(y, x))]
+    base = spark.createDataFrame(rows, _toy_rows(spark).schema).checkpoint()
+    out = model_jobs.train_configs(spark, base, [_config("a", learning_rate=0.01, batch_size=8, num_epochs=5)],
+                                   CheckpointStore(spark, str(tmp_path / "beats")))
+    assert max(r["oa_val"] for r in out) > (y[::5] == 0).mean() + 0.1
+
+
+def test_unknown_classes_and_losses_are_rejected(spark, sf):
+    t = Tables(spark, sf)
+    config = common.experiment_config(t)
+    model_jobs.check_classes(t, config)
+    for wrong in ({"class_names": ["Quercus nulla", "Salix nulla"]}, {"loss": "hinge"},
+                  {"class_names": config["class_names"][:1] * 2}):
+        with pytest.raises(ValueError):
+            model_jobs.check_classes(t, config | wrong)
+
+
+def test_training_goes_on_from_the_newest_weights(spark, tmp_path):
+    cs = CheckpointStore(spark, str(tmp_path / "gap"))
+    base = _toy_rows(spark)
+    model_jobs.train_configs(spark, base, [_config("g")], cs, epochs=1)
+    first = cs.records().first()
+    cs.upsert(spark.createDataFrame([first.asDict() | {"epoch": 2, "weights": None}], cs.records().schema))
+    assert {r.epoch: r.weights for r in checkpoints.latest_weights(cs.records()).select(
+        F.col("last_epoch").alias("epoch"), "weights").collect()} == {2: first.weights}
+    assert [r["epoch"] for r in model_jobs.train_configs(spark, base, [_config("g")], cs)] == [3, 4]
 
 
 def test_shard_count_grows_with_rows():
