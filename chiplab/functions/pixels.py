@@ -126,8 +126,12 @@ def band_means_udf(shape=CHIP_SHAPE):
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def band_means(pixels: pd.Series) -> pd.Series:
         # Float64 accumulation over the uint8 bytes: exact integer sums, no float copy of the batch.
-        arr = _stack(pixels).reshape(len(pixels), bands, -1)
-        return pd.Series(list(arr.mean(axis=2, dtype=np.float64) / 255.0))
+        there = pixels[pixels.notna()]
+        means = pd.Series([None] * len(pixels), index=pixels.index, dtype=object)
+        if len(there):
+            arr = _stack(there).reshape(len(there), bands, -1)
+            means[there.index] = pd.Series(list(arr.mean(axis=2, dtype=np.float64) / 255.0), index=there.index)
+        return means
 
     return band_means
 

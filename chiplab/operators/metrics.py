@@ -197,20 +197,24 @@ def running_metrics(batches: DataFrame) -> DataFrame:
                       F.col("running_batch_acc").alias("running_acc"))
 
 
-def majority_vote(predicted: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Most frequent predicted class per polygon, ties to the smallest name.
+def vote(rows: DataFrame) -> DataFrame:
+    """Most frequent predicted class of the chips (experiment, oid, predicted) of each polygon, ties to the smallest name.
 
     Counting (polygon, class) pairs first lets Spark combine map-side, so a
     polygon holding a large share of all chips never reaches one task whole.
     """
-    rows = (predicted.where(F.col("predicted").isNotNull())
-            .join(catalog.where(F.col("oid").isNotNull()).select(F.col("file_path").alias("path"), "oid"), "path"))
+    rows = rows.where(F.col("predicted").isNotNull() & F.col("oid").isNotNull())
     per_class = rows.groupBy(EXP, "oid", "predicted").agg(F.count(F.lit(1)).alias("n"))
     return per_class.groupBy(EXP, "oid").agg(
         F.min_by("predicted", F.struct((-F.col("n")).alias("neg_n"), F.col("predicted").alias("name"))).alias("predicted"),
         F.sum("n").cast("bigint").alias("n_chips"))
 
 
+def majority_vote(predicted: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The vote of each polygon's chips, whose polygon is looked up by path in the chip catalog."""
+    return vote(predicted.join(catalog.select(F.col("file_path").alias("path"), "oid"), "path"))
+
+
 def ground_truth_rows(transects: DataFrame, target: str) -> DataFrame:
     """Raw, uncleaned target values of survey records with a polygon id."""
     return (transects.where(F.col("draw").isNotNull() & F.col(target).isNotNull())

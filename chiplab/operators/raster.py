@@ -33,15 +33,22 @@ def validated(chip_files: DataFrame, shape=pixels.CHIP_SHAPE) -> DataFrame:
         (f["magic_ok"] & f["header_ok"] & f["length_ok"]).alias("content_ok"))
 
 
-def ingest(chip_files: DataFrame, shape=pixels.CHIP_SHAPE) -> tuple[DataFrame, DataFrame]:
-    """(good chips, quarantine) of a chip-file listing."""
+def checked(chip_files: DataFrame, shape=pixels.CHIP_SHAPE) -> DataFrame:
+    """Every listed file in one pass: the chip columns and ``reason``. Rejected files (reason set) have null pixels."""
     v = validated(chip_files, shape)
-    n_bytes = int(np.prod(shape))
-    good = (v.where(F.col("reason").isNull())
-            .withColumn("all_masked", pixels.all_masked(F.col("pixels"), n_bytes))
-            .select(*CHIP_COLUMNS))
-    bad = v.where(F.col("reason").isNotNull()).select("path", "reason")
-    return good, bad
+    v = v.withColumn("pixels", F.when(F.col("reason").isNull(), F.col("pixels")))
+    masked = pixels.all_masked(F.col("pixels"), int(np.prod(shape)))
+    return v.withColumn("all_masked", masked).select(*CHIP_COLUMNS, "reason")
+
+
+def good_chips(files: DataFrame) -> DataFrame:
+    """The chips among checked files."""
+    return files.where(F.col("reason").isNull()).select(*CHIP_COLUMNS)
+
+
+def quarantine(files: DataFrame) -> DataFrame:
+    """(path, reason) of the rejected ones among checked files."""
+    return files.where(F.col("reason").isNotNull()).select("path", "reason")
 
 
 def empty_chips(chip_files: DataFrame, shape=pixels.CHIP_SHAPE) -> DataFrame:
@@ -84,9 +91,9 @@ def flip_augment(chips: DataFrame, p_h, p_v, seed, epoch, shape=pixels.CHIP_SHAP
     return flagged.select("path", "hflip", "vflip", flipped.alias("pixels"))
 
 
-def features(chips: DataFrame, shape=pixels.CHIP_SHAPE) -> DataFrame:
-    """Per chip, the mean of byte / 255 of each band: a fixed-length vector for the linear head."""
-    return chips.select("path", pixels.band_means_udf(shape)(F.col("pixels")).alias("features"))
+def features(chips: DataFrame, shape=pixels.CHIP_SHAPE, keep=("path",)) -> DataFrame:
+    """Per chip, the mean of byte / 255 of each band: a fixed-length vector for the linear head (null without pixels)."""
+    return chips.select(*keep, pixels.band_means_udf(shape)(F.col("pixels")).alias("features"))
 
 
 # Partial mosaics one merge step combines at most; a cell's partials are merged

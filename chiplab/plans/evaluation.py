@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -250,26 +252,21 @@ def kl_divergence_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Per-score KL divergence of the polygon's survey label shares from the predicted distribution."""
     t = Tables(spark, folder)
     exps = t.experiments.select(EXP, "pred_col", "class_names")
-    survey = None
-    for target in targets_of(exps):
-        rows = labels.survey_labels(t.transects, target).select(
-            F.col("draw").alias("oid"), "label", F.lit(target).alias("pred_col"))
-        survey = rows if survey is None else survey.unionByName(rows)
-    counts = (survey.join(F.broadcast(exps), "pred_col").where(F.array_contains(F.col("class_names"), F.col("label")))
-              .groupBy(EXP, "oid", "label", "class_names").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("label_id", (F.array_position(F.col("class_names"), F.col("label")) - 1).cast("int")))
-    targets = counts.groupBy(EXP, "oid").agg(
-        F.collect_list(F.struct("label_id", "n")).alias("entries"), F.sum("n").alias("total"),
-        F.first("class_names").alias("class_names"))
-    share = F.transform(
-        F.sequence(F.lit(0), F.size("class_names") - 1),
-        lambda i: F.aggregate(F.filter("entries", lambda e: e["label_id"] == i), F.lit(0).cast("bigint"),
-                              lambda acc, e: acc + e["n"]) / F.col("total"))
+    survey = reduce(DataFrame.unionByName, [
+        labels.survey_labels(t.transects, target).select(F.col("draw").alias("oid"), "label", F.lit(target).alias("pred_col"))
+        for target in labels.TARGETS])
+    counts = survey.where(F.col("label").isNotNull()).groupBy("pred_col", "oid", "label").agg(F.count("*").alias("n"))
+    # One row per polygon and target, with at most as many entries as there are species.
+    counts = counts.groupBy("pred_col", "oid").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("surveyed"))
     cat = catalog.chip_catalog(t.chip_paths()).where(F.col("oid").isNotNull()).select(
         F.col("file_path").alias("path"), "oid")
-    scores = t.chip_scores.where(F.col("logits").isNotNull()).join(cat, "path")
-    joined = scores.join(targets, [EXP, "oid"])
-    return joined.select("score_id", EXP, kl_divergence(F.col("logits"), share).alias("kl"))
+    scores = t.chip_scores.where(F.col("logits").isNotNull()).join(cat, "path").join(exps, EXP)
+    found = F.transform("class_names", lambda c: F.coalesce(F.try_element_at("surveyed", c), F.lit(0)))
+    joined = scores.join(counts, ["pred_col", "oid"]).withColumn("found", found)
+    joined = joined.withColumn("total", F.aggregate("found", F.lit(0).cast("bigint"), lambda acc, n: acc + n))
+    share = F.transform("found", lambda n: n / F.col("total"))
+    return joined.where("total > 0").select("score_id", EXP, kl_divergence(F.col("logits"), share).alias("kl"))
 
 
 def prediction_table(spark: SparkSession, folder: str, experiment: str | None = None) -> DataFrame:
@@ -370,7 +367,7 @@ def write_evaluation(pred: DataFrame, experiments: DataFrame, epoch_log: DataFra
     per experiment under ``out``; returns the report rows."""
     pred = common.materialize(pred)
     report = common.materialize(metrics.classification_report(pred))
-    reports.write_csv(reports.report_layout(report), f"{out}/report", ["experiment"])
+    reports.write_reports(report, f"{out}/report")
     scored = experiments.join(pred.select(EXP).distinct(), EXP, "left_semi")
     reports.write_csv(metrics.confusion_matrix(pred, scored), f"{out}/confusion_matrix", ["experiment"])
     ovr = metrics.one_vs_rest(pred)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chiplab.functions import logits as L
-from chiplab.operators import catalog, checkpoints, labels, metrics, model, raster
+from chiplab.operators import checkpoints, labels, metrics, model, raster
 from chiplab.operators import sampling as sampling_ops
 from chiplab.plans import common, evaluation, sampling
 from chiplab.plans import raster as raster_jobs
@@ -298,13 +298,12 @@ def map_from_checkpoint(spark: SparkSession, folder: str, experiment: str | None
     t = Tables(spark, folder)
     config = common.experiment_config(t, experiment)
     out = out_path or new_output_dir(spark, "map_from_checkpoint")
-    good, bad = raster.ingest(t.chip_files)
-    store.write_version(bad, f"{out}/quarantine")
-    scored = score_rows(raster.features(good), best_weights(t, config[EXP]))
+    files = common.materialize(raster.features(raster.checked(t.chip_files), keep=("path", "oid", "reason")))
+    store.write_version(raster.quarantine(files), f"{out}/quarantine")
+    scored = model.with_logits(files.where(F.col("reason").isNull()), best_weights(t, config[EXP]))
     names = F.array(*[F.lit(c) for c in config["class_names"]])
-    predicted = scored.select(F.lit(config[EXP]).alias(EXP), "path",
-                              F.try_element_at(names, L.argmax(F.col("logits")) + 1).alias("predicted"))
-    votes = metrics.majority_vote(predicted, catalog.chip_catalog(t.chip_paths()))
+    votes = metrics.vote(scored.select(F.lit(config[EXP]).alias(EXP), "oid",
+                                       F.try_element_at(names, L.argmax(F.col("logits")) + 1).alias("predicted")))
     rows = common.materialize(evaluation.map_rows(t, votes, config["pred_col"]))
     evaluation.write_map(rows, f"{out}/map")
     return rows

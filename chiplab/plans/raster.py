@@ -61,29 +61,24 @@ SELECT path, 3 AS n_bands, unhex(substr(hex(pixels), 1, 6144)) AS pixels FROM in
 
 
 def chips(t: Tables, shape=CHIP_SHAPE) -> DataFrame:
-    good, _ = raster.ingest(t.chip_files, shape)
-    return good
-
-
-def write_ingest(good: DataFrame, bad: DataFrame, out: str) -> tuple[str, str]:
-    """Store good chips partitioned by year and the quarantine, each as a committed version."""
-    chips_version = store.write_version(good, f"{out}/chips", partition_by=["year"])
-    quarantine_version = store.write_version(bad, f"{out}/quarantine")
-    return chips_version, quarantine_version
+    return raster.good_chips(raster.checked(t.chip_files, shape))
 
 
 def chip_ingest(spark: SparkSession, folder: str, out_path: str | None = None, shape=CHIP_SHAPE) -> DataFrame:
-    """Load raw chip files into a validated chip table; failing files go to a quarantine table."""
-    t = Tables(spark, folder)
-    good, bad = raster.ingest(t.chip_files, shape)
-    chips_version, _ = write_ingest(good, bad, out_path or new_output_dir(spark, "chip_ingest"))
-    return spark.read.parquet(chips_version).select(*raster.CHIP_COLUMNS)
+    """Load raw chip files into a validated chip table; failing files are quarantined beside the chips.
+
+    Contents are read once: one committed version under ``chips`` holds both, in folders by rejection reason and year,
+    so that reading the chips skips the quarantine's folders.
+    """
+    files = raster.checked(Tables(spark, folder).chip_files, shape)
+    out = out_path or new_output_dir(spark, "chip_ingest")
+    version = store.write_version(files, f"{out}/chips", partition_by=["reason", "year"])
+    return raster.good_chips(spark.read.schema(files.schema).parquet(version))
 
 
 def chip_quarantine(spark: SparkSession, folder: str, shape=CHIP_SHAPE) -> DataFrame:
     """(path, reason) of every chip file that fails ingest."""
-    _, bad = raster.ingest(Tables(spark, folder).chip_files, shape)
-    return bad
+    return raster.quarantine(raster.checked(Tables(spark, folder).chip_files, shape))
 
 
 def empty_chips(spark: SparkSession, folder: str, shape=CHIP_SHAPE) -> DataFrame:

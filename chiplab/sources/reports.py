@@ -1,25 +1,42 @@
-"""Writers for evaluation outputs (CSV folders partitioned by experiment)."""
+"""Writers for evaluation outputs: CSV in folders by experiment."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_METRICS = ("precision", "recall", "f1", "support")
 SUMMARY_NAMES = ("accuracy", "macro avg", "weighted avg")
 
 
-def report_layout(report: DataFrame) -> DataFrame:
-    """Report rows -> one row per metric with a column per class, then accuracy,
-    macro avg and weighted avg (the layout of a classification report table)."""
-    long = report.select("experiment", "name", F.inline(F.array(*[
-        F.struct(F.lit("f1-score" if m == "f1" else m).alias("metric"), F.col(m).cast("double").alias("value"))
-        for m in REPORT_METRICS])))
-    names = sorted(r["name"] for r in long.select("name").distinct().collect())
-    classes = [n for n in names if n not in SUMMARY_NAMES]
-    columns = classes + [n for n in SUMMARY_NAMES if n in names]
-    wide = long.groupBy("experiment", "metric").pivot("name", columns).agg(F.first("value"))
-    return wide.select("experiment", "metric", *[F.col(f"`{c}`") for c in columns])
+def _cell(text: Column) -> Column:
+    """Text as a CSV cell: quoted where it holds a comma, a quote or a line break."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[,"\\r\\n]'), quoted).otherwise(text)
+
+
+def report_tables(report: DataFrame) -> DataFrame:
+    """(experiment, value): each experiment's report as CSV text, with a row per metric and a column for each of its own
+    classes in binary order, then for accuracy, macro avg and weighted avg."""
+    place = F.array_position(F.array(*map(F.lit, SUMMARY_NAMES)), F.col("name"))
+    columns = F.array_sort(F.collect_list(F.struct(place.alias("place"), "name", *REPORT_METRICS)))
+    tables = report.groupBy("experiment").agg(columns.alias("columns"))
+
+    def line(title: str, cell) -> Column:
+        return F.concat_ws(",", F.lit(title), F.transform("columns", cell))
+
+    def metric_line(metric: str) -> Column:
+        value = lambda c: F.coalesce(c[metric].cast("double").cast("string"), F.lit(""))
+        return line("f1-score" if metric == "f1" else metric, value)
+
+    lines = [line("metric", lambda c: _cell(c["name"])), *map(metric_line, REPORT_METRICS)]
+    return tables.select("experiment", F.concat_ws("\n", *lines).alias("value"))
+
+
+def write_reports(report: DataFrame, path: str) -> str:
+    """One CSV text file for each experiment, in folders by experiment."""
+    report_tables(report).write.mode("errorifexists").partitionBy("experiment").text(path)
+    return path
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

@@ -6,7 +6,8 @@ themselves (``binaryFile``). Paths are deduplicated in the streaming state
 store, so a file touched again later is not ingested twice. That state holds
 every path ever ingested, so the stream keeps it in RocksDB (on local disk of
 each executor, backed up to the checkpoint folder) rather than on the JVM heap. Each micro-batch
-is written into its own ``batch=<id>`` partition with overwrite: after a stop
+is computed once and written, chips and rejected files together, into its own
+``batch=<id>`` folder with overwrite: after a stop
 or a crash the replayed batch rewrites the same folder, so no file is lost or
 repeated. Progress lives in the checkpoint folder.
 """
@@ -21,6 +22,8 @@ from chiplab.functions.pixels import CHIP_SHAPE
 from chiplab.operators import raster
 
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+FILES_SCHEMA = ("path string, scene_id string, oid bigint, cid bigint, year int, pixels binary, all_masked boolean, "
+                "batch bigint, reason string")
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -40,17 +43,16 @@ def source_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_fi
 
 def batch_writer(sink: str, shape=CHIP_SHAPE):
     def write(batch: DataFrame, batch_id: int) -> None:
-        good, bad = raster.ingest(batch, shape)
-        good.write.mode("overwrite").parquet(f"{sink}/chips/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{sink}/quarantine/batch={batch_id}")
+        files = raster.checked(batch, shape)
+        files.write.mode("overwrite").partitionBy("reason").parquet(f"{sink}/batch={batch_id}")
     return write
 
 
 def start_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 shape=CHIP_SHAPE) -> StreamingQuery:
+                 shape=CHIP_SHAPE, path_glob: str | None = None) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops after the files present now."""
-    files = source_stream(spark, source, fmt, max_files_per_trigger).dropDuplicates(["path"])
+    files = source_stream(spark, source, fmt, max_files_per_trigger, path_glob).dropDuplicates(["path"])
     writer = files.writeStream.foreachBatch(batch_writer(sink, shape)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     # The provider is fixed when the query starts (and kept in its checkpoint);
@@ -66,10 +68,15 @@ def start_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, f
             spark.conf.set(STATE_PROVIDER_CONF, previous)
 
 
+def read_files(spark: SparkSession, sink: str) -> DataFrame:
+    """All files seen, as checked chips with their rejection reason."""
+    return spark.read.schema(FILES_SCHEMA).parquet(sink)
+
+
 def read_chips(spark: SparkSession, sink: str) -> DataFrame:
     """All ingested chips (one row per good file)."""
-    return spark.read.parquet(f"{sink}/chips").select(*raster.CHIP_COLUMNS)
+    return raster.good_chips(read_files(spark, sink))
 
 
 def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(f"{sink}/quarantine").select("path", "reason")
+    return raster.quarantine(read_files(spark, sink))

@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from chiplab.operators import checkpoints, model
 from chiplab.plans import common
 from chiplab.plans import model as model_jobs
+from chiplab.plans import raster as raster_jobs
 from chiplab.sources.checkpoints import CheckpointStore
 from chiplab.sources.tables import Tables
 from tests.test_raster import _good_chips
@@ -220,3 +222,17 @@ def test_train_classifier_resumes_after_logged_epochs(spark, sf, tmp_path):
     assert [(r.experiment, r.epoch) for r in out] == [(config["experiment"], last["last_epoch"] + 1)]
     out = model_jobs.train_classifier(spark, sf, epochs=1, store_path=str(tmp_path / "train")).collect()
     assert [r.epoch for r in out] == [last["last_epoch"] + 2]
+
+
+def test_map_votes_on_every_scored_chip(spark, sf, tmp_path):
+    config = common.experiment_config(Tables(spark, sf))
+    votes = {}
+    for r in model_jobs.score_chips(spark, sf).collect():
+        polygon = int(r.path.rsplit("_oid", 1)[1].removesuffix(".npy"))
+        votes.setdefault(polygon, Counter())[config["class_names"][int(np.argmax(r.logits))]] += 1
+    want = {oid: min(c, key=lambda name: (-c[name], name)) for oid, c in votes.items()}
+    rows = model_jobs.map_from_checkpoint(spark, sf, out_path=str(tmp_path / "out")).collect()
+    got = {r.oid: r.predicted for r in rows if r.predicted is not None}
+    assert got and got == {oid: want[oid] for oid in got}
+    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("path", "reason").collect()
+    assert sorted(rejected) == sorted(raster_jobs.chip_quarantine(spark, sf).collect())

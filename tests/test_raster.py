@@ -62,7 +62,8 @@ def test_ingest_quarantines_made_up_bad_files(spark):
         ("/x/a_b_c_d_e_20190101_11_oidNA.npy", _npy(good)),
     ]
     df = spark.createDataFrame(rows, "path string, content binary")
-    ok, bad = raster_ops.ingest(df)
+    files = raster_ops.checked(df)
+    ok, bad = raster_ops.good_chips(files), raster_ops.quarantine(files)
     got = {r.path: r for r in ok.collect()}
     assert list(got) == ["/x/a_b_c_d_e_20190101x_5_oid9.npy"]
     r = got["/x/a_b_c_d_e_20190101x_5_oid9.npy"]
