@@ -64,13 +64,17 @@ def chips(t: Tables, shape=CHIP_SHAPE) -> DataFrame:
     return raster.good_chips(raster.checked(t.chip_files, shape))
 
 
-def chip_ingest(spark: SparkSession, folder: str, out_path: str | None = None, shape=CHIP_SHAPE) -> DataFrame:
+def chip_ingest(spark: SparkSession, folder: str, out_path: str | None = None, shape=CHIP_SHAPE,
+                files_glob: str | None = None) -> DataFrame:
     """Load raw chip files into a validated chip table; failing files are quarantined beside the chips.
 
+    The files come from the table ``chip_files`` of ``folder`` or, given ``files_glob``, are those files themselves.
+
     Contents are read once: one committed version under ``chips`` holds both, in folders by rejection reason and year,
     so that reading the chips skips the quarantine's folders.
     """
-    files = raster.checked(Tables(spark, folder).chip_files, shape)
+    listed = Tables(spark, folder).chip_files if files_glob is None else spark.read.format("binaryFile").load(files_glob)
+    files = raster.checked(listed, shape)
     out = out_path or new_output_dir(spark, "chip_ingest")
     version = store.write_version(files, f"{out}/chips", partition_by=["reason", "year"])
     return raster.good_chips(spark.read.schema(files.schema).parquet(version))

@@ -35,12 +35,26 @@ def write_features(df: DataFrame, path: str, geometry: str = "geometry") -> str:
     return path
 
 
+def _feature_schema(properties: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField("type", T.StringType()), T.StructField("properties", properties),
+                         T.StructField("geometry", GEOMETRY)])
+
+
+def _flattened(features: DataFrame, properties: T.StructType) -> DataFrame:
+    return features.select(*[F.col("properties").getField(f.name).alias(f.name) for f in properties.fields], "geometry")
+
+
 def read_features(spark: SparkSession, path: str, properties: T.StructType) -> DataFrame:
     """Features read back with a declared schema: properties flattened, geometry kept as a struct."""
-    schema = T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("properties", properties),
-        T.StructField("geometry", GEOMETRY),
-    ])
-    raw = spark.read.schema(schema).json(path)
-    return raw.select(*[F.col("properties").getField(f.name).alias(f.name) for f in properties.fields], "geometry")
+    return _flattened(spark.read.schema(_feature_schema(properties)).json(path), properties)
+
+
+def read_feature_collections(spark: SparkSession, path: str, properties: T.StructType) -> DataFrame:
+    """The features of FeatureCollection files, as ``read_features`` gives them.
+
+    A file is one JSON document, which one task reads: split very large collections into several files, or write them
+    line by line.
+    """
+    schema = T.StructType([T.StructField("features", T.ArrayType(_feature_schema(properties)))])
+    collections = spark.read.schema(schema).option("multiLine", True).json(path)
+    return _flattened(collections.select(F.inline("features")), properties)

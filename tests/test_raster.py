@@ -165,3 +165,14 @@ def test_normalize_values_wraps(spark):
     df = spark.createDataFrame([([-1, 300, 255, 0],)], "v array<int>")
     got = df.select(pixels.normalize_values(F.col("v"))).first()[0]
     assert got == pytest.approx([1.0, 44 / 255, 1.0, 0.0])
+
+
+def test_ingest_of_a_folder_of_files(spark, tmp_path):
+    chip = np.arange(4096, dtype=np.uint8).reshape(4, 32, 32)
+    for scene in ("one", "two"):  # made-up chip files in two folders
+        (tmp_path / scene).mkdir()
+        (tmp_path / scene / f"a_b_c_d_{scene}_20190101x_5_oid9.npy").write_bytes(_npy(chip))
+    (tmp_path / "two" / "notes.npy").write_bytes(b"junk")
+    got = raster.chip_ingest(spark, "", str(tmp_path / "out"), files_glob=str(tmp_path / "*" / "*.npy")).collect()
+    assert sorted((r.path.rsplit("/", 2)[1], r.oid, r.year, bytes(r.pixels) == chip.tobytes()) for r in got) == [
+        ("one", 9, 2019, True), ("two", 9, 2019, True)]

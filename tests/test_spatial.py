@@ -6,9 +6,11 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chiplab.operators import spatial as ops
 from chiplab.plans import spatial
+from chiplab.sources import geojson
 from tests.oracle import assert_matches
 
 SQL_CASES = [
@@ -192,3 +194,15 @@ def test_features_roundtrip(spark, sf):
         else:
             assert g.geometry.type == d["geometry"]["type"]
             assert json.loads(g.geometry.coordinates) == json.loads(d["geometry"]["coordinates"])
+
+
+def test_feature_collection_gives_its_features(spark, tmp_path):
+    ring = [[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]
+    features = [{"type": "Feature", "properties": {"id": 1, "name": "a"}, "geometry": {"type": "Polygon", "coordinates": ring}},
+                {"type": "Feature", "properties": {"id": 2}, "geometry": None}]
+    for name, part in (("full", features), ("empty", [])):
+        (tmp_path / f"{name}.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": part}, indent=1))
+    properties = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    first, second = geojson.read_feature_collections(spark, str(tmp_path), properties).orderBy("id").collect()
+    assert (first.id, first.name, first.geometry.type, json.loads(first.geometry.coordinates)) == (1, "a", "Polygon", ring)
+    assert (second.id, second.name, second.geometry) == (2, None, None)
