@@ -235,3 +235,13 @@ def test_neighbours_have_exact_distances_and_high_recall(vectors):
     assert hits >= 0.9 * n
     assert all(r.score == pytest.approx(np.sqrt(((values[r.query_id] - values[r.vec_id]) ** 2).sum())) for r in got)
     assert neighbour_graph.nearest_neighbours(vectors.limit(0), "true").count() == 0
+
+
+def test_graph_is_refined_until_it_settles_and_walks_widen_with_it(spark):
+    values = np.random.default_rng(11).normal(size=(3000, 24)).astype("<f2")
+    nodes = spark.createDataFrame([(k, v.tobytes()) for k, v in enumerate(values)], "node long, light binary")
+    graph = neighbour_graph.build_graph(nodes, degree=10).collect()
+    assert len(graph) == 3000
+    assert sum(r.fresh for r in graph) <= neighbour_graph.SETTLED * sum(len(r.near) for r in graph)
+    widths = [neighbour_graph.walk_width(n) for n in (10, 50_000, 200_000, 1_000_000)]
+    assert widths[0] == widths[1] == 300 and widths[1] < widths[2] < widths[3]
