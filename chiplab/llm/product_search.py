@@ -104,14 +104,14 @@ def top_products(vectors: DataFrame, queries: str, k: int = 5, scale: float = 25
     ``queries`` is an SQL condition on ``vec_id``. Components count as floor(scale * x), so products are exact whole
     numbers, which must fit a long. Ties go to the smaller id. Vectors that are null or hold null or non-finite
     components take no part, nor do null ids; missing components of shorter vectors count as 0; a query skips all rows
-    with its own id. Other columns are ignored.
+    with its own id. Repeated rows count once. Other columns are ignored.
     """
     chosen = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
-    numbers = stored(whole_numbers(chosen, scale), "whole-numbers")
+    numbers = stored(whole_numbers(chosen.dropDuplicates(), scale), "whole-numbers")
     # The id among the sort keys spreads vectors of equal length over several buckets.
     buckets = stored(_blocks(numbers.repartitionByRange(F.desc("length"), "vec_id")
                              .sortWithinPartitions(F.desc("length"), "vec_id"), BUCKET), "buckets")
-    asked = stored(_blocks(numbers.where(queries), QUERY_BLOCK), "query-blocks")
+    asked = stored(_blocks(numbers.where(queries).dropDuplicates(["vec_id"]), QUERY_BLOCK), "query-blocks")
     asked = asked.select(*[F.col(c).alias(f"query_{c}") for c in asked.columns])
 
     def bounds(batches):

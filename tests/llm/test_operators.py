@@ -245,3 +245,9 @@ def test_graph_is_refined_until_it_settles_and_walks_widen_with_it(spark):
     assert sum(r.fresh for r in graph) <= neighbour_graph.SETTLED * sum(len(r.near) for r in graph)
     widths = [neighbour_graph.walk_width(n) for n in (10, 50_000, 200_000, 1_000_000)]
     assert widths[0] == widths[1] == 300 and widths[1] < widths[2] < widths[3]
+
+
+def test_repeated_rows_take_one_place_among_the_top_products(vectors):
+    once = product_search.top_products(vectors, "vec_id % 50 = 0").collect()
+    repeated = vectors.unionByName(vectors.where("vec_id % 25 = 0"))
+    assert sorted(map(tuple, product_search.top_products(repeated, "vec_id % 50 = 0").collect())) == sorted(map(tuple, once))
