@@ -52,16 +52,16 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             for part in slices(batch):
                 sets = list(shingle_sets(part.column("text"), size))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                    [part.column("doc_id"), part.column("row_key"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([_digest(s) for s in sets], pa.binary()),
                      pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int32()))],
-                    names=["doc_id", "n_shingles", "print", "coordinates"])
+                    names=["doc_id", "row_key", "n_shingles", "print", "coordinates"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, print binary, coordinates array<int>")
+    return docs.mapInArrow(run, "doc_id long, row_key long, n_shingles long, print binary, coordinates array<int>")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) of the wanted (node, doc_id, print): one document of each class is read again."""
+    """(node, shingles) of the wanted (node, row_key, print): one document of each class is read again."""
     def run(batches):
         for batch in batches:
             for part in slices(batch):
@@ -71,7 +71,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                     [part.column("node").filter(same),
                      pa.array([s.tobytes() for s in sets], pa.binary()).filter(same)], names=["node", "shingles"])
 
-    return docs.join(wanted, "doc_id").select("node", "print", "text").mapInArrow(run, "node long, shingles binary")
+    return docs.join(wanted, "row_key").select("node", "print", "text").mapInArrow(run, "node long, shingles binary")
 
 
 def _differences(pairs: DataFrame, percent: int) -> DataFrame:
@@ -173,9 +173,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    # Rows without an id are found again by their text.
+    docs = docs.withColumn("row_key", F.coalesce("doc_id", F.xxhash64("text")))
     sketches = stored(_sketches(docs, shingle_words), "sketches")
     classes = stored(sketches.where("print is not null").groupBy("print")
-                     .agg(F.min("doc_id").alias("doc_id"), F.first("coordinates").alias("coordinates"))
+                     .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"),
+                          F.first("coordinates").alias("coordinates"))
                      .withColumn("node", F.monotonically_increasing_id()), "classes")
 
     postings = classes.select("node", F.posexplode("coordinates")).select(
@@ -191,7 +194,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     pairs = stored(prefix.join(hubs, "key").where("node <> hub").select("node", "hub").distinct(), "pairs")
 
     wanted = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct().join(classes, "node")
-    sets = stored(_sets(docs, wanted.select("node", "doc_id", "print"), shingle_words).dropDuplicates(["node"]), "sets")
+    sets = stored(_sets(docs, wanted.select("node", "row_key", "print"), shingle_words).dropDuplicates(["node"]), "sets")
     hub_sets = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
     differences = stored(_differences(pairs.join(sets, "node").join(hub_sets, "hub"), percent), "differences")
     links = differences.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))

@@ -251,3 +251,12 @@ def test_repeated_rows_take_one_place_among_the_top_products(vectors):
     once = product_search.top_products(vectors, "vec_id % 50 = 0").collect()
     repeated = vectors.unionByName(vectors.where("vec_id % 25 = 0"))
     assert sorted(map(tuple, product_search.top_products(repeated, "vec_id % 50 = 0").collect())) == sorted(map(tuple, once))
+
+
+def test_texts_without_an_id_are_linked_with_their_near_copies(spark):
+    # Made-up texts: the one without an id links the two others, which share too little with each other.
+    words = [f"w{k}" for k in range(60)]
+    rows = [(1, " ".join(words[:50])), (None, " ".join(words[:56])), (2, " ".join(words[6:56])), (None, "alone here")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    assert ordered(tuple(r)[:3] for r in got) == ordered(components_by_brute_force(rows, 2, 80))
+    assert {r.component_id for r in got if r.doc_id} == {1}
