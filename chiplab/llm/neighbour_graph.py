@@ -29,7 +29,7 @@ WIDTH, WIDTH_NODES, WIDTH_GROWTH = 300, 50_000, 2 / 3
 MERGED_ROWS = 1024
 #: Queries whose vectors have so many bytes walk together, as every executor holds these vectors.
 QUERY_BYTES = 32 << 20
-GRAPH = "node long, near array<long>, distances array<float>"
+GRAPH = "node long, near array<long>, distances array<double>"
 MERGED = GRAPH + ", fresh int"
 
 
@@ -55,7 +55,7 @@ def _start(nodes: DataFrame, degree: int, seed: int) -> DataFrame:
     """Every node with the nearest of its block, where blocks follow each other along a random direction."""
     def project(batches):
         for batch in batches:
-            values = unpacked(batch.column("light").to_pylist(), "<f2").astype(np.float32)
+            values = unpacked(batch.column("light").to_pylist(), "<f4").astype(np.float64)
             way = np.random.default_rng(seed).normal(size=1 << 14)[:values.shape[1]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((values[:, :len(way)] @ way).astype(float))],
                                              names=[*batch.schema.names, "along"])
@@ -65,7 +65,7 @@ def _start(nodes: DataFrame, degree: int, seed: int) -> DataFrame:
             for start in range(0, batch.num_rows, START_BLOCK):
                 part = batch.slice(start, START_BLOCK)
                 ids = part.column("node").to_numpy()
-                values = unpacked(part.column("light").to_pylist(), "<f2").astype(np.float32)
+                values = unpacked(part.column("light").to_pylist(), "<f4").astype(np.float64)
                 far = squared_distances(values, values)
                 np.fill_diagonal(far, np.inf)
                 best = np.argsort(far, axis=1)[:, :min(degree, len(ids) - 1)]
@@ -79,7 +79,7 @@ def _start(nodes: DataFrame, degree: int, seed: int) -> DataFrame:
 def _lists(ids, near: list, distances: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(ids, pa.int64()), pa.array(near, pa.list_(pa.int64())),
-         pa.array([np.asarray(d, np.float32) for d in distances], pa.list_(pa.float32()))],
+         pa.array([np.asarray(d, np.float64) for d in distances], pa.list_(pa.float64()))],
         names=["node", "near", "distances"])
 
 
@@ -87,7 +87,7 @@ def _flat_lists(ids: np.ndarray, sizes: np.ndarray, near: np.ndarray, distances:
     """Columns of GRAPH from lists that follow each other."""
     offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
     return [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(near, pa.int64())),
-            pa.ListArray.from_arrays(offsets, pa.array(distances, pa.float32()))]
+            pa.ListArray.from_arrays(offsets, pa.array(distances, pa.float64()))]
 
 
 def _merged(known: DataFrame, met: DataFrame | None, degree: int) -> DataFrame:
@@ -133,18 +133,18 @@ def _introductions(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame
     pairs = (ahead.select("node", "other").unionByName(back.select(F.col("other").alias("node"),
                                                                    F.col("node").alias("other"))).distinct())
     reach = F.when(F.size("near") >= degree, F.element_at("distances", -1)).otherwise(float("inf"))
-    light = nodes.select("node", "light").join(graph.select("node", reach.cast("float").alias("reach")), "node")
+    light = nodes.select("node", "light").join(graph.select("node", reach.cast("double").alias("reach")), "node")
     met = pairs.join(light.withColumnRenamed("node", "other"), "other").groupBy("node").agg(
         *[F.collect_list(c).alias(c) for c in ("other", "light", "reach")])
 
     def run(batches):
         for batch in batches:
-            out = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
+            out = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.float64)]
             for k in range(batch.num_rows):
                 ids = batch.column("other")[k].values.to_numpy()
                 if len(ids) < 2:
                     continue
-                values = unpacked(batch.column("light")[k].values.to_pylist(), "<f2").astype(np.float32)
+                values = unpacked(batch.column("light")[k].values.to_pylist(), "<f4").astype(np.float64)
                 far = squared_distances(values, values)
                 np.fill_diagonal(far, np.inf)
                 n = min(INTRODUCED, len(ids) - 1)
@@ -163,8 +163,8 @@ def _introductions(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame
 def build_graph(nodes: DataFrame, degree: int, rounds: int | None = None, starts: int = 2) -> DataFrame:
     """(node, near, distances, fresh) of (node, light): about the ``degree`` nearest nodes of each node.
 
-    ``light`` are the vectors in half precision over a common scale, which is enough to rank neighbours. Without
-    ``rounds`` there are as many as it takes until few neighbours are still replaced.
+    ``light`` are the vectors in single precision over a common scale, so that a very long one leaves the others
+    their digits. Without ``rounds`` there are as many as it takes until few neighbours are still replaced.
     """
     graph = _start(nodes, degree, 0)
     for seed in range(1, starts):
@@ -283,7 +283,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, width: int
         for batch in batches:
             values = unpacked(batch.column("vector").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([x.tobytes() for x in (values / scale).astype("<f2")], pa.binary())],
+                [*batch.columns, pa.array([x.tobytes() for x in (values / scale).astype("<f4")], pa.binary())],
                 names=["node", "vector", "light"])
 
     def largest(batches):

@@ -238,7 +238,7 @@ def test_neighbours_have_exact_distances_and_high_recall(vectors):
 
 
 def test_graph_is_refined_until_it_settles_and_walks_widen_with_it(spark):
-    values = np.random.default_rng(11).normal(size=(3000, 24)).astype("<f2")
+    values = np.random.default_rng(11).normal(size=(3000, 24)).astype("<f4")
     nodes = spark.createDataFrame([(k, v.tobytes()) for k, v in enumerate(values)], "node long, light binary")
     graph = neighbour_graph.build_graph(nodes, degree=10).collect()
     assert len(graph) == 3000
@@ -260,3 +260,15 @@ def test_texts_without_an_id_are_linked_with_their_near_copies(spark):
     got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
     assert ordered(tuple(r)[:3] for r in got) == ordered(components_by_brute_force(rows, 2, 80))
     assert {r.component_id for r in got if r.doc_id} == {1}
+
+
+def test_one_very_long_vector_leaves_the_others_their_neighbours(spark):
+    values = np.random.default_rng(12).normal(size=(3000, 8))
+    values[7] *= 1e8
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(values)], "vec_id long, embedding array<double>")
+    got = neighbour_graph.nearest_neighbours(rows, "vec_id % 100 = 0", width=30, visits=10, degree=16, rounds=3).collect()
+    hits = 0
+    for i in range(0, 3000, 100):
+        best = np.argsort(((values - values[i]) ** 2).sum(axis=1))[1:11]
+        hits += len({r.vec_id for r in got if r.query_id == i} & set(best.tolist()))
+    assert hits >= 0.9 * 300
