@@ -275,7 +275,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, width: int
     whole = stored(_whole(vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))),
                    "vectors")
     equal = Window.partitionBy("vector").orderBy("vec_id")
-    members = whole.withColumn("n", F.row_number().over(equal)).where(F.col("n") <= k + 1)
+    members = whole.dropDuplicates(["vec_id", "vector"]).withColumn("n", F.row_number().over(equal)).where(F.col("n") <= k + 1)
     members = stored(members.groupBy("vector").agg(F.min("vec_id").alias("node"), F.sort_array(F.collect_set("vec_id"))
                                                    .alias("members")), "members")
 

@@ -272,3 +272,10 @@ def test_one_very_long_vector_leaves_the_others_their_neighbours(spark):
         best = np.argsort(((values - values[i]) ** 2).sum(axis=1))[1:11]
         hits += len({r.vec_id for r in got if r.query_id == i} & set(best.tolist()))
     assert hits >= 0.9 * 300
+
+
+def test_repeated_rows_leave_room_for_other_ids_with_the_same_vector(spark):
+    rows = [(0, [1.0, 2.0])] * 15 + [(k, [1.0, 2.0]) for k in range(1, 6)] + [(k, [float(k), 0.0]) for k in range(6, 20)]
+    rows = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbour_graph.nearest_neighbours(rows, "vec_id = 0", k=3, rounds=1).collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in got) == [(1, 1, 0.0), (2, 2, 0.0), (3, 3, 0.0)]
