@@ -1,4 +1,4 @@
-"""The operators of this package applied to the ``documents`` and ``embeddings`` tables of a folder.
+"""The operators of this package applied to the ``documents``, ``benchmark`` and ``embeddings`` tables of a folder.
 
 Tokenizer files are read from the folder that the environment variable TOKENIZER_DIR names.
 """
@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chiplab.llm import (language_id, language_model, near_duplicates, neighbour_graph, packing, product_search,
-                         sharding, source_mixing, token_counts, token_files)
+from chiplab.llm import (importance_sampling, language_id, language_model, lexical_search, near_duplicates,
+                         neighbour_graph, packing, personal_data, product_search, sharding, source_mixing, token_counts,
+                         token_files)
 from chiplab.sources.tables import read_table
 
 
@@ -72,3 +73,19 @@ def largest_products(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth vector among all others."""
     return neighbour_graph.nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how closely their words follow those of the ``benchmark`` texts."""
+    return importance_sampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How many addresses and numbers of persons each document holds, and where."""
+    return personal_data.span_digest(read_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each ``benchmark`` text best by its terms."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"))

@@ -1,7 +1,7 @@
 """Text columns of Arrow batches as bytes, word hashes and word shingles in NumPy.
 
 Words are runs of characters other than space, tab, line feed, vertical tab, form feed and
-carriage return; A-Z count as lower case. A null text counts as empty.
+carriage return, or of those that a table of codes names; A-Z count as lower case. A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _FOLDED = np.arange(1, 257, dtype=np.uint64)
 _FOLDED[65:91] += np.uint64(32)
 _FOLDED[_BLANK] = 0
+# Codes of bytes by which words are hashed, 0 for those between words: here letters and digits of ASCII, and all others.
+ALPHANUMERIC = np.where([chr(x).isalnum() or x > 127 for x in range(256)], _FOLDED, np.uint64(0))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,11 +60,11 @@ def _powers_upto(n: int) -> np.ndarray:
     return np.cumprod(np.full(n, _BASE, dtype=np.uint64))
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = _FOLDED) -> np.ndarray:
     """Byte positions where words begin."""
     if not len(data):
         return np.zeros(0, np.int64)
-    blank = _BLANK[data]
+    blank = (codes == 0)[data]
     first = ~blank
     first[1:] &= blank[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -70,16 +72,16 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = _FOLDED) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word, and where each text's words begin (one offset more than texts)."""
-    starts = word_starts(data, offsets)
+    starts = word_starts(data, offsets, codes)
     places = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), places
     # A polynomial in each word's bytes: its terms carry the powers of their places in the whole array,
     # so the start's power is divided out by its inverse (the base is odd).
     powers = _powers_upto(1 << max(22, (len(data) - 1).bit_length()))[:len(data)]
-    sums = np.add.reduceat(_FOLDED[data] * powers, starts)
+    sums = np.add.reduceat(codes[data] * powers, starts)
     return mixed(sums * _inverse_powers(powers[starts])), places
 
 
