@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("scenes", "draws", "transects", "chip_files", "experiments", "epoch_log", "chip_scores")
+TABLES = ("scenes", "scene_pixels", "draws", "transects", "chip_files", "experiments", "epoch_log", "chip_scores")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
