@@ -44,6 +44,10 @@ def keep_top(table: DataFrame, n: int | None = 3, label: str = "label") -> DataF
     return table.join(F.broadcast(top), label, "left_semi")
 
 
+# Above the smallest positive double by so much that dividing a random number's logarithm by it stays finite.
+LEAST_WEIGHT = 1e-300
+
+
 def split_label_counts(table: DataFrame, n: int | None = 3) -> DataFrame:
     kept = keep_top(table, n)
     return (kept.groupBy("split", "label").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")))
@@ -60,14 +64,15 @@ def class_priors(train_rows: DataFrame, label: str = "label") -> DataFrame:
 def curriculum_weights(priors: DataFrame, epoch) -> DataFrame:
     """Softmax over classes of s = 1 / (p e) + p: rare classes weigh most early on.
 
-    The maximum is subtracted before exp, so a very rare class cannot overflow.
+    The maximum is subtracted before exp, so a very rare class cannot overflow. Beside one, the others keep LEAST_WEIGHT, so
+    that draws still rank their rows.
     """
     e = F.lit(epoch) if not isinstance(epoch, Column) else epoch
     s = F.lit(1.0) / (F.col("share") * e) + F.col("share")
     every = Window.partitionBy(F.lit(0))
     scored = priors.withColumn("_s", s).withColumn("_z", F.exp(F.col("_s") - F.max("_s").over(every)))
     return scored.select("label", e.cast("int").alias("epoch"), "share",
-                         (F.col("_z") / F.sum("_z").over(every)).alias("weight"))
+                         F.greatest(F.col("_z") / F.sum("_z").over(every), F.lit(LEAST_WEIGHT)).alias("weight"))
 
 
 def label_dictionary(table: DataFrame, label: str = "label") -> DataFrame:
@@ -129,12 +134,3 @@ def assign_batches(rows: DataFrame, batch_size: int, seed, epoch, keys=ROW_KEYS)
     order = [F.col("_u"), *[F.col(c) for c in rows.columns]]
     ranked = rank_by_buckets(keyed, uniform_bucket(F.col("_u")), order, "_pos")
     return ranked.withColumn("batch_id", F.floor((F.col("_pos") - 1) / F.lit(batch_size)).cast("bigint")).drop("_u", "_pos")
-
-
-def flip_draws(key: Column, p_h, p_v, seed, epoch) -> tuple[Column, Column]:
-    """Independent horizontal and vertical flip decisions per (key, epoch, axis)."""
-    def decide(p, axis):
-        if p is None:
-            return F.lit(False)
-        return uniform(seed, F.lit(epoch), F.lit(axis), key) < F.lit(float(p))
-    return decide(p_h, "h"), decide(p_v, "v")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chiplab.operators import sampling
+from chiplab.operators.raster import flip_flags
 from chiplab.plans import common
 from chiplab.plans.labelling import PARTITION_TABLE_CTE
 from chiplab.sources.tables import Tables
@@ -150,8 +151,8 @@ def epoch_rows(t: Tables, config: dict, epoch: int) -> DataFrame:
     seed = config["seed"]
     ranked = sampling.draw_ranks(rows, seed, epoch)
     row = F.concat_ws("|", *sampling.ROW_KEYS)
-    hflip, vflip = sampling.flip_draws(row, config.get("horizontal_flip_p"),
-                                       config.get("vertical_flip_p"), seed, epoch)
+    hflip, vflip = flip_flags(row, config.get("horizontal_flip_p"),
+                              config.get("vertical_flip_p"), seed, epoch)
     return ranked.select("file_path", "label", "label_id", "copy", "weight", "draw_rank",
                          hflip.alias("hflip"), vflip.alias("vflip"))
 

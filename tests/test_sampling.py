@@ -40,3 +40,16 @@ def test_confusion_matrix_is_all_zeros_without_predictions(spark):
     none = spark.createDataFrame([], "experiment string, true string, predicted string")
     got = sorted(map(tuple, metrics.confusion_matrix(none, experiments).collect()))
     assert got == [("e", "x", "x", 0), ("e", "x", "y", 0), ("e", "y", "x", 0), ("e", "y", "y", 0)]
+
+
+def test_rows_beside_a_very_rare_class_are_all_ranked(spark):
+    """With a share of 0.0005, the softmax weight of the common class is below the smallest double."""
+    from chiplab.operators import sampling as ops
+    priors = spark.createDataFrame([("common", 0.9995), ("rare", 0.0005)], "label string, share double")
+    weights = ops.curriculum_weights(priors, 2)
+    assert all(r.weight > 0 for r in weights.collect()) and abs(sum(r.weight for r in weights.collect()) - 1) < 1e-12
+    rows = spark.createDataFrame([(f"f{k}", "rare" if k == 5 else "common", 1) for k in range(2000)], "file_path string, label string, copy int")
+    rows = rows.join(weights.select("label", "weight"), "label")
+    ranks = {r.file_path: r.draw_rank for r in ops.draw_ranks(rows, 7, 2).collect()}
+    assert sorted(ranks.values()) == list(range(1, 2001)) and ranks["f5"] == 1
+    assert ops.weighted_draw(rows, 5000).count() == 2000
