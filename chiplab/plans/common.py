@@ -37,14 +37,19 @@ SPLIT_INPUTS = ("chip_files", "draws", "transects")
 _splits: dict = {}
 
 
+def split_of(rows: DataFrame, excluded=split.DEFAULT_EXCLUDED) -> tuple[DataFrame, DataFrame]:
+    """(numbered units, split assignment) of labelled rows."""
+    units = split.number_strata(materialize(split.unit_table(rows)))
+    return units, materialize(split.stratified_split(units, excluded, materialize=materialize))
+
+
 def split_units(t: Tables, target: str = "dom_overstory", excluded=split.DEFAULT_EXCLUDED):
     """(labelled rows, numbered units, split assignment) for one target."""
     key = (t.spark.sparkContext.applicationId, shared_dir(t.spark), t.folder, target, tuple(excluded or ()),
            t.signature(SPLIT_INPUTS))
     if key not in _splits:
         rows = labelled(t, target)
-        units = split.number_strata(materialize(split.unit_table(rows)))
-        _splits[key] = rows, units, materialize(split.stratified_split(units, excluded, materialize=materialize))
+        _splits[key] = rows, *split_of(rows, excluded)
     return _splits[key]
 
 

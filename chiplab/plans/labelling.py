@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chiplab.operators import catalog, labels, split
 from chiplab.plans import common
-from chiplab.sources import store
+from chiplab.session import new_output_dir
+from chiplab.sources import geojson, store
+from chiplab.sources.files import list_files
 from chiplab.sources.tables import Tables
 
 # ---------------------------------------------------------------------------
@@ -192,3 +195,26 @@ def partition_table(spark: SparkSession, folder: str, target: str = "dom_oversto
     path = out_path or common.table_path(spark, f"partition_table_{target}")
     version = write_partition_table(table, path)
     return spark.read.parquet(version).select(*PARTITION_COLUMNS)
+
+
+POLYGON_PROPERTIES = "objectid long, k int"
+SURVEY_PROPERTIES = ("feature_seq long, draw double, notes string, point_1_other string, dom_overstory string, "
+                     "overstory_other string, draw_type string")
+
+
+def partition_from_files(spark: SparkSession, polygons: str, surveys: str, chips: str, pattern: str = "*oid*.npy",
+                         target: str = "dom_overstory", excluded=split.DEFAULT_EXCLUDED, out_path: str | None = None) -> DataFrame:
+    """The labelled train/test/val chip table of a new project, from its own files.
+
+    ``polygons`` and ``surveys`` are GeoJSON FeatureCollections (files or folders of them), ``chips`` is a folder whose files
+    are found at any depth by ``pattern`` and only listed, never read. ``file_path`` begins below that folder. A property
+    that is null and one that is absent mean the same. The table is stored by split.
+    """
+    layer = lambda path, properties: geojson.read_feature_collections(spark, path, T.StructType.fromDDL(properties))
+    labelled = catalog.labelled_chips(list_files(spark, chips, pattern), layer(polygons, POLYGON_PROPERTIES),
+                                      labels.survey_labels(layer(surveys, SURVEY_PROPERTIES), target))
+    labelled = common.materialize(labelled)
+    _, assignment = common.split_of(labelled, excluded)
+    path = out_path or new_output_dir(spark, f"partition_table_{target}")
+    version = write_partition_table(split.partition_rows(labelled, assignment), path)
+    return spark.read.parquet(version).select(*PARTITION_COLUMNS)

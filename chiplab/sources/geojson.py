@@ -7,6 +7,7 @@ Polygon and MultiPolygon rows share one schema and no precision is lost.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,21 @@ def write_features(df: DataFrame, path: str, geometry: str = "geometry") -> str:
     return path
 
 
+def write_feature_collections(df: DataFrame, path: str, geometry: str = "geometry") -> str:
+    """Write the rows as FeatureCollection documents, one in each part file, as desktop mapping programs read them."""
+    def run(batches):
+        separator = '{"type":"FeatureCollection","features":['
+        for batch in batches:
+            lines = batch.column("value").to_pylist()
+            if lines:
+                yield pa.RecordBatch.from_arrays([pa.array([separator + lines[0], *["," + x for x in lines[1:]]])], names=["value"])
+                separator = ","
+        yield pa.RecordBatch.from_arrays([pa.array(["]}" if separator == "," else separator + "]}"])], names=["value"])
+
+    feature_lines(df, geometry).mapInArrow(run, "value string").write.mode("errorifexists").text(path)
+    return path
+
+
 def _feature_schema(properties: T.StructType) -> T.StructType:
     return T.StructType([T.StructField("type", T.StringType()), T.StructField("properties", properties),
                          T.StructField("geometry", GEOMETRY)])
