@@ -10,6 +10,7 @@ score in a range, so ranges below the worst of the best scores found so far are
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,6 +103,11 @@ class Best:
         self.query, self.score, self.doc = query[kept], score[kept], doc[kept]
 
 
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of the ranges [start, start + size), one range after the other."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 def search_treap(treap: Treap, ids: np.ndarray, query: np.ndarray, row: np.ndarray, weight: np.ndarray, best: Best) -> None:
     """Add the block's best documents (numbered ``ids`` by column) for row paths (query, row, weight), sorted by query."""
     if not len(query) or not len(treap.masks):
@@ -118,7 +124,7 @@ def search_treap(treap: Treap, ids: np.ndarray, query: np.ndarray, row: np.ndarr
         turn[order] = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
         chosen = turn < OPENED_AT_ONCE
         at = np.flatnonzero(chosen)
-        paths = np.repeat(start[at] - np.r_[0, np.cumsum(size[at])[:-1]], size[at]) + np.arange(size[at].sum())
+        paths = _ranges(start[at], size[at])
         of = np.repeat(np.arange(len(at)), size[at])
         nodes, rows, weights = node[paths], row[paths], weight[paths]
         below = rows >> (treap.height - 1 - level[at][of]) & 1
@@ -141,13 +147,18 @@ def search_treap(treap: Treap, ids: np.ndarray, query: np.ndarray, row: np.ndarr
         for o, l, p, b, n, child, r, w in new:
             done = l == treap.height
             best.add(o[done], b[done], ids[p[done]])
-            parts.append(tuple(x[~done] for x in (o, l, p, b, n, base + np.cumsum(n) - n)))
-            more.append((child, r, w))
-            base += len(child)
+            on = np.repeat(~done, n)
+            o, l, p, b, n = (x[~done] for x in (o, l, p, b, n))
+            parts.append((o, l, p, b, n, base + np.cumsum(n) - n))
+            more.append((child[on], r[on], w[on]))
+            base += int(n.sum())
         node, row, weight = (np.concatenate(x) for x in zip((node, row, weight), *more))
         owner, level, place, bound, size, start = (np.concatenate(x) for x in zip(*parts))
         open_ = bound >= best.least[owner]
         owner, level, place, bound, size, start = (x[open_] for x in (owner, level, place, bound, size, start))
+        if len(node) > 2 * size.sum() + 100_000:
+            used = _ranges(start, size)
+            node, row, weight, start = node[used], row[used], weight[used], np.cumsum(size) - size
 
 
 def _postings(docs: DataFrame) -> DataFrame:
@@ -169,6 +180,13 @@ def _postings(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, POSTINGS)
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch one by one, binary values as views of its memory."""
+    for k in range(batch.num_rows):
+        yield {name: x[k].as_buffer() if pa.types.is_binary(x.type) else x[k].values
+               for name, x in zip(batch.schema.names, batch.columns) if name != "n_documents"}
+
+
 def _totals(postings: DataFrame) -> tuple[int, int]:
     """(documents with a term, their terms with repeats)."""
     def run(batches):
@@ -194,18 +212,22 @@ def build_index(docs: DataFrame, length_share: int = 90, id_col: str = "doc_id",
 
     def run(batches):
         for batch in batches:
-            for block in batch.to_pylist():
+            for block in _blocks(batch):
                 read = lambda name, kind: np.frombuffer(block[name], kind)
                 # Python's integers, as the product can exceed 64 bits.
                 m = np.array([100 - length_share + length_share * n * n_documents // n_terms if n else 0
                               for n in read("sizes", "<i8").tolist()], dtype=np.int64)
                 columns, tf = read("columns", "<i4"), read("counts", "<i4").astype(np.int64)
-                documents = read("documents", "<i4")
-                masks, drops = build_treap(np.repeat(np.arange(len(documents)), documents), columns,
+                terms, documents = read("terms", "<u8"), read("documents", "<i4")
+                # Terms that begin in the same document become neighbours: their cells share most of their nodes.
+                order = np.lexsort((-documents, columns[np.cumsum(documents) - documents]))
+                row = np.empty(len(order), dtype=np.int64)
+                row[order] = np.arange(len(order))
+                masks, drops = build_treap(np.repeat(row, documents), columns,
                                            1_000_000_000 * tf // (1000 * tf + 8 * m[columns]))
                 yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in (
-                    (block["doc_ids"], pa.list_(pa.int64())), (np.count_nonzero(m), pa.int64()), (block["terms"], pa.binary()),
-                    (block["documents"], pa.binary()), (masks.tobytes(), pa.binary()), (drops.astype("<i4").tobytes(), pa.binary()))],
+                    (block["doc_ids"].to_pylist(), pa.list_(pa.int64())), (np.count_nonzero(m), pa.int64()), (terms[order].tobytes(), pa.binary()),
+                    (documents[order].tobytes(), pa.binary()), (masks.tobytes(), pa.binary()), (drops.astype("<i4").tobytes(), pa.binary()))],
                     names=["doc_ids", "n_documents", "terms", "documents", "masks", "drops"])
 
     return stored(postings.mapInArrow(run, INDEX), "treaps")
@@ -225,9 +247,12 @@ def _terms(items: DataFrame) -> DataFrame:
 
 
 def _rows(own: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each wanted term among a block's own sorted terms, and whether it is there."""
-    row = np.minimum(np.searchsorted(own, wanted), max(0, len(own) - 1))
-    return row, own[row] == wanted if len(own) else np.zeros(len(wanted), dtype=bool)
+    """The row of each wanted term among a block's own terms, and whether it is there."""
+    if not len(own):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    order = np.argsort(own)
+    row = order[np.minimum(np.searchsorted(own, wanted, sorter=order), len(own) - 1)]
+    return row, own[row] == wanted
 
 
 def _documents_of(index: DataFrame, wanted: np.ndarray) -> np.ndarray:
@@ -286,11 +311,11 @@ def _search_round(index: DataFrame, asked, n_documents: int, k: int) -> DataFram
         names, query, wanted, term, weights = shared.value
         best = Best(len(names), k)
         for batch in batches:
-            for block in batch.to_pylist():
+            for block in _blocks(batch):
                 row, there = _rows(np.frombuffer(block["terms"], "<u8"), wanted)
                 used = np.flatnonzero((there & (weights > 0))[term])
                 # A null id comes before all others among equals.
-                ids = np.array([-(1 << 63) if x is None else x for x in block["doc_ids"]], dtype=np.int64)
+                ids = np.array([-(1 << 63) if x is None else x for x in block["doc_ids"].to_pylist()], dtype=np.int64)
                 treap = Treap.load(np.frombuffer(block["masks"], np.uint8), np.frombuffer(block["drops"], "<i4"))
                 search_treap(treap, ids, query[used], row[term[used]], weights[term[used]], best)
         yield pa.RecordBatch.from_arrays(
