@@ -29,6 +29,8 @@ COORDINATES = 64
 # of 3.2: fewer than 34 would be more than five deviations off.
 MATCHES = 34
 BLOCK_MEMBERS = 2048
+GROUP_NODES = 2048
+SENT_BYTES = 16 << 20
 
 _SEEDS = mixed(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
 _FACTORS, _TERMS = _SEEDS[:COORDINATES, None] | np.uint64(1), _SEEDS[COORDINATES:, None]
@@ -60,38 +62,74 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, row_key long, n_shingles long, print binary, coordinates array<int>")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) of the wanted (node, row_key, print): one document of each class is read again."""
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch):
-                sets = list(shingle_sets(part.column("text"), size))
-                same = pa.array([_digest(s) == p for s, p in zip(sets, part.column("print").to_pylist())], pa.bool_())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("node").filter(same),
-                     pa.array([s.tobytes() for s in sets], pa.binary()).filter(same)], names=["node", "shingles"])
+def _packed(shingles: np.ndarray) -> bytes:
+    """Shingle hashes cut to 48 bits, which still tell the shingles of two texts apart."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
-    return docs.join(wanted, "row_key").select("node", "print", "text").mapInArrow(run, "node long, shingles binary")
 
+def _unpacked(value: pa.Scalar) -> np.ndarray:
+    out = np.zeros((len(value.as_buffer()) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, 6)
+    return out.view("<u8").reshape(-1)
 
-def _differences(pairs: DataFrame, percent: int) -> DataFrame:
-    """How each node's set differs from its hub's, and whether the two are linked."""
-    def run(batches):
+
+def _differences(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """How each node's set differs from its hub's, and whether the two are linked.
+
+    One document of each class is read again, and its set is sent once to each of its hubs. A hub with very many nodes
+    meets them in several groups of about GROUP_NODES.
+    """
+    groups = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_NODES).alias("groups"), (F.count("*") == 1).alias("alone"))
+    to = lambda group, leads: F.struct("hub", group.alias("part"), F.lit(leads).alias("leads"), "alone")
+    nodes = pairs.join(groups, "hub").select("node", to(F.pmod(F.xxhash64("node"), F.col("groups")), False).alias("to"))
+    hubs = groups.select("hub", "alone", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part"))
+    hubs = hubs.select(F.col("hub").alias("node"), to(F.col("part"), True).alias("to"))
+    wanted = nodes.unionByName(hubs).groupBy("node").agg(F.collect_list("to").alias("to")).join(classes, "node")
+
+    def send(batches):
+        schema = pa.schema([("hub", pa.int64()), ("part", pa.int64()), ("leads", pa.bool_()), ("alone", pa.bool_()),
+                            ("node", pa.int64()), ("shingles", pa.binary())])
+        for batch in batches:
+            for part in slices(batch):
+                rows, held = [], 0
+                for shingles, mark, node, targets in zip(shingle_sets(part.column("text"), size), *(
+                        part.column(c).to_pylist() for c in ("print", "node", "to"))):
+                    if _digest(shingles) != mark:
+                        continue  # another text with the same id
+                    packed = _packed(shingles)
+                    for target in targets:
+                        rows.append(target | {"node": node, "shingles": packed})
+                        held += len(packed)
+                        if held > SENT_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                            rows, held = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    def compare(batches):
+        schema = pa.schema([("hub", pa.int64()), ("node", pa.int64()), ("n_hub", pa.int64()), ("added", pa.binary()),
+                            ("removed", pa.binary()), ("linked", pa.bool_())])
+        leader = None
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                own, hub = np.frombuffer(row["shingles"], np.uint64), np.frombuffer(row["hub_shingles"], np.uint64)
-                added = np.setdiff1d(own, hub, assume_unique=True)
-                removed = np.setdiff1d(hub, own, assume_unique=True)
+            for hub, leads, alone, node, shingles in zip(*(
+                    batch.column(c).to_pylist() for c in ("hub", "leads", "alone", "node")), batch.column("shingles")):
+                own = _unpacked(shingles)
+                if leads:
+                    leader = own
+                    continue
+                added = np.setdiff1d(own, leader, assume_unique=True)
+                removed = np.setdiff1d(leader, own, assume_unique=True)
                 shared = len(own) - len(added)
-                rows.append({"hub": row["hub"], "node": row["node"], "n_hub": len(hub), "added": added.tobytes(),
-                             "removed": removed.tobytes(),
-                             "linked": 100 * shared >= percent * (len(hub) + len(added))})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-                [("hub", pa.int64()), ("node", pa.int64()), ("n_hub", pa.int64()), ("added", pa.binary()),
-                 ("removed", pa.binary()), ("linked", pa.bool_())]))
+                # A hub's only node is compared with no other, so its differences aren't kept.
+                rows.append({"hub": hub, "node": node, "n_hub": len(leader), "added": b"" if alone else added.tobytes(),
+                             "removed": b"" if alone else removed.tobytes(),
+                             "linked": 100 * shared >= percent * (len(leader) + len(added))})
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return pairs.mapInArrow(run, "hub long, node long, n_hub long, added binary, removed binary, linked boolean")
+    sent = docs.join(wanted.select("row_key", "node", "print", "to"), "row_key").select("node", "print", "text", "to").mapInArrow(
+        send, "hub long, part long, leads boolean, alone boolean, node long, shingles binary")
+    met = sent.repartition("hub", "part").sortWithinPartitions("hub", "part", F.desc("leads"))
+    return met.mapInArrow(compare, "hub long, node long, n_hub long, added binary, removed binary, linked boolean")
 
 
 def _flags(values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,10 +231,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     hubs = hubs.where("n > 1").select("key", (-F.col("top.col2")).alias("hub"))
     pairs = stored(prefix.join(hubs, "key").where("node <> hub").select("node", "hub").distinct(), "pairs")
 
-    wanted = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct().join(classes, "node")
-    sets = stored(_sets(docs, wanted.select("node", "row_key", "print"), shingle_words).dropDuplicates(["node"]), "sets")
-    hub_sets = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    differences = stored(_differences(pairs.join(sets, "node").join(hub_sets, "hub"), percent), "differences")
+    differences = stored(_differences(docs, classes, pairs, shingle_words, percent), "differences")
     links = differences.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     found = components(links.unionByName(_rest(differences, percent)))
 

@@ -105,8 +105,9 @@ def components_by_brute_force(rows, size, percent):
             zip(rows, sets, label)]
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates_match_brute_force(docs, empty, size):
+@pytest.mark.parametrize("size,group_nodes", [(2, 1), (5, 2048)])
+def test_near_duplicates_match_brute_force(docs, empty, size, group_nodes, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_NODES", group_nodes)
     got = near_duplicates.near_duplicates(docs, shingle_words=size).collect()
     assert ordered(tuple(r)[:3] for r in got) == ordered(components_by_brute_force(pairs(docs), size, 80))
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
