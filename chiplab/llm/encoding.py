@@ -1,7 +1,8 @@
-"""Exact token ids of the ``tokenizers`` library, with frequent text pieces encoded once.
+"""Exact token ids of the ``tokenizers`` library, at less cost.
 
-Tokenizers that split a text before every space that a visible character follows give the same
-ids for the pieces as for the whole text, so a piece's ids are kept and reused.
+Plain byte-level BPE, whose ids follow the order of its merges, is the model that ``tiktoken`` runs faster. Other
+tokenizers that split a text before every space that a visible character follows give the same ids for the pieces as for
+the whole text, so a piece's ids are kept and reused.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-KEPT_PIECES = 1_200_000
+KEPT_PIECES = 500_000
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CUT = re.compile(r" (?=\S)")
 
 
@@ -25,6 +27,32 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _byte_characters() -> dict[str, int]:
+    """The bytes that the characters of byte-level tokens stand for: visible ones for themselves, others from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
+def _ranked_encoding(parsed: dict):
+    """A ``tiktoken`` encoding with the same ids, or None if the tokenizer is no plain byte-level BPE in merge order."""
+    model, before = parsed["model"], parsed.get("pre_tokenizer") or {}
+    plain = (model.get("type") == "BPE" and not parsed.get("normalizer") and before.get("type") == "ByteLevel"
+             and before.get("use_regex", True) and not before.get("add_prefix_space")
+             and not any(model.get(x) for x in ("end_of_word_suffix", "continuing_subword_prefix", "dropout", "ignore_merges")))
+    if not plain:
+        return None
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    if [model["vocab"].get(x) for x in merged] != list(range(256, 256 + len(merged))):
+        return None
+    import tiktoken
+
+    value = _byte_characters()
+    added = {x["content"] for x in parsed.get("added_tokens", [])}
+    ranks = {bytes(value[c] for c in token): k for token, k in model["vocab"].items() if token not in added}
+    return tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes, as the library gives them for whole texts."""
 
@@ -38,7 +66,9 @@ class Encoder:
         parsed = json.loads(definition)
         self.specials = [x["content"] for x in parsed.get("added_tokens", [])]
         self.special = re.compile("|".join(f"(?:{re.escape(x)})" for x in self.specials)) if self.specials else None
+        self.ranked = _ranked_encoding(parsed)
         self.by_piece = self._splits_at_spaces(parsed)
+        self.lowers = any(x.get("type") == "Lowercase" for x in (parsed.get("normalizer") or {}).get("normalizers", []))
         self.kept: dict[str, bytes] = {}
 
     @staticmethod
@@ -63,9 +93,14 @@ class Encoder:
         return [data[4 * a + 4:4 * b] for a, b in zip([-1, *ends], ends)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if self.ranked:
+            return [self._whole([t])[0] if self.special and self.special.search(t) else
+                    self.ranked.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() for t in texts]
         if not self.by_piece:
             return self._whole(texts)
-        cut = [[] if self.special and self.special.search(t) else CUT.split(t) for t in texts]
+        # Lowering A-Z first makes more pieces equal.
+        plain = [t.encode().lower().decode() for t in texts] if self.lowers else texts
+        cut = [[] if self.special and self.special.search(t) else CUT.split(t) for t in plain]
         # Texts that hold a special string are encoded whole; of the others the first piece is, as it has no space.
         out = self._whole([parts[0] if parts else t for t, parts in zip(texts, cut)])
         known, rest = self.kept, [parts[1:] for parts in cut]

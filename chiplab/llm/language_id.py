@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from chiplab.llm.text import mixed, slices, utf8, word_starts
 
 BUCKETS = 1 << 16
+SLICE_BYTES = 1 << 20  # labelling takes about forty times the memory of its texts
 UNDETERMINED = "und"
 LABELS = "lang_pred string, score double, spans array<struct<start: int, stop: int, lang: string>>"
 # First code point of ranges of scripts; letters elsewhere keep the script of the range before them.
@@ -198,12 +200,15 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0, id_col: str =
     each; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), *[F.struct("*").alias("row")] * with_row,
-                       F.col(text_col).alias("text"))
+    # A row that is handed on already holds its text.
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                       F.struct("*").alias("row") if with_row else F.col(text_col).alias("text"))
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch):
+            if with_row:
+                batch = batch.append_column("text", pc.struct_field(batch.column("row"), text_col))
+            for part in slices(batch, most=SLICE_BYTES):
                 given = [c for c in part.schema.names if c != "text"]
                 yield pa.RecordBatch.from_arrays(
                     [*[part.column(c) for c in given], *label(part.column("text"), shared.value, penalty)],

@@ -35,12 +35,17 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     padded = np.zeros(n_blocks * BLOCK, dtype=np.uint64)
     padded[:len(values)] = values
     table[:, :BLOCK] = padded.reshape(n_blocks, BLOCK)
+    # The largest width among the 1, 2, 4, ... ids from each place on; any other number of ids is covered by two of these.
+    widest = [np.frexp(table.astype(np.float64))[1].astype(np.uint8)]
+    while 2 << len(widest) <= 2 * BLOCK:
+        half = 1 << len(widest) - 1
+        widest.append(np.maximum(widest[-1][:, :-half], widest[-1][:, half:]))
     # For every place the first selector, the one with most ids, whose width holds all the ids from there on.
-    choice = np.full((n_blocks, BLOCK), ESCAPE, dtype=np.int64)
+    choice = np.full((n_blocks, BLOCK), ESCAPE, dtype=np.uint8)
     for s in range(ESCAPE - 1, -1, -1):
-        wide = np.cumsum(np.pad(table >> np.uint64(WIDTHS[s]) != 0, ((0, 0), (1, 0))), axis=1, dtype=np.int32)
-        fits = wide[:, COUNTS[s]:COUNTS[s] + BLOCK] == wide[:, :BLOCK]
-        choice[fits] = s
+        k = int(COUNTS[s]).bit_length() - 1
+        rest = COUNTS[s] - (1 << k)
+        choice[np.maximum(widest[k][:, :BLOCK], widest[k][:, rest:rest + BLOCK]) <= WIDTHS[s]] = s
     at, lengths = np.zeros(n_blocks, dtype=np.int64), np.full(n_blocks, BLOCK)
     if n_blocks:
         lengths[-1] = len(values) - (n_blocks - 1) * BLOCK
@@ -48,7 +53,7 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     active = np.arange(n_blocks)
     step = 0
     while len(active):
-        s = choice[active, at[active]]
+        s = choice[active, at[active]].astype(np.int64)
         rows.append(active)
         places.append(at[active])
         picked.append(s)
