@@ -1,9 +1,9 @@
 """Planning the chip export: scenes, grids, polygon-scene and polygon-cell matching.
 
 Matching never forms all polygon x scene or polygon x cell pairs: polygons
-and footprints are exploded to coarse grid keys and equi-joined, polygons
-meet only the cells of their own bounding box, and only then is the exact
-polygon-rectangle test applied.
+and footprints are exploded to coarse grid keys and equi-joined before the
+exact test, and cells are found by tracing a polygon's edges through the grid
+and filling the rows between them.
 """
 
 from __future__ import annotations
@@ -100,29 +100,66 @@ def first_scene(shapes: DataFrame, scenes: DataFrame) -> DataFrame:
     return best.select("objectid", F.col("_s.scene_id").alias("scene_id"), F.col("_s.acquired").alias("acquired"))
 
 
+def _explode_cells(df: DataFrame, name: str, low, high, count) -> DataFrame:
+    """Adds ``name``: every cell number from ``low`` - 1 to ``high`` + 1 that is in 0 to ``count`` - 1.
+
+    The margin of one covers rounding; exact tests follow.
+    """
+    first, last = F.greatest(low - 1, F.lit(0)).cast("int"), F.least(high + 1, count - 1).cast("int")
+    return df.where(first <= last).withColumn(name, F.explode(F.sequence(first, last)))
+
+
+def _traced_cells(passes: DataFrame, size: float) -> DataFrame:
+    """Cells that an edge meets, from (edge, row) pairs: only columns that the edge passes within the row are tried."""
+    e, x = F.col("e"), lambda y: F.col("e.ax") + (y - F.col("e.ay")) * (F.col("e.bx") - F.col("e.ax")) / (
+        F.col("e.by") - F.col("e.ay"))
+    left, right = F.least(e["ax"], e["bx"]), F.greatest(e["ax"], e["bx"])
+    _, bottom, _, top = cell_bounds(F.col("sxmin"), F.col("symax"), F.col("row"), F.lit(0), size)
+    at = [F.least(F.greatest(x(F.least(F.greatest(y, bottom), top)), left), right) for y in (e["ay"], e["by"])]
+    # Where an edge is all but level, its crossing with a row's border is uncertain: its whole width is tried.
+    level = F.abs(e["by"] - e["ay"]) < size * 1e-6
+    spans = passes.select("*", F.when(level, left).otherwise(F.least(*at)).alias("from"),
+                          F.when(level, right).otherwise(F.greatest(*at)).alias("to"))
+    column = lambda name: F.floor((F.col(name) - F.col("sxmin")) / size)
+    cells = _explode_cells(spans, "col", column("from"), column("to"), F.col("n_cols"))
+    return cells.where(G.edge_meets_rect(e, *cell_bounds(F.col("sxmin"), F.col("symax"), F.col("row"), F.col("col"), size)))
+
+
+def _filled_cells(passes: DataFrame, size: float) -> DataFrame:
+    """Cells whose lower left corner is inside by the even-odd rule: those between the 1st and 2nd crossing of the
+    row's lower border, the 3rd and 4th, and so on. A cell that no edge meets is inside wherever this corner is."""
+    a, b = (F.struct(F.col(f"e.{p}x").alias("x"), F.col(f"e.{p}y").alias("y")) for p in "ab")
+    y = F.col("symax") - (F.col("row") + 1) * F.lit(size)
+    crossing = (b["x"] - a["x"]) * (y - a["y"]) / (b["y"] - a["y"]) + a["x"]
+    keys = ["objectid", "scene_id", "sxmin", "symax", "n_cols", "row"]
+    rows = passes.where((a["y"] > y) != (b["y"] > y)).groupBy(*keys).agg(F.sort_array(F.collect_list(crossing)).alias("x"))
+    pairs = F.transform(F.sequence(F.lit(1), F.size("x") - 1, F.lit(2)), lambda i: F.struct(
+        F.element_at("x", i).alias("from"), F.element_at("x", i + 1).alias("to")))
+    spans = rows.where(F.size("x") > 1).select(*keys, F.inline(pairs))
+    column = lambda name: F.floor((F.col(name) - F.col("sxmin")) / size)
+    cells = _explode_cells(spans, "col", column("from"), column("to"), F.col("n_cols"))
+    corner = F.col("sxmin") + F.col("col") * F.lit(size)
+    return cells.where((corner >= F.col("from")) & (corner < F.col("to")))
+
+
 def draw_cells(shapes: DataFrame, first: DataFrame, scenes: DataFrame, size: float = CELL_SIZE) -> DataFrame:
-    """Cells of each polygon's first scene that the polygon itself meets."""
+    """Cells of each polygon's first scene that the polygon itself meets. ``shapes`` holds each polygon once.
+
+    Every edge is traced through the cells it passes, then every row of cells is filled between its edges, so the
+    work follows the edges plus the cells found, not their product.
+    """
     n_cols, n_rows = grid_shape(size)
     grids = scenes.select("scene_id", F.col("xmin").alias("sxmin"), F.col("ymax").alias("symax"),
                           n_cols.alias("n_cols"), n_rows.alias("n_rows"))
-    cand = first.select("objectid", "scene_id").join(shapes, "objectid").join(grids, "scene_id")
-    s = F.lit(size)
-    b = F.col("bbox")
-    c_lo = F.greatest(F.floor((b["xmin"] - F.col("sxmin")) / s) - 1, F.lit(0)).cast("int")
-    c_hi = F.least(F.floor((b["xmax"] - F.col("sxmin")) / s) + 1, F.col("n_cols") - 1).cast("int")
-    r_lo = F.greatest(F.floor((F.col("symax") - b["ymax"]) / s) - 1, F.lit(0)).cast("int")
-    r_hi = F.least(F.floor((F.col("symax") - b["ymin"]) / s) + 1, F.col("n_rows") - 1).cast("int")
-    cand = cand.select("*", c_lo.alias("c_lo"), c_hi.alias("c_hi"), r_lo.alias("r_lo"), r_hi.alias("r_hi")) \
-        .where((F.col("c_lo") <= F.col("c_hi")) & (F.col("r_lo") <= F.col("r_hi")))
-    cells = (cand.withColumn("row", F.explode(F.sequence("r_lo", "r_hi")))
-             .repartition("objectid", "row")
-             .withColumn("col", F.explode(F.sequence("c_lo", "c_hi"))))
+    edges = (first.select("objectid", "scene_id").join(shapes.select("objectid", "edges"), "objectid")
+             .join(grids, "scene_id").withColumn("e", F.explode("edges")).drop("edges"))
+    row = lambda y: F.floor((F.col("symax") - y) / size)
+    passes = _explode_cells(edges, "row", row(F.greatest("e.ay", "e.by")), row(F.least("e.ay", "e.by")), F.col("n_rows"))
+    keys = ["objectid", "scene_id", "sxmin", "symax", "n_cols", "row", "col"]
+    met = _traced_cells(passes, size).select(*keys).union(_filled_cells(passes, size).select(*keys)).distinct()
     x0, y0, x1, y1 = cell_bounds(F.col("sxmin"), F.col("symax"), F.col("row"), F.col("col"), size)
-    cells = cells.select("objectid", "scene_id", "edges",
-                         (F.col("row") * F.col("n_cols") + F.col("col")).cast("bigint").alias("cid"),
-                         x0.alias("xmin"), y0.alias("ymin"), x1.alias("xmax"), y1.alias("ymax"))
-    hit = cells.where(G.polygon_meets_rect(F.col("edges"), F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax")))
-    return hit.select("objectid", "scene_id", "cid", "xmin", "ymin", "xmax", "ymax")
+    return met.select("objectid", "scene_id", (F.col("row") * F.col("n_cols") + F.col("col")).cast("bigint").alias("cid"),
+                      x0.alias("xmin"), y0.alias("ymin"), x1.alias("xmax"), y1.alias("ymax"))
 
 
 def chip_manifest(cells: DataFrame, first: DataFrame, epsg: int = GRID_EPSG) -> DataFrame:

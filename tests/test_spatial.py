@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import math
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -182,6 +183,28 @@ def test_hole_and_touching_cells(spark):
     assert cid(60, 20) not in cells            # outside
 
 
+def test_cells_of_random_polygons_match_brute_force(spark):
+    # Invented rings on whole and half cell borders: level, upright and crossing edges, holes, parts beyond the grid.
+    rng = random.Random(4)
+    polygons = {}
+    for oid in range(60):
+        count = 1 if oid % 3 else 2
+        rings = [[(rng.randrange(-6, 27) * 5.0, rng.randrange(-6, 27) * 5.0) for _ in range(rng.randrange(3, 8))]
+                 for _ in range(count)]
+        polygons[oid] = [r + r[:1] for r in rings]
+    rows = [(oid, [[[{"x": x, "y": y} for x, y in r] for r in rings]]) for oid, rings in polygons.items()]
+    shapes = ops.polygon_shapes(spark.createDataFrame(
+        rows, "objectid long, parts array<array<array<struct<x:double,y:double>>>>"))
+    scenes = spark.createDataFrame([("s", 0.0, 0.0, 100.0, 100.0)],
+                                   "scene_id string, xmin double, ymin double, xmax double, ymax double")
+    first = shapes.select("objectid", F.lit("s").alias("scene_id"))
+    cells = [(r.objectid, r.cid) for r in ops.draw_cells(shapes, first, scenes, size=10.0).collect()]
+    want = {(oid, row * 10 + col) for oid, rings in polygons.items() for row in range(10) for col in range(10)
+            if meets(rings, col * 10.0, 90.0 - row * 10, col * 10.0 + 10, 100.0 - row * 10)}
+    assert len(cells) == len(set(cells))
+    assert set(cells) == want
+
+
 def test_features_roundtrip(spark, sf):
     got = {r.objectid: r for r in spatial.draw_features_roundtrip(spark, sf).collect()}
     rows = _draws(sf)
