@@ -1,16 +1,18 @@
 """The linear chip classifier: scoring, gradient steps and mini-batch training.
 
 Weights are a row-major (classes x (features + 1)) array; the last column is
-the bias. Scoring and single gradient steps are Spark expressions. Training
-runs a few epochs per job: rows are dealt to shards at random; in each epoch a
-shard takes its rows in the order of the epoch's weighted draw, cuts them into
-batches and runs plain SGD over them (``applyInPandas``); and the weights that
-the shards have after each epoch are averaged by rows (Zinkevich et al., 2010).
-With one shard this is sequential mini-batch SGD. Band means don't change when a chip is flipped, so training
-draws no flips. The shard count follows the number of training rows, so no
-task holds more than about ``ROWS_PER_SHARD`` rows however large the data
-grows. Results depend only on the data, the configuration and the shard count,
-never on the cluster.
+the bias. Scoring and single gradient steps are Spark expressions. For training,
+rows are dealt to shards once and stored, one partition per shard. In each epoch
+a shard takes its rows in the order of the epoch's weighted draw, cuts them into
+batches and runs plain SGD over them, without a shuffle; then the shards'
+weights are averaged by rows (Zinkevich et al., 2010). With one shard this is
+sequential mini-batch SGD. A shard takes fewer steps than one that holds all
+rows, so the mean may stop short: longer steps in its direction are tried too,
+and the one with the smallest training loss is kept. Band means don't change
+when a chip is flipped, so training draws no flips. The shard count follows the
+number of training rows, so no task holds more than about ``ROWS_PER_SHARD``
+rows however large the data grows. Results depend only on the data, the
+configuration and the shard count, never on the cluster.
 """
 
 from __future__ import annotations
@@ -70,15 +72,16 @@ def shard_count(n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
 
 @dataclass(frozen=True)
 class Settings:
-    """What an experiment's next epochs start from: stored weights (for raw features), step sizes, and the weight of
-    each class in each of these epochs (None: all alike)."""
+    """What an experiment's next epoch starts from: stored weights (for raw features), step sizes, the seed of its
+    draws, and the weight of each class in this epoch (None: all alike)."""
 
     weights: list[float]
     n_classes: int
     learning_rate: float
     weight_decay: float
     batch_size: int
-    class_weights: list[list[float]] | None = None
+    seed: int
+    class_weights: list[float] | None = None
 
 
 @dataclass(frozen=True)
@@ -106,18 +109,15 @@ class Scaling:
         return np.hstack([raw, w[:, -1:] - raw @ self.centre[:, None]])
 
 
-def assign_shards(rows: DataFrame, epochs: list[int], shards: int) -> DataFrame:
-    """Per experiment: each row's random numbers ``_u`` for the weighted draws of some epochs, and its shard.
-
-    ``rows`` holds experiment, seed and the row columns. The shard comes from a random number of its own.
-    """
+def deal(rows: DataFrame, shards: int) -> DataFrame:
+    """``rows`` dealt to shards at random, a partition for each. Store the result: every epoch reads it."""
     keys = [F.col(k) for k in ROW_KEYS]
-    shard = uniform_bucket(uniform(F.col("seed"), F.lit(epochs[0]), F.lit("shard"), *keys), shards)
-    draws = F.array(*[uniform(F.col("seed"), F.lit(e), *keys) for e in epochs])
-    return rows.withColumns({"_u": draws, "shard": shard})
+    shard = uniform_bucket(uniform(F.lit("shard"), *keys), shards).cast("int")
+    return (rows.select(*ROW_KEYS, "label_id", "features", shard.alias("shard")).repartitionById(shards, "shard")
+            .sortWithinPartitions(*ROW_KEYS))
 
 
-SHARD_SCHEMA = "experiment string, shard int, epoch int, n_rows long, weights array<double>"
+SHARD_SCHEMA = "experiment string, shard int, n_rows long, weights array<double>"
 
 
 def softmax_rows(z: np.ndarray) -> np.ndarray:
@@ -126,60 +126,75 @@ def softmax_rows(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def sgd_shard_fn(settings: dict[str, Settings], scaling: Scaling, epochs: list[int]):
-    """A function for ``applyInPandas``: SGD over one shard's rows, epoch after epoch, each in the order of its own
-    draw and cut into consecutive batches (the last may be short). Rows of heavier classes tend to come first."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        experiment, shard = pdf["experiment"].iloc[0], int(pdf["shard"].iloc[0])
-        s = settings[experiment]
-        w = scaling.from_raw(np.array(s.weights, dtype=np.float64).reshape(s.n_classes, WIDTH))
-        # Equal random numbers are taken in the order of the rows' keys.
-        pdf = pdf.sort_values(list(ROW_KEYS))
-        x, y = scaling.features(np.vstack(pdf["features"])), pdf["label_id"].to_numpy()
-        out = []
-        for i, (epoch, u) in enumerate(zip(epochs, np.vstack(pdf["_u"]).T)):
-            drawn = -np.log(u)
+def sgd_shard_fn(settings: dict[str, Settings], seeds: list[int], scaling: Scaling):
+    """A function for ``mapInPandas``: for each experiment, SGD over one shard's rows in the order of the epoch's draw,
+    cut into consecutive batches (the last may be short). Rows of heavier classes tend to come first."""
+    def run(batches):
+        parts = [(b["shard"].iloc[0], np.vstack(b["features"]), b["label_id"].to_numpy(), np.vstack(b["_u"]))
+                 for b in batches if len(b)]
+        if not parts:
+            return
+        x, y, u = (np.concatenate(column) for column in list(zip(*parts))[1:])
+        x, out = scaling.features(x), []
+        for experiment, s in settings.items():
+            w = scaling.from_raw(np.array(s.weights, dtype=np.float64).reshape(s.n_classes, WIDTH))
+            drawn = -np.log(u[:, seeds.index(s.seed)])
             if s.class_weights is not None:
                 # A class may weigh so little that its weight is zero: its rows come last.
-                drawn /= np.maximum(np.array(s.class_weights[i])[y], np.finfo(float).tiny)
+                drawn /= np.maximum(np.array(s.class_weights)[y], np.finfo(float).tiny)
+            # Rows come in the order of their keys, which decides between equal random numbers.
             order = np.argsort(drawn, kind="stable")
             for batch in np.split(order, np.arange(s.batch_size, len(order), s.batch_size)):
                 p = softmax_rows(x[batch] @ w.T)
                 p[np.arange(len(batch)), y[batch]] -= 1.0
                 w = w - s.learning_rate * (p.T @ x[batch] / len(batch) + s.weight_decay * w)
-            out.append((experiment, shard, epoch, len(pdf), scaling.to_raw(w).reshape(-1).tolist()))
-        return pd.DataFrame(out, columns=["experiment", "shard", "epoch", "n_rows", "weights"])
+            out.append((experiment, int(parts[0][0]), len(x), scaling.to_raw(w).reshape(-1).tolist()))
+        yield pd.DataFrame(out, columns=["experiment", "shard", "n_rows", "weights"])
     return run
 
 
-def train_epochs(rows: DataFrame, settings: dict[str, Settings], scaling: Scaling, epochs: list[int],
-                 shards: int) -> dict[tuple[str, int], list[float]]:
-    """Some epochs for every experiment in ``rows``, in one shuffle; the weights after each (experiment, epoch)."""
-    dealt = assign_shards(rows, epochs, shards).select("experiment", "shard", "_u", *ROW_KEYS, "label_id", "features")
-    found = dealt.groupBy("experiment", "shard").applyInPandas(sgd_shard_fn(settings, scaling, epochs), SHARD_SCHEMA)
-    merged: dict[tuple[str, int], list] = {}
-    for r in sorted(found.collect(), key=lambda r: (r.experiment, r.epoch, r.shard)):
-        merged.setdefault((r.experiment, r.epoch), []).append((r.n_rows, np.array(r.weights)))
-    return {key: (sum(n * w for n, w in parts) / sum(n for n, _ in parts)).tolist() for key, parts in merged.items()}
+def train_epoch(dealt: DataFrame, settings: dict[str, Settings], scaling: Scaling, epoch: int) -> dict[str, np.ndarray]:
+    """One epoch for every experiment in ``settings`` over stored rows of ``deal``: the shards' mean weights."""
+    seeds = sorted({s.seed for s in settings.values()})
+    keys = [F.col(k) for k in ROW_KEYS]
+    draws = F.array(*[uniform(F.lit(seed), F.lit(epoch), *keys) for seed in seeds])
+    found = dealt.select("shard", "label_id", "features", draws.alias("_u")).mapInPandas(
+        sgd_shard_fn(settings, seeds, scaling), SHARD_SCHEMA)
+    merged: dict[str, list] = {}
+    for r in sorted(found.collect(), key=lambda r: (r.experiment, r.shard)):
+        merged.setdefault(r.experiment, []).append((r.n_rows, np.array(r.weights)))
+    return {name: sum(n * w for n, w in parts) / sum(n for n, _ in parts) for name, parts in merged.items()}
+
+
+def longer_steps(start: list[float], mean: np.ndarray, shards: int) -> list[list[float]]:
+    """``mean`` and the points 2, 4, ... up to ``shards`` times as far from ``start``. All steps of an epoch in a row
+    would go at most about ``shards`` times as far as each shard does."""
+    factors = [1]
+    while factors[-1] < shards:
+        factors.append(min(2 * factors[-1], shards))
+    return [(np.array(start) + f * (mean - np.array(start))).tolist() if f > 1 else mean.tolist() for f in factors]
 
 
 def split_metrics(rows: DataFrame, weights: dict[tuple[str, int], list[float]]) -> dict:
-    """Mean cross-entropy and accuracy per (experiment, epoch, split), all from one pass over ``rows``."""
+    """Mean cross-entropy and accuracy per (experiment, choice, split), all from one pass over ``rows``.
+
+    ``weights`` holds those of each (experiment, choice).
+    """
     def run(batches):
         for pdf in batches:
             out = []
             for split, part in pdf.groupby("split"):
                 x = np.hstack([np.vstack(part["features"]), np.ones((len(part), 1))])
                 y, each = part["label_id"].to_numpy(), np.arange(len(part))
-                for (experiment, epoch), w in weights.items():
+                for (experiment, choice), w in weights.items():
                     z = x @ np.reshape(w, (-1, WIDTH)).T
                     z -= z.max(axis=1, keepdims=True)
                     loss = np.log(np.exp(z).sum(axis=1)) - z[each, y]
-                    out.append((experiment, epoch, split, len(part), loss.sum(), (z.argmax(axis=1) == y).sum()))
-            yield pd.DataFrame(out, columns=["experiment", "epoch", "split", "n", "loss", "right"])
+                    out.append((experiment, choice, split, len(part), loss.sum(), (z.argmax(axis=1) == y).sum()))
+            yield pd.DataFrame(out, columns=["experiment", "choice", "split", "n", "loss", "right"])
 
     sums = rows.select("split", "label_id", "features").mapInPandas(
-        run, "experiment string, epoch int, split string, n long, loss double, right long")
-    means = sums.groupBy("experiment", "epoch", "split").agg(
+        run, "experiment string, choice int, split string, n long, loss double, right long")
+    means = sums.groupBy("experiment", "choice", "split").agg(
         (F.sum("loss") / F.sum("n")).alias("loss"), (F.sum("right") / F.sum("n")).alias("oa"))
-    return {(r.experiment, r.epoch, r.split): (r.loss, r.oa) for r in means.collect()}
+    return {(r.experiment, r.choice, r.split): (r.loss, r.oa) for r in means.collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,6 @@ EXP = "experiment"
 # The learning-rate by batch-size grid of the sweep.
 SWEEP_LEARNING_RATES = (1e-2, 1e-3, 1e-4, 1e-5)
 SWEEP_BATCH_SIZES = (8, 14)
-# Epochs that one training job runs before shard weights are averaged and checkpoints written.
-EPOCHS_PER_JOB = 10
 
 
 def _features(t: Tables) -> DataFrame:
@@ -111,19 +110,20 @@ def has_training_rows(base: DataFrame) -> bool:
     return base.where(F.col("split") == "train").limit(1).count() > 0
 
 
-def class_weights(priors: DataFrame, epochs: list[int], n_classes: int) -> list[list[float]]:
+def class_weights(priors: DataFrame, epochs: range, n_classes: int) -> dict[int, list[float]]:
     """Curriculum weights of the classes in each epoch; the curriculum counts from FIRST_CURRICULUM_EPOCH."""
     ahead = sampling_ops.FIRST_CURRICULUM_EPOCH - 1
     weights = reduce(DataFrame.unionByName, [sampling_ops.curriculum_weights(priors, e + ahead) for e in epochs])
     found = {(r["epoch"] - ahead, r["label"]): r["weight"] for r in weights.collect()}
-    return [[found.get((e, i), 0.0) for i in range(n_classes)] for e in epochs]
+    return {e: [found.get((e, i), 0.0) for i in range(n_classes)] for e in epochs}
 
 
 def train_configs(spark: SparkSession, base: DataFrame, configs: list[dict], cs: CheckpointStore,
                   epochs: int | None = None, shards: int | None = None) -> list[dict]:
     """Train each configuration from its resume point, with a checkpoint of every epoch.
 
-    Epochs are trained, scored and stored ``EPOCHS_PER_JOB`` at a time: a stopped run repeats no more than these.
+    The training rows are dealt to their shards and stored once, so an epoch shuffles none of them. Its record is
+    written before the next one starts: a stopped run repeats only the epoch it was in.
 
     Configs share the training rows (same target and classes). Each trains from
     ``last_epoch + 1`` of its stored records up to its ``num_epochs``; at most
@@ -144,47 +144,46 @@ def train_configs(spark: SparkSession, base: DataFrame, configs: list[dict], cs:
             state[c[EXP]]["weights"] = [0.0] * size
         elif len(weights) != size:
             raise ValueError(f"experiment {c[EXP]!r}: the stored weights are not those of its classes")
-    settings_rows = [(c[EXP], int(c["seed"])) for c in configs]
-    cfg = spark.createDataFrame(settings_rows, "experiment string, seed long").coalesce(1)
     train_rows = base.where(F.col("split") == "train")
-    train = train_rows.crossJoin(F.broadcast(cfg))
     scaling = model.Scaling.fit(train_rows)
     counts = train_rows.groupBy(F.col("label_id").alias("label")).agg(F.count("*").alias("n")).collect()
     n_train = sum(r["n"] for r in counts)
     priors = spark.createDataFrame([(r["label"], r["n"] / n_train) for r in counts], "label int, share double")
     if shards is None:
         shards = model.shard_count(n_train)
+    dealt = common.materialize(model.deal(train_rows, shards))
     by_name = {c[EXP]: c for c in configs}
     last = {}
     for n in names:
         goal = by_name[n]["num_epochs"]
         last[n] = goal if epochs is None else min(goal, state[n]["epoch"] + epochs)
+    missing = (float("nan"), float("nan"))
+    curriculum = {}
+    if any(c.get("curriculum") for c in configs):
+        todo = range(min(s["epoch"] for s in state.values()) + 1, max(last.values()) + 1)
+        curriculum = class_weights(priors, todo, max(len(c["class_names"]) for c in configs)) if todo else {}
     trained = []
-    while True:
-        todo = [n for n in names if state[n]["epoch"] < last[n]]
-        if not todo:
-            break
-        done = min(state[n]["epoch"] for n in todo)
-        active = [n for n in todo if state[n]["epoch"] == done]
-        # All active experiments train the same epochs; those with later ones to come go on in the next job.
-        block = list(range(done + 1, min(done + EPOCHS_PER_JOB, *[last[n] for n in active]) + 1))
-        settings = {}
-        for n in active:
-            c = by_name[n]
-            k = len(c["class_names"])
-            settings[n] = model.Settings(
-                state[n]["weights"], k, float(c["learning_rate"]), float(c["weight_decay"]), int(c["batch_size"]),
-                class_weights(priors, block, k) if c.get("curriculum") else None)
-        new = model.train_epochs(train.where(F.col(EXP).isin(active)), settings, scaling, block, shards)
-        scores = model.split_metrics(base, new)
+    while todo := [n for n in names if state[n]["epoch"] < last[n]]:
+        epoch = min(state[n]["epoch"] for n in todo) + 1
+        active = [n for n in todo if state[n]["epoch"] == epoch - 1]
+        settings = {n: model.Settings(
+            state[n]["weights"], len(c["class_names"]), float(c["learning_rate"]), float(c["weight_decay"]),
+            int(c["batch_size"]), int(c["seed"]), curriculum[epoch] if c.get("curriculum") else None)
+            for n, c in by_name.items() if n in active}
+        means = model.train_epoch(dealt, settings, scaling, epoch)
+        choices = {(n, i): w for n, mean in means.items()
+                   for i, w in enumerate(model.longer_steps(state[n]["weights"], mean, shards))}
+        scores = model.split_metrics(base, choices)
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        missing = (float("nan"), float("nan"))
         rows = []
-        for (n, epoch), weights in new.items():
-            (lt, ot), (lv, ov) = (scores.get((n, epoch, split), missing) for split in ("train", "val"))
-            rows.append((n, epoch, lt, lv, ot, ov, weights, now))
+        for n in means:
+            # Steps that lead to no finite loss are never chosen over one that does.
+            losses = {i: scores[(n, i, "train")][0] for name, i in choices if name == n}
+            best = min(losses, key=lambda i: (not math.isfinite(losses[i]), losses[i] if math.isfinite(losses[i]) else 0, i))
+            (lt, ot), (lv, ov) = (scores.get((n, best, split), missing) for split in ("train", "val"))
+            rows.append((n, epoch, lt, lv, ot, ov, choices[(n, best)], now))
             trained.append(dict(zip((EXP, "epoch", "loss_train", "loss_val", "oa_train", "oa_val"), rows[-1])))
-            state[n] = {"epoch": epoch, "weights": weights}
+            state[n] = {"epoch": epoch, "weights": choices[(n, best)]}
         cs.append(spark.createDataFrame(rows, "experiment string, epoch int, loss_train double, loss_val double, "
                                               "oa_train double, oa_val double, weights array<double>, "
                                               "saved_at timestamp"))

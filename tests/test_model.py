@@ -142,17 +142,64 @@ def test_curriculum_orders_rows_by_class_weight(spark, tmp_path):
     assert cs.records().first()["weights"] == pytest.approx(want.reshape(-1).tolist(), abs=1e-10)
 
 
-def test_sharded_epoch_is_row_weighted_mean_of_shard_sgd(spark, tmp_path):
+def test_sharded_epoch_steps_along_the_row_weighted_mean_of_shard_sgd(spark, tmp_path):
     base = _toy_rows(spark)
     cs = CheckpointStore(spark, str(tmp_path / "avg"))
     model_jobs.train_configs(spark, base, [_config("m", batch_size=3, num_epochs=1, learning_rate=0.3)], cs, shards=3)
     train = [r for r in base.collect() if r.split == "train"]
     parts = []
     for shard in range(3):
-        rows = [r for r in train if min(int(_uniform(5, 1, "shard", r.file_path, r.label, r.copy) * 3), 2) == shard]
+        rows = [r for r in train if min(int(_uniform("shard", r.file_path, r.label, r.copy) * 3), 2) == shard]
         parts.append((len(rows), _sgd(rows, train, 0.3, 3)))
-    want = sum(n * w for n, w in parts) / sum(n for n, _ in parts)
-    assert cs.records().first()["weights"] == pytest.approx(want.reshape(-1).tolist(), abs=1e-10)
+    mean = sum(n * w for n, w in parts) / sum(n for n, _ in parts)
+    x = np.array([[*r.features, 1.0] for r in train])
+    loss = lambda w: -np.log(_softmax(x @ w.T)[np.arange(len(x)), [r.label_id for r in train]]).mean()
+    want = min((mean, 2 * mean, 3 * mean), key=loss)
+    got = cs.records().first()
+    assert got.weights == pytest.approx(want.reshape(-1).tolist(), abs=1e-10)
+    assert got.loss_train == pytest.approx(loss(want))
+
+
+def _noisy_rows(spark, n):
+    # Made-up band means of three classes that overlap.
+    rng = np.random.default_rng(8)
+    y = rng.choice(3, n)
+    x = np.eye(3, 4)[y] * 0.3 + rng.normal(size=(n, 4)) * 0.2
+    rows = [(f"{i}.npy", f"c{k}", 1, int(k), "train" if i % 4 else "val", f.tolist()) for i, (k, f) in enumerate(zip(y, x))]
+    return spark.createDataFrame(rows, _toy_rows(spark).schema).checkpoint()
+
+
+def test_loss_of_many_shards_is_close_to_that_of_one(spark, tmp_path):
+    base = _noisy_rows(spark, 3000)
+    loss = {}
+    for shards in (1, 3, 10):
+        out = model_jobs.train_configs(spark, base, [_config("l", learning_rate=0.002, batch_size=8, num_epochs=4)],
+                                       CheckpointStore(spark, str(tmp_path / str(shards))), shards=shards)
+        loss[shards] = out[-1]["loss_val"]
+    assert loss[3] < 1.02 * loss[1] and loss[10] < 1.02 * loss[1]
+
+
+def test_stopped_run_resumes_after_its_last_whole_epoch(spark, tmp_path, monkeypatch):
+    base = _toy_rows(spark)
+    cs = CheckpointStore(spark, str(tmp_path / "stopped"))
+    train = model.train_epoch
+
+    def stops_in_third(dealt, settings, scaling, epoch):
+        if epoch == 3:
+            raise KeyboardInterrupt
+        return train(dealt, settings, scaling, epoch)
+
+    monkeypatch.setattr(model, "train_epoch", stops_in_third)
+    with pytest.raises(KeyboardInterrupt):
+        model_jobs.train_configs(spark, base, [_config("k", batch_size=8)], cs, shards=3)
+    assert sorted(r.epoch for r in cs.records().collect()) == [1, 2]
+    monkeypatch.undo()
+    assert [r["epoch"] for r in model_jobs.train_configs(spark, base, [_config("k", batch_size=8)], cs, shards=3)] == [3, 4]
+    whole = CheckpointStore(spark, str(tmp_path / "unbroken"))
+    model_jobs.train_configs(spark, base, [_config("k", batch_size=8)], whole, shards=3)
+    want = {r.epoch: r.weights for r in whole.records().collect()}
+    for r in cs.records().collect():
+        assert r.weights == pytest.approx(want[r.epoch], abs=1e-10)
 
 
 def test_training_beats_the_most_frequent_class(spark, tmp_path):
