@@ -8,6 +8,7 @@ import hashlib
 import math
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +79,10 @@ def gradient_step(spark: SparkSession, folder: str, experiment: str | None = Non
 # Training
 
 
+TRAINED_SCHEMA = "experiment string, epoch int, loss_train double, loss_val double, oa_train double, oa_val double"
+RECORD_SCHEMA = TRAINED_SCHEMA + ", weights array<double>, saved_at timestamp"
+
+
 def folder_key(folder: str) -> str:
     return hashlib.md5(folder.encode()).hexdigest()[:10]
 
@@ -184,15 +189,12 @@ def train_configs(spark: SparkSession, base: DataFrame, configs: list[dict], cs:
             rows.append((n, epoch, lt, lv, ot, ov, choices[(n, best)], now))
             trained.append(dict(zip((EXP, "epoch", "loss_train", "loss_val", "oa_train", "oa_val"), rows[-1])))
             state[n] = {"epoch": epoch, "weights": choices[(n, best)]}
-        cs.append(spark.createDataFrame(rows, "experiment string, epoch int, loss_train double, loss_val double, "
-                                              "oa_train double, oa_val double, weights array<double>, "
-                                              "saved_at timestamp"))
+        # An Arrow table becomes part of the plan, so that writing a few records starts no Python worker.
+        cs.append(spark.createDataFrame(pa.Table.from_arrays([pa.array(column) for column in zip(*rows)],
+                                                             names=checkpoints.LOG_COLUMNS), RECORD_SCHEMA))
     return trained
 
 
-TRAINED_SCHEMA = "experiment string, epoch int, loss_train double, loss_val double, oa_train double, oa_val double"
-
-
 def default_store(t: Tables, name: str, settings: object = None) -> CheckpointStore:
     """The store that a rerun resumes from: one for each state of the input files and each group of settings."""
     return CheckpointStore(t.spark, common.table_path(
