@@ -1,6 +1,7 @@
 """Exact token ids of the ``tokenizers`` library, at less cost.
 
-Plain byte-level BPE, whose ids follow the order of its merges, is the model that ``tiktoken`` runs faster. Other
+Plain byte-level BPE, whose ids follow the order of its merges, is the model that ``tiktoken`` runs faster. It also runs
+BPE with word ends: a zero byte after each word stands for its end, and merging it with the word's last byte comes first. Other
 tokenizers that split a text before every space that a visible character follows give the same ids for the pieces as for
 the whole text, so a piece's ids are kept and reused.
 """
@@ -13,12 +14,17 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 KEPT_PIECES = 500_000
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CUT = re.compile(r" (?=\S)")
+# Characters outside of white space, ASCII, and letters and signs of Latin, Greek, Cyrillic, Arabic, Chinese, Japanese and
+# Korean. Libraries agree on the class and the lower case of those listed, and normalizers leave them as they are.
+UNSURE = re.compile("[^\t-\r -~\xa0-\u012f\u0131-\u017e\u0391-\u03a1\u03a4-\u03a9\u03b1-\u03c9\u0400-\u0481\u0621-\u063a\u0641-\u064a"
+                    "\u2010-\u2027\u3001-\u3003\u3041-\u3096\u30a1-\u30fc\u4e00-\u9fa5\uac00-\ud7a3\uff01-\uff5e]")
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -53,6 +59,34 @@ def _ranked_encoding(parsed: dict):
     return tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _word_end_encoding(parsed: dict):
+    """A ``tiktoken`` encoding of words that each end with a zero byte, and the function that lists a text's words; or
+    None if the tokenizer isn't BPE with word ends, in merge order, over lower-case matches of a pattern."""
+    model, steps = parsed["model"], (parsed.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    kinds = [x.get("type") for x in (parsed.get("normalizer") or {}).get("normalizers", [])]
+    end = model.get("end_of_word_suffix")
+    fits = (model.get("type") == "BPE" and end and kinds == ["NFC", "Replace", "Lowercase"]
+            and [x.get("type") for x in steps] == ["Split", "ByteLevel"] and steps[0].get("behavior") == "Removed"
+            and steps[0].get("invert") and not steps[1].get("use_regex") and not steps[1].get("add_prefix_space")
+            and parsed["normalizer"]["normalizers"][1] == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+            and not any(model.get(x) for x in ("continuing_subword_prefix", "dropout", "ignore_merges")))
+    if not fits:
+        return None
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    if [model["vocab"].get(x) for x in merged] != list(range(512, 512 + len(merged))):
+        return None
+    import tiktoken
+
+    value = _byte_characters()
+    added = {x["content"] for x in parsed.get("added_tokens", [])}
+    ranks = {bytes(value[c] for c in token.removesuffix(end)) + b"\0" * token.endswith(end): k
+             for token, k in model["vocab"].items() if token not in added}
+    if len(ranks) < len(model["vocab"]) - len(added):
+        return None
+    encoding = tiktoken.Encoding("word ends", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+    return encoding, regex.compile(steps[0]["pattern"]["Regex"]).findall
+
+
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes, as the library gives them for whole texts."""
 
@@ -67,6 +101,7 @@ class Encoder:
         self.specials = [x["content"] for x in parsed.get("added_tokens", [])]
         self.special = re.compile("|".join(f"(?:{re.escape(x)})" for x in self.specials)) if self.specials else None
         self.ranked = _ranked_encoding(parsed)
+        self.word_ends = _word_end_encoding(parsed)
         self.by_piece = self._splits_at_spaces(parsed)
         self.lowers = any(x.get("type") == "Lowercase" for x in (parsed.get("normalizer") or {}).get("normalizers", []))
         self.kept: dict[str, bytes] = {}
@@ -92,7 +127,19 @@ class Encoder:
         data = ids.tobytes()
         return [data[4 * a + 4:4 * b] for a, b in zip([-1, *ends], ends)]
 
+    def _by_words(self, text: str) -> bytes:
+        encoding, words = self.word_ends
+        found = words(text.lower())
+        return encoding.encode_to_numpy("\0".join([*found, ""]), disallowed_special=()).astype("<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
+        if not self.word_ends:
+            return self._encode(texts)
+        sure = [not UNSURE.search(t) and not (self.special and self.special.search(t)) for t in texts]
+        rest = iter(self._encode([t for t, plain in zip(texts, sure) if not plain]))
+        return [self._by_words(t) if plain else next(rest) for t, plain in zip(texts, sure)]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         if self.ranked:
             return [self._whole([t])[0] if self.special and self.special.search(t) else
                     self.ranked.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() for t in texts]
