@@ -3,13 +3,14 @@
 Documents are encoded and, where longer than a sequence, cut into pieces. Pieces are dealt into blocks of
 bounded size; several islands evolve packings of the same block. A packing is a list of bins. Crossover puts
 the well-filled bins of one parent into the other, removes bins that hold the same pieces, and places the
-displaced pieces by best fit. After each epoch every island receives its neighbours' best packings.
+displaced pieces by best fit. The first packings place pieces in random order; crossover closes their gaps. After each epoch every island receives its neighbours' best packings.
 """
 
 from __future__ import annotations
 
 import random
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -55,14 +56,14 @@ class Packer:
         self.lengths, self.capacity, self.rng = lengths, capacity, rng
 
     def best_fit(self, bins: list[list[int]], items: list[int]) -> list[list[int]]:
-        """``bins`` with ``items`` added, longest first, each into the fullest bin that still takes it."""
+        """``bins`` with ``items`` added in their order, each into the fullest bin that still takes it."""
         by_room: list[list[int]] = [[] for _ in range(self.capacity + 1)]
         open_rooms = 0  # bit r is set where a bin with room r exists
         for b, held in enumerate(bins):
             room = self.capacity - sum(map(self.lengths.__getitem__, held))
             by_room[room].append(b)
             open_rooms |= 1 << room
-        for item in sorted(items, key=self.lengths.__getitem__, reverse=True):
+        for item in items:
             n = self.lengths[item]
             fits = open_rooms >> n
             if fits:
@@ -85,15 +86,18 @@ class Packer:
         """Fewer bins are better; among equals, squared fills prefer full bins beside nearly empty ones."""
         return -len(bins), sum(self.fill(b) ** 2 for b in bins)
 
+    def longest_first(self, items: Iterable[int]) -> list[int]:
+        return sorted(items, key=self.lengths.__getitem__, reverse=True)
+
     def first(self) -> list[list[int]]:
-        """A packing by best fit after a random tenth of the items opened bins of their own in random order."""
+        """A packing by best fit of the items in random order."""
         order = list(range(len(self.lengths)))
         self.rng.shuffle(order)
-        return self.best_fit(self.best_fit([], order[:len(order) // 10]), order[len(order) // 10:])
+        return self.best_fit([], order)
 
     def cross(self, a: list[list[int]], b: list[list[int]]) -> list[list[int]]:
         """``b`` with a random half of ``a``'s well-filled bins injected whole."""
-        full = [held for held in a if self.fill(held) >= 0.98 * self.capacity]
+        full = [held for held in a if self.fill(held) >= 0.999 * self.capacity]
         injected = [list(held) for held in full if self.rng.random() < 0.5]
         taken = {x for held in injected for x in held}
         kept, displaced = [], []
@@ -102,11 +106,11 @@ class Packer:
                 kept.append(list(held))
             else:
                 displaced += [x for x in held if x not in taken]
-        # The emptiest bins are dissolved too, which gives best fit a chance to save one.
+        # The emptiest quarter is dissolved too: best fit needs short pieces to close the gaps that long ones leave.
         kept.sort(key=self.fill)
-        for held in kept[:len(kept) // 20]:
+        for held in kept[:len(kept) // 4]:
             displaced += held
-        return self.best_fit(injected + kept[len(kept) // 20:], displaced)
+        return self.best_fit(injected + kept[len(kept) // 4:], self.longest_first(displaced))
 
     def evolve(self, population: list[list[list[int]]], generations: int) -> list[list[list[int]]]:
         """The population after so many crossovers, best packing first; a child replaces the worst if it is better."""
@@ -140,7 +144,7 @@ def _bins(numbers: list[int]) -> list[list[int]]:
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, block_pieces: int = 4096,
-         islands: int = 2, epochs: int = 2, generations: int = 4, id_col: str = "doc_id",
+         islands: int = 2, epochs: int = 2, generations: int = 16, id_col: str = "doc_id",
          text_col: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) of every piece of every row.
 
@@ -165,7 +169,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
                 packer = Packer(row["lengths"], capacity, rng)
                 population = [_bins(x) for x in row["elites"] or []]
                 while len(population) < 3:
-                    population.append(packer.first() if population else packer.best_fit([], range(len(row["lengths"]))))
+                    population.append(packer.first())
                 best = packer.evolve(population, generations)[:2]
                 out.append([_numbers(x, len(row["lengths"])) for x in best])
             yield pa.RecordBatch.from_arrays(

@@ -1,6 +1,7 @@
 """Each operator against a brute-force version or an exact round trip, on small rows with odd ones among them."""
 
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from chiplab.llm import (language_id, language_model, near_duplicates, neighbour_graph, packing, product_search,
+from chiplab.llm import (encoding, language_id, language_model, near_duplicates, neighbour_graph, packing, product_search,
                          sharding, source_mixing, token_counts, token_files)
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -87,6 +88,30 @@ def test_packing_places_every_id_once(docs, empty):
     assert packing.pack(empty, tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_crossover_closes_the_gaps_of_random_packings():
+    rng = random.Random(3)
+    lengths = [min(2047, int(rng.lognormvariate(5.5, 1)) + 1) for _ in range(1500)]
+    packer = packing.Packer(lengths, 2048, rng)
+    first = [packer.first() for _ in range(3)]
+    best = packer.evolve(first, 40)[0]
+    assert sorted(x for held in best for x in held) == list(range(1500))
+    assert all(packer.fill(held) <= 2048 for held in best)
+    by_length = packer.best_fit([], packer.longest_first(range(1500)))
+    assert len(best) <= len(by_length) < min(map(len, first))
+
+
+def test_word_end_tokens_are_the_librarys():
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = encoding.Encoder(file.read())
+    assert encoder.word_ends
+    library, rng = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), random.Random(5)
+    # Made-up strings: contractions, white space, accents, other scripts, and characters that the faster way leaves out.
+    texts = ["".join(rng.choice("ab S'sTtredvml019.,-_\n\t <|>é߲ªÀ中文。かなЖя한\x1c\0İKΣe\u0301") for _ in range(rng.randrange(40)))
+             for _ in range(4000)] + ["", " ", "<|endoftext|>", "x" * 5000]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+    assert got == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def components_by_brute_force(rows, size, percent):
     sets = []
     for _, text in rows:
