@@ -2,12 +2,15 @@
 
 Validation is written in Spark's binary and string functions. Byte-level
 array work (normalizing, re-laying out, flipping, band means, mosaics) uses
-Arrow-batched pandas UDFs over numpy: a batch of equal-size chips becomes
-one 2-D uint8 array, so no Python code runs per pixel or per row.
+Arrow-batched pandas UDFs over numpy: equal-size chips become one 2-D uint8
+array, so no Python code runs per pixel or per row. A batch is worked off in
+small parts, so memory doesn't follow the session's batch size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -59,6 +62,36 @@ def all_masked(pixels: Column, n_bytes: int) -> Column:
     return pixels == zero_bytes(n_bytes)
 
 
+# Bytes of pixels that one step of a function takes at most; their floating values take eight times as much.
+PART_BYTES = 1 << 20
+
+
+def parts(*columns: pd.Series) -> Iterator[tuple[pd.Series, ...]]:
+    """Consecutive parts of a batch with about ``PART_BYTES`` in the first column, whose values are bytes or lists of bytes."""
+    size = lambda v: 0 if v is None else len(v) if isinstance(v, bytes) else sum(map(len, v))
+    ends = np.cumsum([size(v) for v in columns[0]], dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + PART_BYTES, side="right")))
+        yield tuple(c.iloc[start:stop].reset_index(drop=True) for c in columns)
+        start = stop
+
+
+def _by_parts(kind: T.DataType) -> Callable:
+    """Make a function of one column a pandas UDF that takes and returns each batch in parts."""
+    def wrap(function):
+        @F.pandas_udf(kind)
+        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in batches:
+                for part, in parts(batch):
+                    yield function(part)
+
+        return run
+
+    return wrap
+
+
 def _stack(series: pd.Series) -> np.ndarray:
     """Equal-length byte strings of a batch as one (rows, bytes) uint8 array."""
     if len(series) == 0:
@@ -71,7 +104,7 @@ def _rows(arr: np.ndarray) -> pd.Series:
     return pd.Series([r.tobytes() for r in arr], dtype=object)
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
+@_by_parts(T.ArrayType(T.DoubleType()))
 def normalize_bytes(pixels: pd.Series) -> pd.Series:
     """Bytes -> values byte / 255 in the same order."""
     arr = _stack(pixels).astype(np.float64) / 255.0
@@ -86,7 +119,7 @@ def normalize_values(values: Column) -> Column:
 def band_last_udf(shape=CHIP_SHAPE):
     bands, height, width = shape
 
-    @F.pandas_udf(T.BinaryType())
+    @_by_parts(T.BinaryType())
     def to_band_last(pixels: pd.Series) -> pd.Series:
         arr = _stack(pixels).reshape(-1, bands, height, width).transpose(0, 2, 3, 1).reshape(len(pixels), -1)
         return _rows(arr)
@@ -97,7 +130,7 @@ def band_last_udf(shape=CHIP_SHAPE):
 def band_first_udf(shape=CHIP_SHAPE):
     bands, height, width = shape
 
-    @F.pandas_udf(T.BinaryType())
+    @_by_parts(T.BinaryType())
     def to_band_first(pixels: pd.Series) -> pd.Series:
         arr = _stack(pixels).reshape(-1, height, width, bands).transpose(0, 3, 1, 2).reshape(len(pixels), -1)
         return _rows(arr)
@@ -109,13 +142,15 @@ def flip_udf(shape=CHIP_SHAPE):
     bands, height, width = shape
 
     @F.pandas_udf(T.BinaryType())
-    def flip(pixels: pd.Series, hflip: pd.Series, vflip: pd.Series) -> pd.Series:
-        arr = _stack(pixels).reshape(-1, bands, height, width).copy()
-        h = hflip.fillna(False).to_numpy(dtype=bool)
-        v = vflip.fillna(False).to_numpy(dtype=bool)
-        arr[h] = arr[h][:, :, :, ::-1]
-        arr[v] = arr[v][:, :, ::-1, :]
-        return _rows(arr.reshape(len(pixels), -1))
+    def flip(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            for pixels, hflip, vflip in parts(*batch):
+                arr = _stack(pixels).reshape(-1, bands, height, width).copy()
+                h = hflip.fillna(False).to_numpy(dtype=bool)
+                v = vflip.fillna(False).to_numpy(dtype=bool)
+                arr[h] = arr[h][:, :, :, ::-1]
+                arr[v] = arr[v][:, :, ::-1, :]
+                yield _rows(arr.reshape(len(pixels), -1))
 
     return flip
 
@@ -123,7 +158,7 @@ def flip_udf(shape=CHIP_SHAPE):
 def band_means_udf(shape=CHIP_SHAPE):
     bands = shape[0]
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    @_by_parts(T.ArrayType(T.DoubleType()))
     def band_means(pixels: pd.Series) -> pd.Series:
         # Float64 accumulation over the uint8 bytes: exact integer sums, no float copy of the batch.
         there = pixels[pixels.notna()]
@@ -136,7 +171,7 @@ def band_means_udf(shape=CHIP_SHAPE):
     return band_means
 
 
-@F.pandas_udf(T.BinaryType())
+@_by_parts(T.BinaryType())
 def first_unmasked(layers: pd.Series) -> pd.Series:
     """Per chip position, the first layer (in list order) whose byte is not 0; 0 when none."""
     out = []

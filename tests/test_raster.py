@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,10 @@ def test_ingest_of_a_folder_of_files(spark, tmp_path):
     got = raster.chip_ingest(spark, "", str(tmp_path / "out"), files_glob=str(tmp_path / "*" / "*.npy")).collect()
     assert sorted((r.path.rsplit("/", 2)[1], r.oid, r.year, bytes(r.pixels) == chip.tobytes()) for r in got) == [
         ("one", 9, 2019, True), ("two", 9, 2019, True)]
+
+
+def test_normalizing_returns_a_large_batch_in_small_parts():
+    chips = pd.Series([bytes([k % 256]) * 4096 for k in range(1000)])
+    got = list(pixels.normalize_bytes.func(iter([chips])))
+    assert max(map(len, got)) * 4096 <= pixels.PART_BYTES
+    assert [v[-1] for part in got for v in part] == [k % 256 / 255 for k in range(1000)]
