@@ -115,16 +115,17 @@ def _merge_sorted_runs(batches):
     def flush():
         out.append((key[0], key[1], part, n, latest, acc.tobytes()))
 
-    for pdf in batches:
-        for oid, cid, year, pixels, pid in zip(pdf["oid"], pdf["cid"], pdf["year"], pdf["pixels"], pdf["_part"]):
+    for layers, oids, cids, years, pids in (part for pdf in batches for part in pixels.parts(
+            *(pdf[c] for c in ("pixels", "oid", "cid", "year", "_part")))):
+        for oid, cid, year, layer, pid in zip(oids, cids, years, layers, pids):
             if key != (oid, cid):
                 if key is not None:
                     flush()
-                key, acc, n, latest, part = (oid, cid), np.frombuffer(pixels, dtype=np.uint8).copy(), 1, year, pid
+                key, acc, n, latest, part = (oid, cid), np.frombuffer(layer, dtype=np.uint8).copy(), 1, year, pid
                 continue
             hole = acc == 0
             if hole.any():
-                acc[hole] = np.frombuffer(pixels, dtype=np.uint8)[hole]
+                acc[hole] = np.frombuffer(layer, dtype=np.uint8)[hole]
             n, latest = n + 1, max(latest, year)
         if out:
             yield pd.DataFrame(out, columns=MOSAIC_PARTIAL_SCHEMA.fieldNames())

@@ -184,3 +184,10 @@ def test_normalizing_returns_a_large_batch_in_small_parts():
     got = list(pixels.normalize_bytes.func(iter([chips])))
     assert max(map(len, got)) * 4096 <= pixels.PART_BYTES
     assert [v[-1] for part in got for v in part] == [k % 256 / 255 for k in range(1000)]
+
+
+def test_mosaics_leave_a_large_batch_in_small_parts():
+    layers = pd.DataFrame({"oid": range(1000), "cid": 1, "year": 2020, "pixels": [bytes([1]) * 4096] * 1000, "_part": 0})
+    got = list(raster_ops._merge_sorted_runs(iter([layers])))
+    assert max(map(len, got)) * 4096 <= pixels.PART_BYTES + 4096
+    assert [oid for part in got for oid in part["oid"]] == list(range(1000))
