@@ -1,8 +1,10 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from chiplab.functions import pixels
 from chiplab.plans import export, labelling, raster
 from chiplab.sources import store
 
@@ -13,8 +15,8 @@ def test_every_labelled_chip_has_its_image(spark, request, which, tmp_path, monk
     table = labelling.partition_table(spark, folder).collect()
     counts = Counter(r.label for r in table)
     kept = sorted(sorted(counts, key=lambda x: (-counts[x], x.encode()))[:3], key=str.encode)
-    pixels = {r.path: bytes(r.pixels) for r in raster.chip_ingest(spark, folder).collect()}
-    want = Counter((r.file_path, r.split, r.label, kept.index(r.label), pixels.get(r.file_path)) for r in table if r.label in kept)
+    stored = {r.path: bytes(r.pixels) for r in raster.chip_ingest(spark, folder).collect()}
+    want = Counter((r.file_path, r.split, r.label, kept.index(r.label), stored.get(r.file_path)) for r in table if r.label in kept)
     got = export.training_export(spark, folder, out_path=str(tmp_path)).collect()
     bytes_of = lambda image: np.rint(np.array(image) * 255).astype(np.uint8).tobytes()
     assert Counter((r.file_path, r.split, r.label, r.label_id, bytes_of(r.image)) for r in got) == Counter(
@@ -26,3 +28,9 @@ def test_every_labelled_chip_has_its_image(spark, request, which, tmp_path, monk
     # The stored chips serve further exports without decoding a file again.
     monkeypatch.setattr(raster, "chip_ingest", None)
     assert export.training_export(spark, folder, keep_top=1).count() > 0
+
+
+def test_images_of_large_chips_are_made_one_at_a_time():
+    chips = pd.Series([bytes([k]) * (4 * 512 * 512) for k in range(6)])
+    got = list(pixels.normalize_bytes.func(iter([chips])))
+    assert [len(part) for part in got] == [1] * 6 and [part[0][0] for part in got] == [k / 255 for k in range(6)]
