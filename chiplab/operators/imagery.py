@@ -143,6 +143,8 @@ def cut_chips(manifest: DataFrame, scenes: DataFrame, blocks: DataFrame, pixel_s
     needed = lambda first: F.explode(F.sequence(F.floor(F.greatest(F.col(first), F.lit(0)) / BLOCK_PIXELS),
                                                 F.floor((F.col(first) + size - 1) / BLOCK_PIXELS)))
     pairs = pairs.withColumn("block_row", needed("first_row")).withColumn("block_col", needed("first_col"))
-    found = pairs.join(blocks.select("scene_id", "block_row", "block_col", "pixels"), ["scene_id", "block_row", "block_col"])
+    # Each copy of a block would meet every chip that needs the block.
+    blocks = blocks.select("scene_id", "block_row", "block_col", "pixels").distinct()
+    found = pairs.join(blocks, ["scene_id", "block_row", "block_col"])
     chips = merge(crop(found, ["chip_name"], size), ["chip_name"], size)
     return manifest.join(chips, "chip_name")

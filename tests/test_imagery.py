@@ -79,6 +79,17 @@ def test_chips_between_scenes(spark, imaged):
     assert got == {k: v for k, v in want.items() if v[1]} and 0 < len(got) < len(cells)
 
 
+def test_copies_of_blocks_dont_multiply_the_work(spark, imaged, monkeypatch):
+    scenes, blocks = imaged
+    manifest = spark.createDataFrame([("chip", 1150.0, 940.7, 1210.0, 1000.7)],
+                                     "chip_name string, xmin double, ymin double, xmax double, ymax double")
+    sizes, crop = [], imagery.crop
+    monkeypatch.setattr(imagery, "crop", lambda rows, *rest: sizes.append(rows.count()) or crop(rows, *rest))
+    for table in (blocks.dropDuplicates(), blocks.union(blocks).union(blocks)):
+        imagery.cut_chips(manifest, scenes, table, 3.0, 20)
+    assert sizes[0] == sizes[1] > 0
+
+
 def test_export_of_the_project(spark, sf):
     """A few of the stored chips, and every cell that gave none."""
     t = Tables(spark, sf)
