@@ -25,6 +25,7 @@ POSTINGS = "doc_ids array<long>, sizes binary, terms binary, documents binary, c
 INDEX = "doc_ids array<long>, n_documents long, terms binary, documents binary, masks binary, drops binary"
 OPENED_AT_ONCE = 16  # ranges that each query opens in one step
 PAIRS_A_ROUND = 4_000_000
+BLOCKS_A_FILE = 8
 
 
 def _spread(x: np.ndarray) -> np.ndarray:
@@ -207,7 +208,7 @@ def build_index(docs: DataFrame, length_share: int = 90, id_col: str = "doc_id",
     to n. Null and empty texts have no terms and are never found; repeated rows are documents of their own.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    postings = stored(_postings(docs), "postings")
+    postings = stored(_postings(docs), "postings", BLOCKS_A_FILE)
     n_documents, n_terms = _totals(postings)
 
     def run(batches):
@@ -230,7 +231,7 @@ def build_index(docs: DataFrame, length_share: int = 90, id_col: str = "doc_id",
                     (documents[order].tobytes(), pa.binary()), (masks.tobytes(), pa.binary()), (drops.astype("<i4").tobytes(), pa.binary()))],
                     names=["doc_ids", "n_documents", "terms", "documents", "masks", "drops"])
 
-    return stored(postings.mapInArrow(run, INDEX), "treaps")
+    return stored(postings.mapInArrow(run, INDEX), "treaps", BLOCKS_A_FILE)
 
 
 def _terms(items: DataFrame) -> DataFrame:
