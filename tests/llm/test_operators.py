@@ -139,6 +139,40 @@ def test_near_duplicates_match_brute_force(docs, empty, size, group_nodes, monke
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("list_nodes", [3, 16384])
+def test_sets_are_compared_only_where_signatures_are_similar(spark, list_nodes, monkeypatch):
+    # Made-up texts: each shares an eighth of its words with many others, and every tenth has a near copy.
+    rng = random.Random(8)
+    passages = [" ".join(f"p{k}w{j}" for j in range(20)) for k in range(60)]
+    texts = [" ".join(rng.sample(passages, 8)) for _ in range(120)]
+    rows = list(enumerate(texts + [text + " and more words" for text in texts[::10]]))
+    compared, differences = [], near_duplicates._differences
+
+    def watched(docs, classes, pairs, *rest):
+        compared.extend(pairs.collect())
+        return differences(docs, classes, pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "LIST_NODES", list_nodes)
+    monkeypatch.setattr(near_duplicates, "_differences", watched)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    want = components_by_brute_force(rows, 2, 80)
+    assert ordered(tuple(r)[:3] for r in got) == ordered(want)
+    assert sum(doc_id != component for doc_id, _, component in want) >= 12
+    assert len(compared) < len(rows)
+
+
+def test_chains_of_similar_signatures_lead_to_the_first_row_of_a_list():
+    rng = np.random.default_rng(3)
+    chain = [rng.integers(0, 2**31, 64, dtype=np.int32)]
+    for k in range(5):
+        chain.append(chain[-1].copy())
+        chain[-1][12 * k:12 * k + 12] = rng.integers(0, 2**31, 12, dtype=np.int32)
+    alone = rng.integers(0, 2**31, 64, dtype=np.int32)
+    signatures = [chain[0], alone, chain[5], chain[3], chain[1], chain[4], chain[2], chain[0], alone]
+    marks = np.array([near_duplicates.signature_marks(x).view(np.uint64) for x in signatures]).T
+    assert near_duplicates.group_heads(np.array([4] * 7 + [9] * 2), marks).tolist() == [0, 1, 0, 0, 0, 0, 0, 7, 8]
+
+
 def test_language_model_beats_single_words_and_is_no_more_than_a_probability(docs, empty):
     got = language_model.score(docs, "doc_id % 7 <> 2").collect()
     assert len(got) == docs.count()
