@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,6 +113,22 @@ def normalize_bytes(pixels: pd.Series) -> pd.Series:
     return pd.Series(list(arr))
 
 
+@F.arrow_udf(T.ArrayType(T.FloatType()))
+def image_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Bytes -> values byte / 255 in single precision and the same order, without a copy of the batch as Python objects."""
+    values = (np.arange(256) / 255.0).astype(np.float32)
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + PART_BYTES, side="right")))
+            data = np.frombuffer(b"".join(batch.slice(start, stop - start).to_pylist()), np.uint8)
+            places = np.r_[0, ends[start:stop] - before].astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(places), pa.array(values[data]))
+            start = stop
+
+
 def normalize_values(values: Column) -> Column:
     """Integer values -> (v mod 256, non-negative) / 255, the uint8 wrap of the stored type."""
     return F.transform(values, lambda v: F.pmod(v, F.lit(256)).cast("double") / F.lit(255.0))

@@ -41,6 +41,6 @@ def training_export(spark: SparkSession, folder: str, target: str = "dom_oversto
     store.write_version(dictionary, f"{out}/labels")
     store.write_version(rows.join(chips.select("file_path"), "file_path", "left_anti"), f"{out}/rejected")
     images = rows.join(chips.select("file_path", "pixels"), "file_path").withColumn(
-        "image", pixels.normalize_bytes(F.col("pixels")).cast("array<float>")).drop("pixels")
+        "image", pixels.image_values(F.col("pixels"))).drop("pixels")
     version = store.write_version(images, f"{out}/images", partition_by=["split"])
     return spark.read.parquet(version).select("file_path", "split", "label", "label_id", "image")
