op6_top_products: multiply many queries with a bucket at once

Symptom: Exact product search spent most of its CPU time in Python, 411 CPU seconds per GB of vectors.
Evidence: For every query the search copied most of a bucket and multiplied it in whole-number arithmetic, which NumPy does without its fast matrix routines; the search stage took 8 task seconds over 51,282 vectors, the next longest stage 2.
Fix: Queries that only length can prune are multiplied with a bucket in one matrix product, in the smallest floating type that keeps whole products exact, or else in whole numbers. A coordinate still rules vectors out wherever it must be positive.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 208 -> 189 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1989 -> 396 s, shuffle 5.61 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.74 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 69 -> 101 MB; with hot keys, at 0.6 GB of input CPU 214 -> 175 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 35 MB.

@@ -3,11 +3,13 @@
 Vectors are sorted by length and cut into buckets. The longest vectors give every query a first lower bound for its
 k-th best product. In any other bucket that bound becomes a cosine threshold: above 1 the bucket is skipped; if it is
 high, one coordinate rules vectors out by the angle that they must have to its axis; if it is low, only their length
-does. What remains is verified with whole products.
+does. What remains is verified with whole products, those of many queries in one matrix product where only length counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,8 +20,10 @@ from chiplab.llm.vectors import matrix
 
 BUCKET = 4096
 QUERY_BLOCK = 512
-#: From this cosine threshold on, a coordinate rules out enough vectors to pay for looking at it.
-COORDINATE_COSINE = 0.4
+#: Queries that are multiplied with a bucket at once.
+QUERY_PART = 64
+#: Picking vectors for one query pays up to this share of a bucket; beyond it, products of many queries at once cost less.
+PICKED_SHARE = 1 / 8
 SLACK = 1e-9
 BLOCK = "number long, longest double, width int, ids binary, components binary"
 
@@ -61,40 +65,81 @@ def _blocks(numbers: DataFrame, size: int) -> DataFrame:
     return numbers.select("vec_id", "components", "length").mapInArrow(run, BLOCK)
 
 
+def exact_type(largest: float) -> type:
+    """The smallest type that keeps sums of products of whole numbers exact, if no vectors' product exceeds ``largest``.
+
+    No part of such a sum exceeds the product of both lengths, whatever the order of adding.
+    """
+    return np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
+
+
 class Vectors:
-    """The vectors of one block, with lengths and directions; ``width`` is that of the other side, if larger."""
+    """The vectors of one block, as numbers of type ``kind``, with lengths; ``width`` is that of the other side, if larger."""
 
-    def __init__(self, ids: bytes, components: bytes, width: int, other: int):
+    def __init__(self, ids: bytes, components: bytes, width: int, other: int, kind: type):
         self.ids = np.frombuffer(ids, "<i8")
-        numbers = np.frombuffer(components, "<i8").reshape(len(self.ids), width)
-        self.numbers = np.pad(numbers, ((0, 0), (0, max(0, other - width))))
-        self.lengths = np.sqrt((self.numbers.astype(np.float64) ** 2).sum(axis=1))
-        self.directions = self.numbers / np.maximum(self.lengths, 1e-300)[:, None]
-
-
-def best_in_bucket(query: np.ndarray, own_id: int, bound: float, bucket: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, products) of a query's best ``k`` in a bucket with products of at least ``bound``; ties to smaller ids."""
-    length = float(np.sqrt((query.astype(np.float64) ** 2).sum()))
-    candidates = np.arange(len(bucket.ids))
-    longest = bucket.lengths.max(initial=0.0)
-    if bound > 0:
-        if length * longest * (1 + SLACK) < bound:
-            return bucket.ids[:0], bucket.ids[:0]
-        cosine = min(1.0, bound / (length * longest))
-        fits = bucket.lengths * length * (1 + SLACK) >= bound
-        if cosine >= COORDINATE_COSINE:
-            axis = int(np.abs(query).argmax())
-            angle, spread = np.arccos(query[axis] / length), np.arccos(cosine)
-            along = bucket.directions[:, axis]
-            fits &= along >= np.cos(min(np.pi, angle + spread)) - SLACK
-            fits &= along <= np.cos(max(0.0, angle - spread)) + SLACK
-        candidates = np.flatnonzero(fits)
-    candidates = candidates[bucket.ids[candidates] != own_id]
-    products = bucket.numbers[candidates] @ query
-    good = products >= bound
-    ids, products = bucket.ids[candidates][good], products[good]
-    best = np.lexsort((ids, -products))[:k]
-    return ids[best], products[best]
+        whole = np.frombuffer(components, "<i8").reshape(len(self.ids), width)
+        self.numbers = np.zeros((len(self.ids), max(width, other, 1)), kind)
+        self.numbers[:, :width] = whole
+        self.lengths = np.sqrt(np.einsum("ij,ij->i", whole, whole, dtype=np.float64))
+
+
+def both_sides(row: dict) -> tuple[Vectors, Vectors]:
+    """The bucket and the queries of a pair of blocks."""
+    kind = exact_type(max(1.0, row["longest"]) * max(1.0, row["query_longest"]) * (1 + SLACK))
+    return (Vectors(row["ids"], row["components"], row["width"], row["query_width"], kind),
+            Vectors(row["query_ids"], row["query_components"], row["query_width"], row["width"], kind))
+
+
+def kth_products(queries: Vectors, bucket: Vectors, k: int) -> np.ndarray:
+    """Every query's ``k``-th best product with the other vectors of a bucket, or -inf if it has fewer."""
+    out = np.full(len(queries.ids), -np.inf)
+    for start in range(0, len(out) if len(bucket.ids) >= k else 0, QUERY_PART):
+        part = slice(start, start + QUERY_PART)
+        products = (queries.numbers[part] @ bucket.numbers.T).astype(np.float64)
+        products[queries.ids[part, None] == bucket.ids] = -np.inf
+        out[part] = np.partition(products, -k, axis=1)[:, -k]
+    return out
+
+
+def best_in_bucket(queries: Vectors, bounds: np.ndarray, bucket: Vectors, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(query ids, ids, products) of every query's best ``k`` in a bucket, a few queries at a time; ties to smaller ids.
+
+    Products are at least as large as the query's bound. The bucket's vectors are sorted from the longest to the shortest.
+    """
+    def best(rows: np.ndarray, places: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, ...]:
+        good = (products >= bounds[rows]) & (bucket.ids[places] != queries.ids[rows])
+        rows, ids, products = rows[good], bucket.ids[places[good]], products[good]
+        order = np.lexsort((ids, -products, rows))
+        rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        order = order[rank < k]
+        return queries.ids[rows[order]], ids[order], products[order].astype(np.int64)
+
+    lengths = np.maximum(queries.lengths, 1e-300)
+    needed = np.where(bounds > 0, bounds / lengths, 0)
+    reach = np.searchsorted(-bucket.lengths * (1 + SLACK), -needed, side="right")
+
+    # Angles between a query and its main axis, and between the query and vectors that meet its bound.
+    axes = np.abs(queries.numbers).argmax(axis=1)
+    main = queries.numbers[np.arange(len(axes)), axes] / lengths
+    angles = np.arccos(np.minimum(1, np.abs(main)))
+    spreads = np.arccos(np.minimum(1, needed / max(bucket.lengths[0], 1e-300)))
+    together = reach > 0
+    for row in np.flatnonzero(together & (angles + spreads < np.pi / 2)):
+        along = np.sign(main[row]) * bucket.numbers[:reach[row], axes[row]] / np.maximum(bucket.lengths[:reach[row]], 1e-300)
+        places = np.flatnonzero((along >= np.cos(angles[row] + spreads[row]) - SLACK)
+                                & (along <= np.cos(max(0, angles[row] - spreads[row])) + SLACK))
+        if len(places) <= PICKED_SHARE * reach[row]:
+            together[row] = False
+            yield best(np.full(len(places), row), places, bucket.numbers[places] @ queries.numbers[row])
+
+    rows = np.flatnonzero(together)
+    rows = rows[np.argsort(reach[rows])]
+    for start in range(0, len(rows), QUERY_PART):
+        part = rows[start:start + QUERY_PART]
+        products = queries.numbers[part] @ bucket.numbers[:reach[part[-1]]].T
+        found, places = np.nonzero(products >= bounds[part, None])
+        yield best(part[found], places, products[found, places])
 
 
 def top_products(vectors: DataFrame, queries: str, k: int = 5, scale: float = 256.0, id_col: str = "vec_id",
@@ -117,13 +162,8 @@ def top_products(vectors: DataFrame, queries: str, k: int = 5, scale: float = 25
     def bounds(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                bucket = Vectors(row["ids"], row["components"], row["width"], row["query_width"])
-                found = Vectors(row["query_ids"], row["query_components"], row["query_width"], row["width"])
-                lows = []
-                for own, query in zip(found.ids.tolist(), found.numbers):
-                    _, products = best_in_bucket(query, own, -np.inf, bucket, k)
-                    lows.append(float(products[-1]) if len(products) == k else -np.inf)
-                lows = np.array(lows)
+                bucket, found = both_sides(row)
+                lows = kth_products(found, bucket, k)
                 reach = np.where(lows > 0, lows / np.maximum(found.lengths, 1e-300), 0).min()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["query_number"]]), pa.array([lows.tobytes()], pa.binary()), pa.array([float(reach)])],
@@ -132,13 +172,10 @@ def top_products(vectors: DataFrame, queries: str, k: int = 5, scale: float = 25
     def search(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                bucket = Vectors(row["ids"], row["components"], row["width"], row["query_width"])
-                found = Vectors(row["query_ids"], row["query_components"], row["query_width"], row["width"])
-                lows, out = np.frombuffer(row["bounds"]), []
-                for own, query, low in zip(found.ids.tolist(), found.numbers, lows.tolist()):
-                    out += [(own, *x) for x in zip(*map(np.ndarray.tolist, best_in_bucket(query, own, low, bucket, k)))]
+                bucket, found = both_sides(row)
+                out = list(best_in_bucket(found, np.frombuffer(row["bounds"]), bucket, k))
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out)],
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
                                                      names=["query_id", "vec_id", "score"])
 
     # One bucket of bounded size against all blocks of queries, then these against the buckets within their reach.

@@ -258,6 +258,30 @@ def test_top_products_match_brute_force(vectors):
     assert product_search.top_products(vectors.limit(0), "true").count() == 0
 
 
+@pytest.mark.parametrize("scale, kind", [(50, np.float32), (1e5, np.float64), (5e7, np.int64)])
+@pytest.mark.parametrize("spread", [0.0, 1.5])
+def test_many_queries_are_multiplied_with_a_bucket_without_rounding(scale, kind, spread):
+    rng = np.random.default_rng(5)
+    values = np.floor(scale * rng.normal(size=(400, 12)) * rng.lognormal(0, spread / 3, size=(400, 1))).astype("<i8")
+    values[50:60] = values[0] + np.eye(12, dtype=int)[:10]
+    bucket = values[np.argsort(-(values.astype(float) ** 2).sum(axis=1))]
+    ids, queries, own = np.arange(400) % 390, np.vstack([values[:90], np.zeros((1, 12), int)]), np.arange(91)
+    longest = [float(np.sqrt((v.astype(float) ** 2).sum(axis=1).max())) for v in (bucket, queries)]
+    found, asked = product_search.both_sides({
+        "ids": ids.astype("<i8").tobytes(), "components": bucket.tobytes(), "width": 12, "longest": longest[0],
+        "query_ids": own.astype("<i8").tobytes(), "query_components": queries.astype("<i8").tobytes(), "query_width": 12,
+        "query_longest": longest[1]})
+    assert found.numbers.dtype == kind
+    lows = product_search.kth_products(asked, found, 4)
+    want = set()
+    for i, query in enumerate(queries):
+        best = sorted((-int(query @ v), int(j)) for j, v in zip(ids, bucket) if j != i)[:4]
+        assert lows[i] == float(-best[-1][0])
+        want |= {(i, j, -s) for s, j in best}
+    got = [row for part in product_search.best_in_bucket(asked, lows, found, 4) for row in zip(*map(np.ndarray.tolist, part))]
+    assert len(got) == 4 * 91 and set(got) == want
+
+
 def test_neighbours_have_exact_distances_and_high_recall(vectors):
     rows = [(i, v) for i, v in usable(vectors) if v.any()]
     got = neighbour_graph.nearest_neighbours(vectors, "vec_id % 20 = 0", width=60, visits=30, degree=10, rounds=2).collect()
