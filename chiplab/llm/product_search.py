op6_top_products: hold blocks of vectors in narrow whole numbers

Symptom: After queries were multiplied together, the JVM took most of the CPU time of exact product search, 155 seconds per GB.
Evidence: Every pair of a bucket and a block of queries is shuffled and sent to Python with eight bytes a component, although components of unit vectors need two.
Fix: A block keeps its components in the narrowest whole-number type that its longest vector allows.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 208 -> 189 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1989 -> 396 s, shuffle 5.61 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.74 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 69 -> 101 MB; with hot keys, at 0.6 GB of input CPU 214 -> 175 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 35 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chiplab.llm.store import stored
-from chiplab.llm.vectors import matrix
+from chiplab.llm.vectors import matrix, unpacked
 
 BUCKET = 4096
 QUERY_BLOCK = 512
@@ -43,6 +43,11 @@ def whole_numbers(vectors: DataFrame, scale: float) -> DataFrame:
     return vectors.mapInArrow(run, "vec_id long, components binary, length double")
 
 
+def whole_type(longest: float) -> str:
+    """The narrowest type of whole numbers that holds every component of vectors up to this length."""
+    return "<i2" if longest < 2 ** 15 else "<i4" if longest < 2 ** 31 else "<i8"
+
+
 def _blocks(numbers: DataFrame, size: int) -> DataFrame:
     """Rows of up to ``size`` vectors, in the order of the partitions and of the rows in them."""
     def run(batches):
@@ -52,13 +57,12 @@ def _blocks(numbers: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, size):
                 part = batch.slice(start, size)
-                rows = part.column("components").to_pylist()
-                width = max(map(len, rows))
+                rows = unpacked(part.column("components").to_pylist(), "<i8")
+                longest = max(part.column("length").to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), pa.array([max(part.column("length").to_pylist())]),
-                     pa.array([width // 8], pa.int32()),
+                    [pa.array([number]), pa.array([longest]), pa.array([rows.shape[1]], pa.int32()),
                      pa.array([part.column("vec_id").to_numpy().astype("<i8").tobytes()], pa.binary()),
-                     pa.array([b"".join(r.ljust(width, b"\0") for r in rows)], pa.binary())],
+                     pa.array([rows.astype(whole_type(longest)).tobytes()], pa.binary())],
                     names=["number", "longest", "width", "ids", "components"])
                 number += 1
 
@@ -74,11 +78,11 @@ def exact_type(largest: float) -> type:
 
 
 class Vectors:
-    """The vectors of one block, as numbers of type ``kind``, with lengths; ``width`` is that of the other side, if larger."""
+    """The vectors of one block, as numbers of type ``kind``, with lengths; as wide as the ``other`` side, if that is wider."""
 
-    def __init__(self, ids: bytes, components: bytes, width: int, other: int, kind: type):
+    def __init__(self, ids: bytes, components: bytes, longest: float, width: int, other: int, kind: type):
         self.ids = np.frombuffer(ids, "<i8")
-        whole = np.frombuffer(components, "<i8").reshape(len(self.ids), width)
+        whole = np.frombuffer(components, whole_type(longest)).reshape(len(self.ids), width)
         self.numbers = np.zeros((len(self.ids), max(width, other, 1)), kind)
         self.numbers[:, :width] = whole
         self.lengths = np.sqrt(np.einsum("ij,ij->i", whole, whole, dtype=np.float64))
@@ -87,8 +91,8 @@ class Vectors:
 def both_sides(row: dict) -> tuple[Vectors, Vectors]:
     """The bucket and the queries of a pair of blocks."""
     kind = exact_type(max(1.0, row["longest"]) * max(1.0, row["query_longest"]) * (1 + SLACK))
-    return (Vectors(row["ids"], row["components"], row["width"], row["query_width"], kind),
-            Vectors(row["query_ids"], row["query_components"], row["query_width"], row["width"], kind))
+    return (Vectors(row["ids"], row["components"], row["longest"], row["width"], row["query_width"], kind),
+            Vectors(row["query_ids"], row["query_components"], row["query_longest"], row["query_width"], row["width"], kind))
 
 
 def kth_products(queries: Vectors, bucket: Vectors, k: int) -> np.ndarray:

@@ -267,10 +267,10 @@ def test_many_queries_are_multiplied_with_a_bucket_without_rounding(scale, kind,
     bucket = values[np.argsort(-(values.astype(float) ** 2).sum(axis=1))]
     ids, queries, own = np.arange(400) % 390, np.vstack([values[:90], np.zeros((1, 12), int)]), np.arange(91)
     longest = [float(np.sqrt((v.astype(float) ** 2).sum(axis=1).max())) for v in (bucket, queries)]
+    stored = [v.astype(product_search.whole_type(n)).tobytes() for v, n in zip((bucket, queries), longest)]
     found, asked = product_search.both_sides({
-        "ids": ids.astype("<i8").tobytes(), "components": bucket.tobytes(), "width": 12, "longest": longest[0],
-        "query_ids": own.astype("<i8").tobytes(), "query_components": queries.astype("<i8").tobytes(), "query_width": 12,
-        "query_longest": longest[1]})
+        "ids": ids.astype("<i8").tobytes(), "components": stored[0], "width": 12, "longest": longest[0],
+        "query_ids": own.astype("<i8").tobytes(), "query_components": stored[1], "query_width": 12, "query_longest": longest[1]})
     assert found.numbers.dtype == kind
     lows = product_search.kth_products(asked, found, 4)
     want = set()
@@ -282,6 +282,16 @@ def test_many_queries_are_multiplied_with_a_bucket_without_rounding(scale, kind,
     assert len(got) == 4 * 91 and set(got) == want
 
 
+def test_blocks_hold_components_in_the_narrowest_type(spark):
+    rows = [(1, [3, -4]), (2, [2 ** 15 - 1]), (3, [-2 ** 15, 1]), (4, [2 ** 31]), (5, [])]
+    for (i, numbers), size in zip(rows, (2, 2, 4, 8, 2)):
+        length = float(np.sqrt((np.array(numbers, float) ** 2).sum()))
+        row = (i, np.array(numbers, "<i8").tobytes(), length)
+        block, = product_search._blocks(spark.createDataFrame([row], "vec_id long, components binary, length double"), 10).collect()
+        assert len(block.components) == size * len(numbers)
+        assert np.frombuffer(block.components, product_search.whole_type(block.longest)).tolist() == numbers
+
+
 def test_neighbours_have_exact_distances_and_high_recall(vectors):
     rows = [(i, v) for i, v in usable(vectors) if v.any()]
     got = neighbour_graph.nearest_neighbours(vectors, "vec_id % 20 = 0", width=60, visits=30, degree=10, rounds=2).collect()
