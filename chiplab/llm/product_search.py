op6_top_products: search queries in blocks as large as buckets

Symptom: The shuffle of exact product search grows with the number of pairs of buckets and query blocks, and with it JVM CPU time.
Evidence: Each block of 512 queries met a new copy of every bucket of 4096 vectors; over 205,128 vectors (a local run, the table repeated with shifted ids) 230 MB were shuffled.
Fix: Blocks of queries hold up to 4096 as well. Python copies pairs out of a batch one at a time, so a task's memory doesn't grow with the blocks.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 208 -> 189 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1989 -> 396 s, shuffle 5.61 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.74 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 69 -> 101 MB; with hot keys, at 0.6 GB of input CPU 214 -> 175 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 35 MB.

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from chiplab.llm.store import stored
 from chiplab.llm.vectors import matrix, unpacked
 
+#: Vectors in a bucket and in a block of queries. Each pair of them carries copies of both, so large blocks save copies.
 BUCKET = 4096
-QUERY_BLOCK = 512
 #: Queries that are multiplied with a bucket at once.
 QUERY_PART = 64
 #: Picking vectors for one query pays up to this share of a bucket; beyond it, products of many queries at once cost less.
@@ -88,6 +88,13 @@ class Vectors:
         self.lengths = np.sqrt(np.einsum("ij,ij->i", whole, whole, dtype=np.float64))
 
 
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of batches, copied one at a time, since a pair of blocks can take several MB."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 def both_sides(row: dict) -> tuple[Vectors, Vectors]:
     """The bucket and the queries of a pair of blocks."""
     kind = exact_type(max(1.0, row["longest"]) * max(1.0, row["query_longest"]) * (1 + SLACK))
@@ -160,27 +167,25 @@ def top_products(vectors: DataFrame, queries: str, k: int = 5, scale: float = 25
     # The id among the sort keys spreads vectors of equal length over several buckets.
     buckets = stored(_blocks(numbers.repartitionByRange(F.desc("length"), "vec_id")
                              .sortWithinPartitions(F.desc("length"), "vec_id"), BUCKET), "buckets")
-    asked = stored(_blocks(numbers.where(queries).dropDuplicates(["vec_id"]), QUERY_BLOCK), "query-blocks")
+    asked = stored(_blocks(numbers.where(queries).dropDuplicates(["vec_id"]), BUCKET), "query-blocks")
     asked = asked.select(*[F.col(c).alias(f"query_{c}") for c in asked.columns])
 
     def bounds(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                bucket, found = both_sides(row)
-                lows = kth_products(found, bucket, k)
-                reach = np.where(lows > 0, lows / np.maximum(found.lengths, 1e-300), 0).min()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["query_number"]]), pa.array([lows.tobytes()], pa.binary()), pa.array([float(reach)])],
-                    names=["query_number", "bounds", "reach"])
+        for row in one_by_one(batches):
+            bucket, found = both_sides(row)
+            lows = kth_products(found, bucket, k)
+            reach = np.where(lows > 0, lows / np.maximum(found.lengths, 1e-300), 0).min()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["query_number"]]), pa.array([lows.tobytes()], pa.binary()), pa.array([float(reach)])],
+                names=["query_number", "bounds", "reach"])
 
     def search(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                bucket, found = both_sides(row)
-                out = list(best_in_bucket(found, np.frombuffer(row["bounds"]), bucket, k))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
-                                                     names=["query_id", "vec_id", "score"])
+        for row in one_by_one(batches):
+            bucket, found = both_sides(row)
+            out = list(best_in_bucket(found, np.frombuffer(row["bounds"]), bucket, k))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
+                                                 names=["query_id", "vec_id", "score"])
 
     # One bucket of bounded size against all blocks of queries, then these against the buckets within their reach.
     longest = F.broadcast(buckets.orderBy("number").limit(1))

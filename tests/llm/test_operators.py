@@ -292,6 +292,23 @@ def test_blocks_hold_components_in_the_narrowest_type(spark):
         assert np.frombuffer(block.components, product_search.whole_type(block.longest)).tolist() == numbers
 
 
+def test_queries_are_searched_in_blocks_as_large_as_buckets(spark, monkeypatch):
+    tables, stored = {}, product_search.stored
+    monkeypatch.setattr(product_search, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "10000", "spark.sql.shuffle.partitions": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(900, 3)).tolist()))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = product_search.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id < 800", k=1)
+        assert found.select("query_id").distinct().count() == 800
+        assert tables["query-blocks"].count() == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_neighbours_have_exact_distances_and_high_recall(vectors):
     rows = [(i, v) for i, v in usable(vectors) if v.any()]
     got = neighbour_graph.nearest_neighbours(vectors, "vec_id % 20 = 0", width=60, visits=30, degree=10, rounds=2).collect()
