op6_top_products: find hits in the flat array of products

Symptom: Over a million vectors the search stage took three quarters of all task time.
Evidence: In a timing of one pair of 4096 queries and 4096 vectors, np.nonzero over the two-dimensional mask took 72 ms, nearly as long as the matrix product with 77 ms; np.flatnonzero took 26 ms.
Fix: Places of hits are looked up in the flat mask and turned into rows and columns afterwards.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 208 -> 189 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1989 -> 396 s, shuffle 5.61 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.74 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 69 -> 101 MB; with hot keys, at 0.6 GB of input CPU 214 -> 175 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 35 MB.

@@ -149,7 +149,8 @@ def best_in_bucket(queries: Vectors, bounds: np.ndarray, bucket: Vectors, k: int
     for start in range(0, len(rows), QUERY_PART):
         part = rows[start:start + QUERY_PART]
         products = queries.numbers[part] @ bucket.numbers[:reach[part[-1]]].T
-        found, places = np.nonzero(products >= bounds[part, None])
+        # Finding places in the flat array takes a third of the time that np.nonzero takes in two dimensions.
+        found, places = np.unravel_index(np.flatnonzero(products >= bounds[part, None]), products.shape)
         yield best(part[found], places, products[found, places])
 
 
